@@ -21,7 +21,8 @@ def iso_weekday(ts) -> Column:
 def weekday_name(ts) -> Column:
     """'Mon' ... 'Sun', independent of the JVM locale."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, iso_weekday(ts))
+    dow = iso_weekday(ts)
+    return F.when(dow.isNotNull(), F.try_element_at(names, dow))
 
 
 def hour_of_day(ts) -> Column:

@@ -2,20 +2,19 @@
 
 Cleaned trips gain grid cells, pickup and drop-off zones, area labels and
 postcodes (with the airport rename), weekday, duration and cost.  Zones and
-names are at most k rows per side, so they enter the plan as literal
-expressions: assignment is an ``array_min`` over k distance structs and the
-name lookup an ``element_at`` on a k-element array.  The whole enrichment is
-one projection inside whole-stage codegen, with no join and no shuffle.
+names are at most k rows per side: assignment is an arithmetic expression
+over the k literal centres and names arrive through a broadcast join of the
+k-row name table.  The enrichment is a narrow map with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripzones.functions.geo import snap_to_grid
 from tripzones.functions.time import duration_minutes, iso_weekday, net_cost, weekday_name
-from tripzones.operators.geocode import AIRPORT_AREA, AIRPORT_POSTCODE
+from tripzones.operators.geocode import AIRPORT_AREA, AIRPORT_POSTCODE, with_airport_override
 from tripzones.operators.zones import nearest_zone
 from tripzones.schema import ANALYSIS_COLUMNS, SIDES
 
@@ -26,31 +25,29 @@ ENRICHED_COLUMNS = ANALYSIS_COLUMNS + [
 ]
 
 
-def _lookup(zone: Column, values: dict[int, str | None]) -> Column:
-    """Value for a zone id from a small {zone: value} table, as an array literal."""
-    if not values:
-        return F.lit(None).cast("string")
-    size = max(values) + 1
-    arr = F.array(*[F.lit(values.get(i)).cast("string") for i in range(size)])
-    return F.when((zone >= 0) & (zone < size), F.element_at(arr, zone + 1))
+def zone_names(named: DataFrame, airport_postcode: str = AIRPORT_POSTCODE,
+               airport_area: str = AIRPORT_AREA) -> DataFrame:
+    """(side, zone, area, postcode) with the airport rename applied."""
+    return with_airport_override(named.select("side", "zone", "area", "postcode"), airport_postcode, airport_area)
 
 
-def zone_names(named: DataFrame, airport_postcode: str = AIRPORT_POSTCODE,
-               airport_area: str = AIRPORT_AREA) -> dict[str, dict[int, tuple]]:
-    """{side: {zone: (area, postcode)}} with the airport rename applied."""
-    out: dict[str, dict[int, tuple]] = {s: {} for s in SIDES}
-    for r in named.select("side", "zone", "area", "postcode").collect():
-        area = airport_area if r["postcode"] == airport_postcode else r["area"]
-        out[r["side"]][int(r["zone"])] = (area, r["postcode"])
-    return out
+def _side_names(names: DataFrame, side: str) -> DataFrame:
+    return names.where(F.col("side") == F.lit(side)).select(
+        F.col("zone").cast("int").alias(f"{side}_zone"),
+        F.col("area").alias(f"{side}_area"),
+        F.col("postcode").alias(f"{side}_postcode"),
+    )
 
 
 def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, float]]],
-                 names: dict[str, dict[int, tuple]], digits: int = 3) -> DataFrame:
+                 names: DataFrame, digits: int = 3) -> DataFrame:
     """Cleaned trips with cells, zones, names, weekday, duration and cost.
 
     ``centres`` maps side to the (zone, lon, lat) list of its fitted zones;
-    ``names`` maps side to {zone: (area, postcode)} after the airport rename.
+    ``names`` is the (side, zone, area, postcode) table after the airport
+    rename, at most k rows per side.  Names join on the zone id as a
+    broadcast of those k rows: the join also keeps the optimizer from
+    inlining the zone expression into every use of the area.
     """
     t = clean.select(*ANALYSIS_COLUMNS)
     cols = {}
@@ -61,12 +58,8 @@ def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, flo
     t = t.withColumns(
         {f"{side}_zone": nearest_zone(f"{side}_cell_lon", f"{side}_cell_lat", centres[side]) for side in SIDES}
     )
-    look = {}
     for side in SIDES:
-        zone = F.col(f"{side}_zone")
-        look[f"{side}_area"] = _lookup(zone, {z: v[0] for z, v in names[side].items()})
-        look[f"{side}_postcode"] = _lookup(zone, {z: v[1] for z, v in names[side].items()})
-    t = t.withColumns(look)
+        t = t.join(F.broadcast(_side_names(names, side)), f"{side}_zone", "left")
     t = t.withColumns(
         {
             "dow": iso_weekday("pickup_datetime"),

@@ -56,20 +56,21 @@ def busiest_cells_first(cells: DataFrame) -> DataFrame:
 def nearest_zone(lon, lat, centres: list[tuple[int, float, float]]) -> Column:
     """Id of the nearest centre by squared Euclidean distance in degrees.
 
-    Ties go to the lower zone id: the minimum of (distance, zone) structs.
-    Null when a coordinate is null.
+    Plain arithmetic over k literal centres: ``least`` of the k squared
+    distances, then the first zone (lowest id) whose distance equals it, so
+    ties go to the lower zone.  Null when a coordinate is null.
     """
     x = (F.col(lon) if isinstance(lon, str) else lon).cast("double")
     y = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
-    cands = [
-        F.struct(
-            ((x - F.lit(float(cx))) * (x - F.lit(float(cx))) + (y - F.lit(float(cy))) * (y - F.lit(float(cy)))).alias("d"),
-            F.lit(int(z)).alias("z"),
-        )
-        for z, cx, cy in centres
-    ]
-    best = F.array_min(F.array(*cands))["z"]
-    return F.when(x.isNotNull() & y.isNotNull(), best)
+    ordered = sorted((int(z), float(cx), float(cy)) for z, cx, cy in centres)
+    dists = [(z, (x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))) for z, cx, cy in ordered]
+    if len(dists) == 1:
+        return F.when(x.isNotNull() & y.isNotNull(), F.lit(dists[0][0]))
+    best = F.least(*[d for _, d in dists])
+    expr = None
+    for z, d in dists:
+        expr = F.when(d == best, F.lit(z)) if expr is None else expr.when(d == best, F.lit(z))
+    return expr
 
 
 def _squared_distance(lon, lat, cx: Column, cy: Column) -> Column:

@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tripzones.sources.sinks import write_table
@@ -50,11 +49,11 @@ def artifact_path(spark: SparkSession, kind: str, *parts) -> str:
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    """True when the table's ``_SUCCESS`` marker exists (a Hadoop FS lookup, no job)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
 
 
 def saved_table(spark: SparkSession, kind: str, parts: tuple, build: Callable[[], DataFrame]) -> DataFrame:
