@@ -31,10 +31,14 @@ DROPOFF_BOX = Box(lat_lo=36.0, lat_hi=44.0, lon_lo=-76.0, lon_hi=-71.0)
 FLAG_DEFAULTS = {"store_and_fwd_flag": "N"}
 
 
-def _inside(c: str, lo: float, hi: float) -> Column:
+def _between(c: str, lo: float, hi: float) -> Column:
     # NaN compares above every number, so it fails the upper bound; null
-    # fails through coalesce.
-    return F.coalesce((F.col(c) > F.lit(lo)) & (F.col(c) < F.lit(hi)), F.lit(False))
+    # gives null, which a filter treats as false.
+    return (F.col(c) > F.lit(lo)) & (F.col(c) < F.lit(hi))
+
+
+def _inside(c: str, lo: float, hi: float) -> Column:
+    return F.coalesce(_between(c, lo, hi), F.lit(False))
 
 
 def box_checks(pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> list[tuple[str, Column]]:
@@ -48,12 +52,23 @@ def box_checks(pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> list[tup
 
 
 def within_bounds(pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> Column:
-    """True when both points lie strictly inside their boxes."""
-    checks = [c for _, c in box_checks(pickup, dropoff)]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return out
+    """True when both points lie strictly inside their boxes (null when a
+    coordinate is null, which filters treat as false).
+
+    A plain conjunction of comparisons, so a ``where`` on it is pushed into
+    the Parquet scan as ``PushedFilters``.
+    """
+    return (
+        _between("pickup_latitude", pickup.lat_lo, pickup.lat_hi)
+        & _between("pickup_longitude", pickup.lon_lo, pickup.lon_hi)
+        & _between("dropoff_latitude", dropoff.lat_lo, dropoff.lat_hi)
+        & _between("dropoff_longitude", dropoff.lon_lo, dropoff.lon_hi)
+    )
+
+
+def outside_bounds(pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> Column:
+    """True when a point is outside its box or a coordinate is null."""
+    return ~F.coalesce(within_bounds(pickup, dropoff), F.lit(False))
 
 
 def fill_defaults(df: DataFrame, defaults: dict[str, str] = FLAG_DEFAULTS) -> DataFrame:
@@ -81,7 +96,7 @@ def reject_reason(pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> Colum
 def box_filter_quarantine(trips: DataFrame, pickup: Box = PICKUP_BOX,
                           dropoff: Box = DROPOFF_BOX) -> DataFrame:
     """Rows the boxes drop, unchanged, with the first bound they break."""
-    return trips.where(~within_bounds(pickup, dropoff)).withColumn(
+    return trips.where(outside_bounds(pickup, dropoff)).withColumn(
         "reject_reason", reject_reason(pickup, dropoff)
     )
 

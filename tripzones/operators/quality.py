@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripzones.functions.geo import snap_to_grid
 from tripzones.functions.time import month_label
-from tripzones.operators.cleaning import DROPOFF_BOX, PICKUP_BOX, Box, within_bounds
+from tripzones.operators.cleaning import DROPOFF_BOX, PICKUP_BOX, Box, outside_bounds, within_bounds
 from tripzones.schema import RECORD_COLUMNS, SOURCE_FILE
 
 SOURCE_FILE_PATTERN = r"^trips_([0-9]{4}-[0-9]{2})\.csv$"
@@ -70,7 +70,7 @@ def trip_quality_flags(records: DataFrame, pickup: Box = PICKUP_BOX, dropoff: Bo
     """Rows failing each of eleven checks, with the input row count."""
     flag = F.col("store_and_fwd_flag")
     checks = {
-        "outside_box": ~within_bounds(pickup, dropoff),
+        "outside_box": outside_bounds(pickup, dropoff),
         "null_pickup_time": F.col("pickup_datetime").isNull(),
         "null_dropoff_time": F.col("dropoff_datetime").isNull(),
         "negative_duration": F.col("dropoff_datetime") < F.col("pickup_datetime"),
