@@ -230,7 +230,7 @@ def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
         step *= 2
 
 
-def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 48, seed: int = DEFAULT_SEED,
+def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed: int = DEFAULT_SEED,
                 max_points: int = 200_000, max_rounds: int = 300) -> tuple[list[tuple[int, float, float]], float]:
     """Least-cost k-means centres of weighted cells, renumbered by position.
 
@@ -268,7 +268,7 @@ def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 48, seed:
     return centres, cost
 
 
-def fit_zones(trips: DataFrame, side: str, k: int = DEFAULT_K, restarts: int = 48,
+def fit_zones(trips: DataFrame, side: str, k: int = DEFAULT_K, restarts: int = 16,
               seed: int = DEFAULT_SEED, digits: int = 3) -> ZoneFit:
     """Fit zones of one side from cleaned trips (trips with a cell)."""
     cells = cell_counts(trips, side, digits).where(
@@ -296,7 +296,7 @@ def assign_zones(df: DataFrame, centres, lon: str, lat: str, out: str) -> DataFr
     return df.withColumn(out, nearest_zone(lon, lat, centres))
 
 
-def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 24, seed: int = DEFAULT_SEED,
+def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFAULT_SEED,
             digits: int = 3) -> DataFrame:
     """Least within-zone sum of squares for each k (at most k centres)."""
     spark = trips.sparkSession

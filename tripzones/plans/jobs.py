@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from tripzones.operators import approx, cleaning, geocode, profiling, quality, quantiles, reports, zones
 from tripzones.operators.enrich import enrich_trips as enrich, zone_names
+from tripzones.plans import steps
 from tripzones.plans.workspace import input_files, saved_table
 from tripzones.schema import COORDINATE_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS, SIDES, SOURCE_FILE
 from tripzones.sources import csv_lines, tables
 
-K = zones.DEFAULT_K
-SEED = zones.DEFAULT_SEED
-RESTARTS = 48
 
 
 # ---------------------------------------------------------------- shared steps
@@ -29,20 +27,20 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_key(spark: SparkSession, data_dir: str) -> tuple:
-    return tuple(input_files(_records(spark, data_dir)))
+    return steps.trips_key(_records(spark, data_dir))
+
+
+def _places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.gazetteer(spark, data_dir)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips inside both coordinate boxes with the flag filled, saved for reuse."""
-    return saved_table(spark, "clean", (_records_key(spark, data_dir), cleaning.PICKUP_BOX, cleaning.DROPOFF_BOX),
-                       lambda: cleaning.clean_trips(_records(spark, data_dir)))
+    return steps.saved_clean(spark, _records(spark, data_dir))
 
 
 def _zones(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    def build():
-        return zones.fit_zones(clean_trips(spark, data_dir), side, k=K, restarts=RESTARTS, seed=SEED).zones
-
-    return saved_table(spark, "zones", (_records_key(spark, data_dir), side, K, SEED, RESTARTS), build)
+    return steps.saved_zones(spark, _records(spark, data_dir), side)
 
 
 def fit_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +53,10 @@ def fit_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return _zones(spark, data_dir, "dropoff").orderBy("zone")
 
 
-def _places(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.gazetteer(spark, data_dir)
-
-
 def name_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area label and postcode of every zone centre from the nearest gazetteer place."""
-    places = _places(spark, data_dir)
-
-    def build():
-        return geocode.name_zone_centres({s: _zones(spark, data_dir, s) for s in SIDES}, places)
-
-    key = (_records_key(spark, data_dir), tuple(input_files(places)), K, SEED, RESTARTS)
-    return saved_table(spark, "names", key, build).orderBy(F.col("side").desc(), "zone")
+    named = steps.saved_names(spark, _records(spark, data_dir), _places(spark, data_dir))
+    return named.orderBy(F.col("side").desc(), "zone")
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,11 +172,11 @@ def distinct_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_pickup_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.sweep_k(clean_trips(spark, data_dir), "pickup", range(10, 20), restarts=24, seed=SEED)
+    return zones.sweep_k(clean_trips(spark, data_dir), "pickup", range(10, 20), restarts=8, seed=steps.SEED)
 
 
 def sweep_dropoff_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.sweep_k(clean_trips(spark, data_dir), "dropoff", range(10, 15), restarts=24, seed=SEED)
+    return zones.sweep_k(clean_trips(spark, data_dir), "dropoff", range(10, 15), restarts=8, seed=steps.SEED)
 
 
 def parse_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,4 +355,17 @@ def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- whole run
+
+
+def trip_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile, clean, zone, name and report; outputs under the shared folder."""
+    from tripzones.plans.report_run import run_trip_report
+    from tripzones.plans.workspace import artifact_path
+
+    records = _records(spark, data_dir)
+    out = artifact_path(spark, "report-run", _records_key(spark, data_dir), data_dir)
+    return run_trip_report(spark, records, _places(spark, data_dir), out).orderBy("output")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]

@@ -20,6 +20,9 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        # Texts are written exactly: no trimming, and '' stays distinct from null.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "MM/dd/yyyy")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
