@@ -67,3 +67,18 @@ def test_zone_ids_follow_centre_position(spark):
     lons = [(c[1], c[2]) for c in fit.centres]
     assert lons == sorted(lons)
     assert fit.zones.agg(F.sum("n_trips")).first()[0] == len(pts)
+
+
+def test_elbow_picks_where_the_curve_flattens():
+    curve = [(10, 5.1), (11, 3.3), (12, 2.0), (13, 1.73), (14, 1.61), (15, 1.54)]
+    assert zones.elbow_k(curve) == 12
+
+
+def test_sweep_cost_matches_fit_cost(spark, sf001):
+    from tripzones.plans import jobs
+
+    sweep = {r.k: r.sse for r in jobs.sweep_pickup_k(spark, sf001).collect()}
+    fitted = sum(r.sse for r in jobs.fit_pickup_zones(spark, sf001).collect())
+    assert sweep[12] == pytest.approx(fitted, rel=1e-9)
+    ks = sorted(sweep)
+    assert all(sweep[b] <= sweep[a] * 1.01 for a, b in zip(ks, ks[1:]))

@@ -56,21 +56,17 @@ def busiest_cells_first(cells: DataFrame) -> DataFrame:
 def nearest_zone(lon, lat, centres: list[tuple[int, float, float]]) -> Column:
     """Id of the nearest centre by squared Euclidean distance in degrees.
 
-    Plain arithmetic over k literal centres: ``least`` of the k squared
-    distances, then the first zone (lowest id) whose distance equals it, so
-    ties go to the lower zone.  Null when a coordinate is null.
+    The k squared distances form one array, ordered by zone id; the zone is
+    the first position holding the array's minimum, so ties go to the lower
+    zone.  Null when a coordinate is null (every distance is then null).
     """
     x = (F.col(lon) if isinstance(lon, str) else lon).cast("double")
     y = (F.col(lat) if isinstance(lat, str) else lat).cast("double")
     ordered = sorted((int(z), float(cx), float(cy)) for z, cx, cy in centres)
-    dists = [(z, (x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))) for z, cx, cy in ordered]
-    if len(dists) == 1:
-        return F.when(x.isNotNull() & y.isNotNull(), F.lit(dists[0][0]))
-    best = F.least(*[d for _, d in dists])
-    expr = None
-    for z, d in dists:
-        expr = F.when(d == best, F.lit(z)) if expr is None else expr.when(d == best, F.lit(z))
-    return expr
+    ds = F.array(*[(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for _, cx, cy in ordered])
+    pos = F.array_position(ds, F.array_min(ds))
+    ids = F.array(*[F.lit(z) for z, _, _ in ordered])
+    return F.when(pos > 0, F.element_at(ids, pos.cast("int")))
 
 
 def _squared_distance(lon, lat, cx: Column, cy: Column) -> Column:
@@ -127,29 +123,35 @@ def polish(cells: DataFrame, centres: list[tuple[int, float, float]], max_rounds
 def zone_table(cells: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
     """(zone, center_lon, center_lat, n_trips, sse) for the cells' assignment.
 
-    Centres are the weighted mean cell of each zone; ``sse`` is the zone's
-    share of the summed squared distance from trip cell to centre.
+    One aggregation: centres are the weighted mean cell of each zone and
+    ``sse`` the zone's share of the summed squared distance from trip cell to
+    the given centre -- the same point once the centres are converged means
+    (:func:`polish`).
     """
-    assigned = cells.withColumn("zone", nearest_zone("cell_lon", "cell_lat", centres))
+    ordered = sorted(centres)
+    zone = nearest_zone("cell_lon", "cell_lat", ordered)
+    pos = F.array_position(F.array(*[F.lit(z) for z, _, _ in ordered]), zone).cast("int")
+    cx = F.element_at(F.array(*[F.lit(float(c)) for _, c, _ in ordered]), pos)
+    cy = F.element_at(F.array(*[F.lit(float(c)) for _, _, c in ordered]), pos)
     w = F.col("n_trips").cast("double")
-    means = assigned.groupBy("zone").agg(
-        (F.sum(F.col("cell_lon").cast("double") * w) / F.sum(w)).alias("center_lon"),
-        (F.sum(F.col("cell_lat").cast("double") * w) / F.sum(w)).alias("center_lat"),
-        F.sum("n_trips").cast("bigint").alias("n_trips"),
-    )
-    # The second pass joins the k means back; k rows are a proven-small side.
-    sse = (
-        assigned.join(F.broadcast(means.select("zone", "center_lon", "center_lat")), "zone")
+    x = F.col("cell_lon").cast("double")
+    y = F.col("cell_lat").cast("double")
+    return (
+        cells.select(zone.alias("zone"), x.alias("x"), y.alias("y"), w.alias("w"), cx.alias("cx"), cy.alias("cy"))
         .groupBy("zone")
-        .agg(F.sum(w * _squared_distance("cell_lon", "cell_lat", F.col("center_lon"), F.col("center_lat"))).alias("sse"))
+        .agg(
+            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("center_lon"),
+            (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("center_lat"),
+            F.sum("w").cast("bigint").alias("n_trips"),
+            F.sum(F.col("w") * ((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2)).alias("sse"),
+        )
+        .select(F.col("zone").cast("int"), "center_lon", "center_lat", "n_trips", "sse")
+        .orderBy("zone")
     )
-    return means.join(sse, "zone").select(
-        F.col("zone").cast("int"), "center_lon", "center_lat", "n_trips", "sse"
-    ).orderBy("zone")
 
 
-def _restart_frame(k: int, max_rounds: int):
-    """Per-seed k-means over one group's weighted points (pandas in a task).
+def _restart_frame(max_rounds: int):
+    """Per-(k, seed) k-means over one group's weighted points (pandas in a task).
 
     Greedy k-means++ seeding (several candidates per step, the one that
     lowers the cost most is kept), then Lloyd rounds until no point changes
@@ -161,6 +163,7 @@ def _restart_frame(k: int, max_rounds: int):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         seed = int(pdf["seed"].iloc[0])
+        k = int(pdf["k"].iloc[0])
         pdf = pdf.sort_values(["x", "y"], kind="mergesort")
         X = pdf[["x", "y"]].to_numpy(dtype=float)
         w = pdf["w"].to_numpy(dtype=float)
@@ -202,7 +205,7 @@ def _restart_frame(k: int, max_rounds: int):
             C = np.array(keep)
         D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
         cost = float((w * D.min(axis=1)).sum())
-        return pd.DataFrame({"seed": seed, "cost": cost, "cx": C[:, 0], "cy": C[:, 1]})
+        return pd.DataFrame({"k": k, "seed": seed, "cost": cost, "cx": C[:, 0], "cy": C[:, 1]})
 
     return run
 
@@ -217,6 +220,7 @@ def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
     x, y, w = F.col("cell_lon").cast("double"), F.col("cell_lat").cast("double"), F.col("n_trips").cast("double")
     pts = cells.select(x.alias("x"), y.alias("y"), w.alias("w"))
     if cells.count() <= max_points:
+        pts._coarsened = False
         return pts
     step = 0.002
     while True:
@@ -226,10 +230,41 @@ def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
             F.sum("w").alias("w"),
         ).select("x", "y", "w")
         if coarse.count() <= max_points:
+            coarse._coarsened = True
             return coarse
         step *= 2
 
 
+def search_centres(cells: DataFrame, ks, restarts: int = 16, seed: int = DEFAULT_SEED,
+                   max_points: int = 200_000, max_rounds: int = 300) -> tuple[dict[int, tuple[float, list]], bool]:
+    """Cheapest restart per k: {k: (cost, [(lon, lat), ...])}, and whether cells were merged.
+
+    All (k, seed) runs are groups of one ``groupBy(k, seed).applyInPandas``,
+    spread over the executors; each group holds a size-bounded copy of the
+    weighted points.  When the cells were not merged, costs are exact sums
+    over the cells and the centres are converged Lloyd solutions.
+    """
+    points = _bounded_points(cells, max_points)
+    coarse = points is not None and getattr(points, "_coarsened", False)
+    ks = sorted(set(int(k) for k in ks))
+    runs = (
+        points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+        .withColumn("seed", F.explode(F.sequence(F.lit(seed), F.lit(seed + restarts - 1))))
+        .repartition(min(restarts * len(ks), 400), "k", "seed")
+        .groupBy("k", "seed")
+        .applyInPandas(_restart_frame(max_rounds), "k int, seed int, cost double, cx double, cy double")
+    )
+    by_run: dict[tuple[int, int], tuple[float, list]] = {}
+    for r in runs.collect():
+        by_run.setdefault((r["k"], r["seed"]), (r["cost"], []))[1].append((r["cx"], r["cy"]))
+    best: dict[int, tuple[float, list]] = {}
+    for (k, _), (cost, pts) in by_run.items():
+        cand = (cost, sorted(pts))
+        if k not in best or cand < best[k]:
+            best[k] = cand
+    return best, coarse
+
+
 def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed: int = DEFAULT_SEED,
                 max_points: int = 200_000, max_rounds: int = 300) -> tuple[list[tuple[int, float, float]], float]:
     """Least-cost k-means centres of weighted cells, renumbered by position.
@@ -237,9 +272,8 @@ def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed:
     ``cells`` is (cell_lon, cell_lat, n_trips) with non-null cells; the caller
     persists it, since the search and the refinement rescan it.
 
-    1. Search: ``restarts`` independent k-means++ / Lloyd runs, one per group
-       of a ``groupBy(seed).applyInPandas``, spread over the executors.  Each
-       group holds a size-bounded copy of the weighted points.
+    1. Search: ``restarts`` independent greedy k-means++ / Lloyd runs as
+       parallel tasks (:func:`search_centres`).
     2. Refine: Lloyd rounds over the full cell table, each one aggregation
        returning at most k rows, until the centres stop moving.
 
@@ -252,18 +286,8 @@ def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed:
     if n_cells <= k:
         pts = [(r["cell_lon"], r["cell_lat"]) for r in cells.collect()]
         return _renumber(pts), 0.0
-    points = _bounded_points(cells, max_points)
-    seeds = F.sequence(F.lit(seed), F.lit(seed + restarts - 1))
-    runs = (
-        points.withColumn("seed", F.explode(seeds))
-        .repartition(min(restarts, 200), "seed")
-        .groupBy("seed")
-        .applyInPandas(_restart_frame(k, max_rounds), "seed int, cost double, cx double, cy double")
-    )
-    by_seed: dict[int, tuple[float, list]] = {}
-    for r in runs.collect():
-        by_seed.setdefault(r["seed"], (r["cost"], []))[1].append((r["cx"], r["cy"]))
-    cost, pts = min(by_seed.values(), key=lambda v: (v[0], sorted(v[1])))
+    best, _ = search_centres(cells, [k], restarts, seed, max_points, max_rounds)
+    cost, pts = best[k]
     centres = polish(cells, _renumber(pts))
     return centres, cost
 
@@ -298,19 +322,31 @@ def assign_zones(df: DataFrame, centres, lon: str, lat: str, out: str) -> DataFr
 
 def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFAULT_SEED,
             digits: int = 3) -> DataFrame:
-    """Least within-zone sum of squares for each k (at most k centres)."""
+    """Least within-zone sum of squares for each k (at most k centres).
+
+    One restart search covers every k.  On merged cells the cheapest centres
+    of each k are refined over the full cell table first.
+    """
     spark = trips.sparkSession
     cells = cell_counts(trips, side, digits).where(
         F.col("cell_lon").isNotNull() & F.col("cell_lat").isNotNull()
     ).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
+        n_cells = cells.count()
+        if n_cells == 0:
+            raise ValueError("cannot fit zones: no trips with cells")
+        big = [k for k in ks if k < n_cells]
+        best, coarse = search_centres(cells, big, restarts, seed) if big else ({}, False)
         prev = None
         for k in sorted(ks):
-            centres, _ = fit_centres(cells, k=k, restarts=restarts, seed=seed)
-            stats = zone_table(cells, centres).collect()
-            sse = float(sum(r["sse"] for r in stats))
-            n_zones = len(stats)
+            if k >= n_cells:
+                n_zones, sse = n_cells, 0.0
+            elif coarse:
+                stats = zone_table(cells, polish(cells, _renumber(best[k][1]))).collect()
+                n_zones, sse = len(stats), float(sum(r["sse"] for r in stats))
+            else:
+                n_zones, sse = len(best[k][1]), float(best[k][0])
             # A solution with fewer centres is also one with at most k centres.
             if prev is not None and prev[1] < sse:
                 n_zones, sse = prev
@@ -319,3 +355,35 @@ def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFA
     finally:
         cells.unpersist()
     return spark.createDataFrame(rows, "k int, n_zones int, sse double")
+
+
+def elbow_k(curve: list[tuple[int, float]]) -> int:
+    """The k after which a cost curve flattens most sharply.
+
+    For each inner point, the drop in cost reaching k divided by the drop
+    from k to k + 1; the k with the largest ratio wins (ties to smaller k).
+    """
+    pts = sorted(curve)
+    if len(pts) < 3:
+        return pts[0][0]
+    best = None
+    for (_, c_prev), (k, c), (_, c_next) in zip(pts, pts[1:], pts[2:]):
+        before, after = c_prev - c, c - c_next
+        ratio = before / after if after > 0 else (float("inf") if before > 0 else 0.0)
+        if best is None or ratio > best[0]:
+            best = (ratio, k)
+    return best[1]
+
+
+def choose_zone_count(trips: DataFrame, ks=range(4, 21), restarts: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Cost curve of both sides and the k each side's elbow picks.
+
+    (side, k, n_zones, sse, chosen): one restart search per side covers every k.
+    """
+    spark = trips.sparkSession
+    rows = []
+    for side in ("pickup", "dropoff"):
+        curve = sweep_k(trips, side, ks, restarts=restarts, seed=seed).collect()
+        pick = elbow_k([(r["k"], r["sse"]) for r in curve])
+        rows += [(side, r["k"], r["n_zones"], r["sse"], r["k"] == pick) for r in curve]
+    return spark.createDataFrame(rows, "side string, k int, n_zones int, sse double, chosen boolean")

@@ -179,6 +179,52 @@ def sweep_dropoff_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.sweep_k(clean_trips(spark, data_dir), "dropoff", range(10, 15), restarts=8, seed=steps.SEED)
 
 
+def choose_zone_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-zone cost for k = 4..20 on both sides and the k at each curve's elbow."""
+    return zones.choose_zone_count(clean_trips(spark, data_dir), range(4, 21), restarts=8, seed=steps.SEED)
+
+
+def zone_catalog_refresh(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """Refit and rename zones on the latest ``months`` pickup months and compare with the saved catalogue.
+
+    One row per zone of the new catalogue: its side, zone, centre, area and
+    postcode; the saved zone of the same side whose centre is nearest (the
+    refit centre assigned like a trip), that zone's area, how far the centre
+    moved in miles, and whether the area label changed.
+    """
+    from tripzones.functions.geo import great_circle_miles
+
+    clean = clean_trips(spark, data_dir)
+    last = clean.agg(F.max("pickup_datetime").alias("m")).first()["m"]
+    if last is None:
+        raise ValueError("no cleaned trips with a pickup time")
+    month_index = last.year * 12 + (last.month - 1) - (months - 1)
+    since = f"{month_index // 12:04d}-{month_index % 12 + 1:02d}-01 00:00:00"
+    recent = clean.where(F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz"))
+    fitted = {s: zones.fit_zones(recent, s, k=steps.K, restarts=steps.RESTARTS, seed=steps.SEED).zones for s in SIDES}
+    fresh = geocode.zone_catalog(geocode.name_zone_centres(fitted, _places(spark, data_dir)))
+    saved_named = name_zone_centres(spark, data_dir)
+    parts = []
+    for side in SIDES:
+        centres = zones.centres_of(_zones(spark, data_dir, side))
+        ref = saved_named.where(F.col("side") == side).select(
+            F.col("zone").alias("saved_zone"), F.col("area").alias("saved_area"),
+            F.col("center_lon").alias("saved_longitude"), F.col("center_lat").alias("saved_latitude"))
+        # at most k saved zones per side: a proven-small broadcast
+        parts.append(
+            fresh.where(F.col("side") == side)
+            .withColumn("saved_zone", zones.nearest_zone("longitude", "latitude", centres))
+            .join(F.broadcast(ref), "saved_zone", "left")
+        )
+    out = parts[0].unionByName(parts[1])
+    moved = great_circle_miles("latitude", "longitude", "saved_latitude", "saved_longitude")
+    return out.select(
+        "side", "zone", "longitude", "latitude", "area", "postcode", "saved_zone", "saved_area",
+        moved.alias("moved_miles"),
+        (~F.col("area").eqNullSafe(F.col("saved_area"))).alias("renamed"),
+    ).orderBy(F.col("side").desc(), "zone")
+
+
 def parse_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocode.parse_gazetteer(_places(spark, data_dir))
 
