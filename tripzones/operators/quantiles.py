@@ -108,21 +108,28 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75),
                         t.update(value=t["lo"], done=True)
             targets.append(t)
 
+    # Long form (column_name, v) of the finite values, one row per value.
+    values = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), finite[c].alias("v")) for c in cols]))
+    ).where(F.col("v").isNotNull())
     for _ in range(max_passes):
         open_ = [(i, t) for i, t in enumerate(targets) if not t["done"]]
         if not open_:
             break
-        hits = []
-        for i, t in open_:
-            x = finite[t["c"]]
-            lo, hi = t["lo"], t["hi"]
-            b = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)), F.lit(buckets - 1))
-            hits.append(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)),
-                               F.struct(F.lit(i).alias("t"), b.cast("int").alias("b"), x.alias("v"))))
+        # The open targets are a table of at most len(cols) x len(probs) rows,
+        # joined by broadcast: their bounds are data, so every pass reuses the
+        # same compiled code.
+        bounds = spark.createDataFrame(
+            [(t["c"], i, float(t["lo"]), float(t["hi"])) for i, t in open_],
+            "column_name string, t int, lo double, hi double",
+        )
+        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
         hist = (
-            df.select(F.explode(F.filter(F.array(*hits), lambda s: s.isNotNull())).alias("h"))
-            .groupBy(F.col("h.t").alias("t"), F.col("h.b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("cnt"), F.min("h.v").alias("lo"), F.max("h.v").alias("hi"))
+            values.join(F.broadcast(bounds), "column_name")
+            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+            .withColumn("b", F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int"))
+            .groupBy("t", "b")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect()
         )
         by_target: dict[int, list] = {}

@@ -260,16 +260,14 @@ def airport_trips_by_hour(trips: DataFrame, airport_area: str = AIRPORT_AREA) ->
     """
     t = _prepare(trips)
     direction = F.explode(
-        F.filter(
-            F.array(
-                F.when(F.col("pickup_area") == F.lit(airport_area), F.lit("from")),
-                F.when(F.col("dropoff_area") == F.lit(airport_area), F.lit("to")),
-            ),
-            lambda d: d.isNotNull(),
+        F.array(
+            F.when(F.col("pickup_area") == F.lit(airport_area), F.lit("from")),
+            F.when(F.col("dropoff_area") == F.lit(airport_area), F.lit("to")),
         )
     )
     return (
         t.select("*", direction.alias("direction"))
+        .where(F.col("direction").isNotNull())
         .groupBy("direction", "hour")
         .agg(
             _n_trips(t).alias("n_trips"),

@@ -33,7 +33,13 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.transform(F.split(line, FIELD_SPLIT, -1), _unquote)
+    """Raw fields of a line (quotes still on); see :func:`field`."""
+    return F.split(line, FIELD_SPLIT, -1)
+
+
+def field(fields: Column, i: int) -> Column:
+    """Field ``i`` (0-based) without its surrounding double quotes; null past the end."""
+    return _unquote(F.get(fields, i))
 
 
 def _typed(field: Column, dtype) -> Column:
@@ -67,7 +73,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Typed trips (file_name, line_no, 18 trip columns), one per data line."""
     f = data_lines(lines).select(*KEYS, split_fields(F.col("line")).alias("_f"))
     cols = [
-        _typed(F.get(F.col("_f"), i), dtype).cast(dtype).alias(name)
+        _typed(field(F.col("_f"), i), dtype).cast(dtype).alias(name)
         for i, (name, dtype) in enumerate(TRIP_FIELDS)
     ]
     return f.select(*KEYS, *cols)
@@ -83,7 +89,7 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     f = data_lines(lines).select(*KEYS, "line", split_fields(F.col("line")).alias("_f"))
     bad = F.lit(False)
     for i, (_, dtype) in enumerate(TRIP_FIELDS):
-        bad = bad | F.coalesce(_bad(F.get(F.col("_f"), i), dtype), F.lit(False))
+        bad = bad | F.coalesce(_bad(field(F.col("_f"), i), dtype), F.lit(False))
     reason = (
         F.when(F.size("_f") < F.lit(n), F.lit("short"))
         .when(F.size("_f") > F.lit(n), F.lit("extra"))
