@@ -36,3 +36,10 @@ def test_bad_value_reason(spark):
     bad = GOOD.replace("3.29", "3..29")
     rej = csv_lines.reject_lines(_lines(spark, [HEADER, bad, GOOD])).collect()
     assert [(r.line_no, r.reason, r.line) for r in rej] == [(2, "bad_value", bad)]
+
+
+def test_blank_numeric_field_is_empty_not_bad(spark):
+    blank_tip = GOOD.replace(",0.00,0.00,16.00", ",  ,0.00,16.00")
+    rows = csv_lines.parse_trip_lines(_lines(spark, [HEADER, blank_tip])).collect()
+    assert rows[0].tip_amount is None and rows[0].tolls_amount == 0.0
+    assert csv_lines.reject_lines(_lines(spark, [HEADER, blank_tip])).count() == 0

@@ -390,15 +390,20 @@ def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     new = cleaning.clean_trips(ingest_trip_csv(spark, data_dir).select(*RECORD_COLUMNS[:-1]))
     centres = {s: zones.centres_of(_zones(spark, data_dir, s)) for s in SIDES}
     names = zone_names(name_zone_centres(spark, data_dir))
-    t = enrich(new, centres, names)
-    return (
-        reports.route_trips(t)
-        .withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
-        .groupBy("pickup_month", "pickup_area", "dropoff_area")
-        .agg(F.count(F.lit(1)).alias("n_trips"))
-        .orderBy(F.col("pickup_month").asc_nulls_first(), F.col("n_trips").desc(),
-                 F.col("pickup_area").asc_nulls_first(), F.col("dropoff_area").asc_nulls_first())
-    )
+
+    def build():
+        return (
+            reports.route_trips(enrich(new, centres, names))
+            .withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+            .groupBy("pickup_month", "pickup_area", "dropoff_area")
+            .agg(F.count(F.lit(1)).alias("n_trips"))
+        )
+
+    key = (tuple(input_files(_lines(spark, data_dir))), _records_key(spark, data_dir),
+           tuple(input_files(_places(spark, data_dir))), steps.K, steps.SEED, steps.RESTARTS)
+    return saved_table(spark, "new-trips-by-zone", key, build).orderBy(
+        F.col("pickup_month").asc_nulls_first(), F.col("n_trips").desc(),
+        F.col("pickup_area").asc_nulls_first(), F.col("dropoff_area").asc_nulls_first())
 
 
 # ---------------------------------------------------------------- whole run

@@ -18,6 +18,7 @@ overwrite, so the rerun leaves the same files as an uninterrupted run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripzones.operators import cleaning, geocode, profiling, reports, zones
 from tripzones.plans import steps
@@ -72,8 +73,18 @@ def run_trip_report(spark: SparkSession, trips: DataFrame, places: DataFrame, ou
     save("duration_by_hour", reports.duration_by_hour(cube))
     save("duration_by_weekday", reports.duration_by_weekday(cube))
 
-    counts = [(name, spark.read.option("header", True).csv(f"{out_dir}/{name}").count()) for name in OUTPUTS]
-    return spark.createDataFrame(counts, "output string, n_rows bigint")
+    return written_rows(spark, out_dir)
+
+
+def written_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(output, n_rows): data rows of every output folder, counted in one job."""
+    paths = [f"{out_dir}/{name}" for name in OUTPUTS]
+    lines = spark.read.text(paths).select(F.input_file_name().alias("f"), F.col("value"))
+    per_file = lines.groupBy("f").agg((F.count(F.lit(1)) - F.lit(1)).alias("n"))  # one header line per file
+    folder = F.regexp_extract(F.col("f"), r"/([^/]+)/[^/]+$", 1)
+    counted = {r["o"]: r["n"] for r in per_file.groupBy(folder.alias("o")).agg(F.sum("n").alias("n")).collect()}
+    rows = [(name, int(counted.get(name, 0))) for name in OUTPUTS]
+    return spark.createDataFrame(rows, "output string, n_rows bigint")
 
 
 def run_trip_report_from_csv(spark: SparkSession, trip_files, gazetteer_path: str, out_dir: str, **kw) -> DataFrame:

@@ -59,7 +59,7 @@ def _bad(field: Column, dtype) -> Column:
     if isinstance(dtype, StringType):
         return F.lit(False)
     text = F.trim(field)
-    present = field.isNotNull() & (field != F.lit(""))
+    present = field.isNotNull() & (text != F.lit(""))
     if isinstance(dtype, TimestampNTZType):
         ok = text.rlike(TIMESTAMP_PATTERN) & parse_timestamp(field).isNotNull()
     elif isinstance(dtype, IntegerType):
