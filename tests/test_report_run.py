@@ -42,3 +42,39 @@ def test_run_outputs_match_reports_and_rerun_is_stable(spark, tiny, tmp_path):
     assert counts == sorted(counts, reverse=True)
     again = {r.output: r.n_rows for r in run_trip_report(spark, trips, places, out).collect()}
     assert again == first
+
+
+def test_run_from_monthly_csv_files_matches_table_run(spark, tiny, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripzones.plans.report_run import run_trip_report_from_csv
+    from tripzones.schema import TRIP_COLUMNS
+
+    records = tables.trip_records(spark, tiny)
+    csv_dir = str(tmp_path / "csv")
+    # One CSV folder per source month, header row first, fields in schema order.
+    (records.select(*TRIP_COLUMNS, "source_file").write.partitionBy("source_file")
+     .option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(csv_dir))
+    from_csv = run_trip_report_from_csv(spark, f"{csv_dir}/*/*.csv", os.path.join(tiny, "gazetteer.parquet"),
+                                        str(tmp_path / "out_csv"))
+    from_table = run_trip_report(spark, records, tables.gazetteer(spark, tiny), str(tmp_path / "out_table"))
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_table.collect()))
+    for name in ("popular_routes", "route_stats_by_hour", "quality_clean"):
+        # Means and deviations are compared to 9 significant digits: sums run
+        # in another order when the input is split differently.
+        a, b = (
+            [tuple(f"{float(v):.9g}" if k in ("mean", "stddev", "avg_duration_min", "avg_distance", "avg_fare",
+                                              "avg_cost") and v not in (None, "NaN") else v
+                   for k, v in r.asDict().items())
+             for r in spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / out / name)).collect()]
+            for out in ("out_csv", "out_table")
+        )
+        if name == "quality_clean":
+            # CSV cannot tell an empty flag from a missing one: read back, '' is
+            # null and gets filled, so only that column's minimum may differ.
+            a = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in a]
+            b = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in b]
+        assert sorted(a, key=repr) == sorted(b, key=repr), name
+    assert F is not None

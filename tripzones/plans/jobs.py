@@ -61,7 +61,7 @@ def name_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with cells, zones, areas, postcodes, weekday, duration and cost."""
-    centres = {s: zones.centres_of(_zones(spark, data_dir, s)) for s in SIDES}
+    centres = {s: steps.saved_centres(spark, _records(spark, data_dir), s) for s in SIDES}
     names = zone_names(name_zone_centres(spark, data_dir))
     return enrich(clean_trips(spark, data_dir), centres, names)
 
@@ -143,7 +143,7 @@ def cell_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_trips(spark, data_dir)
     parts = []
     for side in SIDES:
-        centres = zones.centres_of(_zones(spark, data_dir, side))
+        centres = steps.saved_centres(spark, _records(spark, data_dir), side)
         parts.append(
             zones.cell_counts(clean, side)
             .withColumn("zone", zones.nearest_zone("cell_lon", "cell_lat", centres))
@@ -153,7 +153,7 @@ def cell_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_zones(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
-    centres = zones.centres_of(_zones(spark, data_dir, side))
+    centres = steps.saved_centres(spark, _records(spark, data_dir), side)
     cells = zones.cell_counts(clean_trips(spark, data_dir), side)
     return (
         cells.select(zones.nearest_zone("cell_lon", "cell_lat", centres).alias("zone"))
@@ -206,7 +206,7 @@ def zone_catalog_refresh(spark: SparkSession, data_dir: str, months: int = 3) ->
     saved_named = name_zone_centres(spark, data_dir)
     parts = []
     for side in SIDES:
-        centres = zones.centres_of(_zones(spark, data_dir, side))
+        centres = steps.saved_centres(spark, _records(spark, data_dir), side)
         ref = saved_named.where(F.col("side") == side).select(
             F.col("zone").alias("saved_zone"), F.col("area").alias("saved_area"),
             F.col("center_lon").alias("saved_longitude"), F.col("center_lat").alias("saved_latitude"))
@@ -388,7 +388,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly ingested trips placed in the saved zones and areas, per route and month."""
     new = cleaning.clean_trips(ingest_trip_csv(spark, data_dir).select(*RECORD_COLUMNS[:-1]))
-    centres = {s: zones.centres_of(_zones(spark, data_dir, s)) for s in SIDES}
+    centres = {s: steps.saved_centres(spark, _records(spark, data_dir), s) for s in SIDES}
     names = zone_names(name_zone_centres(spark, data_dir))
 
     def build():

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripzones.operators import cleaning, geocode, zones
-from tripzones.plans.workspace import input_files, saved_table
+from tripzones.plans.workspace import artifact_path, input_files, saved_table
 from tripzones.schema import SIDES
 
 K = zones.DEFAULT_K
@@ -39,6 +39,22 @@ def saved_zones(spark: SparkSession, trips: DataFrame, side: str, k: int = K, re
     return saved_table(spark, "zones", (trips_key(trips), side, k, seed, restarts), build)
 
 
+_CENTRES: dict[str, list[tuple[int, float, float]]] = {}
+
+
+def saved_centres(spark: SparkSession, trips: DataFrame, side: str, k: int = K, restarts: int = RESTARTS,
+                  seed: int = SEED) -> list[tuple[int, float, float]]:
+    """(zone, lon, lat) of the saved zones of one side.
+
+    A saved table never changes once written (its key names its inputs), so
+    the k centres are remembered per saved location for this process.
+    """
+    path = artifact_path(spark, "zones", trips_key(trips), side, k, seed, restarts)
+    if path not in _CENTRES:
+        _CENTRES[path] = zones.centres_of(saved_zones(spark, trips, side, k, restarts, seed))
+    return _CENTRES[path]
+
+
 def saved_names(spark: SparkSession, trips: DataFrame, places: DataFrame, k: int = K, restarts: int = RESTARTS,
                 seed: int = SEED) -> DataFrame:
     """(side, zone, center_lon, center_lat, place_id, area, postcode) of both sides."""
