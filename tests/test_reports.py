@@ -73,3 +73,21 @@ def test_top_routes_per_hour_limits_each_hour(spark):
     df = _routes(spark, [("a", "b")] * 3 + [("b", "c")] * 2 + [("c", "d"), ("d", "e")])
     got = reports.top_routes_per_hour(df, per_hour=3).collect()
     assert [(r.route_rank, r.pickup_area, r.n_trips) for r in got] == [(1, "a", 3), (2, "b", 2), (3, "c", 1)]
+
+
+def test_busiest_cell_ties_go_to_smaller_cell(spark):
+    from tripzones.operators import quality
+
+    df = trips(
+        spark,
+        {"pickup_longitude": -73.9, "pickup_latitude": 40.7},
+        {"pickup_longitude": -73.9, "pickup_latitude": 40.7},
+        {"pickup_longitude": -74.0, "pickup_latitude": 40.8},
+        {"pickup_longitude": -74.0, "pickup_latitude": 40.8},
+        {"pickup_longitude": -73.5, "pickup_latitude": 40.6},
+        {"pickup_datetime": None},
+    )
+    r = quality.busiest_pickup_cell_by_month(df).collect()
+    assert len(r) == 1
+    assert (round(r[0].cell_lon, 3), round(r[0].cell_lat, 3), r[0].n_trips, r[0].month_trips) == (-74.0, 40.8, 2, 5)
+    assert r[0].share == 0.4

@@ -9,7 +9,7 @@ is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripzones.functions.geo import snap_to_grid
@@ -113,8 +113,10 @@ def rides_by_source_file(records: DataFrame, pickup: Box = PICKUP_BOX, dropoff:
 def busiest_pickup_cell_by_month(clean: DataFrame, digits: int = 3) -> DataFrame:
     """Per pickup month: the busiest pickup cell and its share of the month.
 
-    Counts per (month, cell) come first; the window then ranks cells within a
-    month over those counts, never over trips.
+    Counts per (month, cell) come first; the winner per month is then one
+    more aggregation -- the largest (n_trips, -lon, -lat) struct, so ties go
+    to the smaller longitude, then latitude -- merged partially on every
+    task, never a window holding all of a month's cells.
     """
     counts = (
         clean.where(F.col("pickup_datetime").isNotNull())
@@ -126,13 +128,15 @@ def busiest_pickup_cell_by_month(clean: DataFrame, digits: int = 3) -> DataFrame
         .groupBy("pickup_month", "cell_lon", "cell_lat")
         .agg(F.count(F.lit(1)).alias("n_trips"))
     )
-    rank = Window.partitionBy("pickup_month").orderBy(F.col("n_trips").desc(), "cell_lon", "cell_lat")
-    total = Window.partitionBy("pickup_month")
-    return (
-        counts.withColumn("_rn", F.row_number().over(rank))
-        .withColumn("month_trips", F.sum("n_trips").over(total))
-        .where(F.col("_rn") == 1)
-        .select("pickup_month", "cell_lon", "cell_lat", "n_trips", "month_trips",
-                (F.col("n_trips") / F.col("month_trips")).alias("share"))
-        .orderBy("pickup_month")
+    best = counts.groupBy("pickup_month").agg(
+        F.max(F.struct(F.col("n_trips"), -F.col("cell_lon"), -F.col("cell_lat"))).alias("_b"),
+        F.sum("n_trips").alias("month_trips"),
     )
+    return best.select(
+        "pickup_month",
+        (-F.col("_b")["col2"]).cast("float").alias("cell_lon"),
+        (-F.col("_b")["col3"]).cast("float").alias("cell_lat"),
+        F.col("_b")["n_trips"].alias("n_trips"),
+        "month_trips",
+        (F.col("_b")["n_trips"] / F.col("month_trips")).alias("share"),
+    ).orderBy("pickup_month")
