@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, TimestampNTZType
 
-from tripzones.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, TIMESTAMP_PATTERN, parse_number, parse_timestamp
+from tripzones.functions.numbers import parse_number, parse_timestamp
 from tripzones.schema import TRIP_FIELDS
 
 # A comma splits fields only when an even number of quotes follows it.
@@ -29,7 +29,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field.rlike(r'^\s*".*"\s*$'), F.regexp_extract(field, r'^\s*"(.*)"\s*$', 1)).otherwise(field)
+    return F.regexp_replace(field, r'^\s*"(.*)"\s*$', "$1")
 
 
 def split_fields(line: Column) -> Column:
@@ -55,18 +55,10 @@ def _typed(field: Column, dtype) -> Column:
 
 
 def _bad(field: Column, dtype) -> Column:
-    """True when a non-empty numeric or time field does not parse."""
+    """True when a non-blank numeric or time field does not parse as its type."""
     if isinstance(dtype, StringType):
         return F.lit(False)
-    text = F.trim(field)
-    present = field.isNotNull() & (text != F.lit(""))
-    if isinstance(dtype, TimestampNTZType):
-        ok = text.rlike(TIMESTAMP_PATTERN) & parse_timestamp(field).isNotNull()
-    elif isinstance(dtype, IntegerType):
-        ok = text.rlike(INTEGER_PATTERN) & parse_number(field, "int").isNotNull()
-    else:
-        ok = text.rlike(DECIMAL_PATTERN) & parse_number(field, "float").isNotNull()
-    return present & ~ok
+    return (F.trim(field) != F.lit("")) & _typed(field, dtype).isNull()
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -87,12 +79,19 @@ def reject_lines(lines: DataFrame) -> DataFrame:
     """
     n = len(TRIP_FIELDS)
     f = data_lines(lines).select(*KEYS, "line", split_fields(F.col("line")).alias("_f"))
-    bad = F.lit(False)
-    for i, (_, dtype) in enumerate(TRIP_FIELDS):
-        bad = bad | F.coalesce(_bad(field(F.col("_f"), i), dtype), F.lit(False))
+    # One array of per-field checks: its generated code is split into small
+    # methods, where a chain of 18 ORs would overflow one method.
+    checks = [F.coalesce(_bad(field(F.col("_f"), i), dtype), F.lit(False))
+              for i, (_, dtype) in enumerate(TRIP_FIELDS) if not isinstance(dtype, StringType)]
+    bad = F.array_contains(F.array(*checks), True)
     reason = (
         F.when(F.size("_f") < F.lit(n), F.lit("short"))
         .when(F.size("_f") > F.lit(n), F.lit("extra"))
         .when(bad, F.lit("bad_value"))
     )
-    return f.select(*KEYS, reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    # A row per problem line through explode of a one-element array (none for
+    # a clean line) rather than a filter: a filter on the reason would be
+    # pushed below the projection and repeat the field split in every check.
+    r = F.col("reason")
+    return f.select(*KEYS, reason.alias("reason"), "line").select(
+        *KEYS, F.explode(F.when(r.isNotNull(), F.array(r))).alias("reason"), "line")
