@@ -2,8 +2,6 @@ import contextlib
 import io
 import math
 
-from pyspark.sql import functions as F
-
 from rows import trips
 from tripzones.operators import cleaning
 
@@ -58,4 +56,3 @@ def test_box_filter_reaches_parquet_scan(spark, tmp_path):
 def test_count_trips(spark):
     assert cleaning.count_trips(trips(spark, {}, {}, {"pickup_latitude": None})).first().n_trips == 3
     assert cleaning.count_trips(cleaning.clean_trips(trips(spark, {}, {"pickup_latitude": None}))).first()[0] == 1
-    assert F is not None

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripzones.functions import (
     date_label,
@@ -87,4 +86,3 @@ def test_address_parsing(spark):
     got = df.select(area_label(m).alias("a"), postcode(m).alias("p"), m.isNotNull().alias("ok")).collect()
     assert [(r.a, r.p) for r in got] == [(a, p) for _, a, p in PAYLOADS]
     assert [r.ok for r in got][-3:] == [False, False, False]
-    assert F is not None

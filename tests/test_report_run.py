@@ -45,8 +45,6 @@ def test_run_outputs_match_reports_and_rerun_is_stable(spark, tiny, tmp_path):
 
 
 def test_run_from_monthly_csv_files_matches_table_run(spark, tiny, tmp_path):
-    from pyspark.sql import functions as F
-
     from tripzones.plans.report_run import run_trip_report_from_csv
     from tripzones.schema import TRIP_COLUMNS
 
@@ -77,4 +75,3 @@ def test_run_from_monthly_csv_files_matches_table_run(spark, tiny, tmp_path):
             a = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in a]
             b = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in b]
         assert sorted(a, key=repr) == sorted(b, key=repr), name
-    assert F is not None

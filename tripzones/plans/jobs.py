@@ -418,5 +418,3 @@ def trip_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = artifact_path(spark, "report-run", _records_key(spark, data_dir), data_dir)
     return run_trip_report(spark, records, _places(spark, data_dir), out).orderBy("output")
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
