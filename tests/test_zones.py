@@ -82,3 +82,30 @@ def test_sweep_cost_matches_fit_cost(spark, sf001):
     assert sweep[12] == pytest.approx(fitted, rel=1e-9)
     ks = sorted(sweep)
     assert all(sweep[b] <= sweep[a] * 1.01 for a, b in zip(ks, ks[1:]))
+
+
+def test_cells_map_to_nearest_centre_and_sum_to_zone_counts(spark, sf001):
+    from tripzones.plans import jobs
+
+    for side, fit in (("pickup", jobs.fit_pickup_zones), ("dropoff", jobs.fit_dropoff_zones)):
+        centres = {r.zone: (r.center_lon, r.center_lat, r.n_trips) for r in fit(spark, sf001).collect()}
+        cells = jobs.cell_zone_map(spark, sf001).where(F.col("side") == side).collect()
+        per_zone = {}
+        for c in cells:
+            d = {z: (c.cell_lon - x) ** 2 + (c.cell_lat - y) ** 2 for z, (x, y, _) in centres.items()}
+            best = min(d.values())
+            assert c.zone == min(z for z, v in d.items() if v == best)
+            per_zone[c.zone] = per_zone.get(c.zone, 0) + c.n_trips
+        assert per_zone == {z: n for z, (_, _, n) in centres.items()}
+
+
+def test_enrichment_keeps_every_cleaned_trip(spark, sf001):
+    from tripzones.plans import jobs
+
+    n = jobs.count_clean_trips(spark, sf001).first().n_trips
+    enriched = jobs.enrich_trips(spark, sf001)
+    assert enriched.count() == n
+    assert enriched.where(F.col("pickup_zone").isNull() | F.col("dropoff_zone").isNull()).count() == 0
+    routes = jobs.popular_routes(spark, sf001).agg(F.sum("n_trips")).first()[0]
+    same = enriched.where(F.col("pickup_area") == F.col("dropoff_area")).count()
+    assert routes + same == n

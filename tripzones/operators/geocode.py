@@ -123,7 +123,8 @@ def geocode_points(points: DataFrame, places: DataFrame, keys: list[str], lat: s
     """Points with place_id, area, postcode and distance_miles of the nearest
     place within ``max_miles`` (all null when there is none)."""
     hits = nearest_places(points, places, keys, lat, lon, max_miles)
-    named = hits.join(F.broadcast(parse_gazetteer(places).select("place_id", "area", "postcode")), "place_id", "left")
+    named = hits.join(_sized(parse_gazetteer(places).select("place_id", "area", "postcode"), BROADCAST_MAX_ROWS),
+                      "place_id", "left")
     return points.join(named, keys, "left")
 
 

@@ -292,25 +292,46 @@ def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed:
     return centres, cost
 
 
-def fit_zones(trips: DataFrame, side: str, k: int = DEFAULT_K, restarts: int = 16,
-              seed: int = DEFAULT_SEED, digits: int = 3) -> ZoneFit:
-    """Fit zones of one side from cleaned trips (trips with a cell)."""
-    cells = cell_counts(trips, side, digits).where(
+def side_cell_counts(trips: DataFrame, digits: int = 3) -> DataFrame:
+    """(side, cell_lon, cell_lat, n_trips) of both sides from one scan of the trips."""
+    sides = F.array(*[
+        F.struct(F.lit(side).alias("side"),
+                 snap_to_grid(f"{side}_longitude", digits).alias("cell_lon"),
+                 snap_to_grid(f"{side}_latitude", digits).alias("cell_lat"))
+        for side in ("pickup", "dropoff")
+    ])
+    return (
+        trips.select(F.inline(sides))
+        .groupBy("side", "cell_lon", "cell_lat")
+        .agg(F.count(F.lit(1)).alias("n_trips"))
+    )
+
+
+def fit_zones_on_cells(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16,
+                       seed: int = DEFAULT_SEED) -> ZoneFit:
+    """Fit zones from (cell_lon, cell_lat, n_trips) of one side."""
+    usable = cells.select("cell_lon", "cell_lat", "n_trips").where(
         F.col("cell_lon").isNotNull() & F.col("cell_lat").isNotNull()
         & ~F.isnan("cell_lon") & ~F.isnan("cell_lat")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres, _ = fit_centres(cells, k=k, restarts=restarts, seed=seed)
-        zones = zone_table(cells, centres)
-        rows = zones.collect()
+        centres, _ = fit_centres(usable, k=k, restarts=restarts, seed=seed)
+        rows = zone_table(usable, centres).collect()
     finally:
-        cells.unpersist()
-    spark = trips.sparkSession
+        usable.unpersist()
+    spark = cells.sparkSession
+    rows = sorted(rows, key=lambda r: r["zone"])
     table = spark.createDataFrame([tuple(r) for r in rows], ZONE_SCHEMA)
     return ZoneFit(centres=[(r["zone"], r["center_lon"], r["center_lat"]) for r in rows], zones=table,
                    cost=float(sum(r["sse"] for r in rows)))
 
 
+def fit_zones(trips: DataFrame, side: str, k: int = DEFAULT_K, restarts: int = 16,
+              seed: int = DEFAULT_SEED, digits: int = 3) -> ZoneFit:
+    """Fit zones of one side from cleaned trips (trips with a cell)."""
+    return fit_zones_on_cells(cell_counts(trips, side, digits), k=k, restarts=restarts, seed=seed)
+
+
 def centres_of(zones: DataFrame) -> list[tuple[int, float, float]]:
     """The (zone, lon, lat) list of a saved zone table (at most k rows)."""
     return sorted((r["zone"], r["center_lon"], r["center_lat"]) for r in zones.select("zone", "center_lon", "center_lat").collect())

@@ -131,21 +131,24 @@ def profile_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cells and zones
 
 
+def _cells(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
+    return steps.cells_of(spark, _records(spark, data_dir), side)
+
+
 def pickup_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.busiest_cells_first(zones.cell_counts(clean_trips(spark, data_dir), "pickup"))
+    return zones.busiest_cells_first(_cells(spark, data_dir, "pickup"))
 
 
 def dropoff_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.busiest_cells_first(zones.cell_counts(clean_trips(spark, data_dir), "dropoff"))
+    return zones.busiest_cells_first(_cells(spark, data_dir, "dropoff"))
 
 
 def cell_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_trips(spark, data_dir)
     parts = []
     for side in SIDES:
         centres = steps.saved_centres(spark, _records(spark, data_dir), side)
         parts.append(
-            zones.cell_counts(clean, side)
+            _cells(spark, data_dir, side)
             .withColumn("zone", zones.nearest_zone("cell_lon", "cell_lat", centres))
             .select(F.lit(side).alias("side"), "cell_lon", "cell_lat", "zone", "n_trips")
         )
@@ -154,7 +157,7 @@ def cell_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_zones(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
     centres = steps.saved_centres(spark, _records(spark, data_dir), side)
-    cells = zones.cell_counts(clean_trips(spark, data_dir), side)
+    cells = _cells(spark, data_dir, side)
     return (
         cells.select(zones.nearest_zone("cell_lon", "cell_lat", centres).alias("zone"))
         .where(F.col("zone").isNotNull())
@@ -234,7 +237,7 @@ def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = zones.cell_counts(clean_trips(spark, data_dir), "pickup")
+    cells = _cells(spark, data_dir, "pickup")
     out = geocode.geocode_points(cells, _places(spark, data_dir), ["cell_lon", "cell_lat"], "cell_lat", "cell_lon",
                                  max_miles=0.5)
     return out.select("cell_lon", "cell_lat", "n_trips", "place_id", "area", "postcode", "distance_miles")

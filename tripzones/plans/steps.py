@@ -9,6 +9,7 @@ with the whole run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripzones.operators import cleaning, geocode, zones
 from tripzones.plans.workspace import artifact_path, input_files, saved_table
@@ -29,12 +30,23 @@ def saved_clean(spark: SparkSession, trips: DataFrame) -> DataFrame:
     return saved_table(spark, "clean", key, lambda: cleaning.clean_trips(trips))
 
 
+def saved_cells(spark: SparkSession, trips: DataFrame) -> DataFrame:
+    """(side, cell_lon, cell_lat, n_trips) of the cleaned trips, both sides from one scan."""
+    key = (trips_key(trips), cleaning.PICKUP_BOX, cleaning.DROPOFF_BOX)
+    return saved_table(spark, "cells", key, lambda: zones.side_cell_counts(saved_clean(spark, trips)))
+
+
+def cells_of(spark: SparkSession, trips: DataFrame, side: str) -> DataFrame:
+    """(cell_lon, cell_lat, n_trips) of one side; the side filter reaches the Parquet scan."""
+    return saved_cells(spark, trips).where(F.col("side") == F.lit(side)).select("cell_lon", "cell_lat", "n_trips")
+
+
 def saved_zones(spark: SparkSession, trips: DataFrame, side: str, k: int = K, restarts: int = RESTARTS,
                 seed: int = SEED) -> DataFrame:
-    """The zone table of one side, fitted once on the cleaned trips."""
+    """The zone table of one side, fitted once on the cleaned trips' cells."""
 
     def build():
-        return zones.fit_zones(saved_clean(spark, trips), side, k=k, restarts=restarts, seed=seed).zones
+        return zones.fit_zones_on_cells(cells_of(spark, trips, side), k=k, restarts=restarts, seed=seed).zones
 
     return saved_table(spark, "zones", (trips_key(trips), side, k, seed, restarts), build)
 
