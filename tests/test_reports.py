@@ -91,3 +91,11 @@ def test_busiest_cell_ties_go_to_smaller_cell(spark):
     assert len(r) == 1
     assert (round(r[0].cell_lon, 3), round(r[0].cell_lat, 3), r[0].n_trips, r[0].month_trips) == (-74.0, 40.8, 2, 5)
     assert r[0].share == 0.4
+
+
+def test_route_fare_per_mile_weighs_by_miles(spark):
+    df = _routes(spark, [("a", "b"), ("a", "b"), ("a", "a")]).withColumn(
+        "trip_distance", F.when(F.col("pickup_area") == "a", F.lit(2.0)).cast("float"))
+    df = df.withColumn("fare_amount", F.lit(10.0).cast("float"))
+    rows = reports.route_fare_per_mile(df).collect()
+    assert [(r.pickup_area, r.dropoff_area, r.n_trips, r.fare_per_mile) for r in rows] == [("a", "b", 2, 5.0)]

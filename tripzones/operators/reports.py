@@ -300,3 +300,40 @@ def route_distance_comparison(trips: DataFrame) -> DataFrame:
         F.when(F.col("avg_great_circle_miles") != F.lit(0.0),
                F.col("avg_trip_distance") / F.col("avg_great_circle_miles")),
     ).orderBy(*_asc("pickup_area", "dropoff_area"))
+
+
+def speed_by_hour(trips: DataFrame) -> DataFrame:
+    """Mean trip speed in miles per hour per pickup hour.
+
+    Only trips with a positive duration and a positive metered distance count;
+    ``n_trips`` is how many did.  Speed per trip is miles over hours.
+    """
+    t = _prepare(trips)
+    mph = F.col("trip_distance").cast("double") / (F.col("duration_min").cast("double") / F.lit(60.0))
+    ok = (F.col("duration_min") > 0) & (F.col("trip_distance") > 0)
+    return (
+        t.where(ok)
+        .groupBy("hour")
+        .agg(F.count(F.lit(1)).alias("n_trips"), F.avg(mph).alias("avg_mph"))
+        .orderBy(*_asc("hour"))
+    )
+
+
+def route_fare_per_mile(trips: DataFrame) -> DataFrame:
+    """Per route between different areas: fare paid per metered mile.
+
+    Summed fare over summed distance of the trips that have both, so long
+    trips weigh in proportion to their miles; null when no such trip has
+    miles.
+    """
+    t = route_trips(trips).where(F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull())
+    miles = F.sum(F.col("trip_distance").cast("double"))
+    return (
+        t.groupBy("pickup_area", "dropoff_area")
+        .agg(
+            F.count(F.lit(1)).alias("n_trips"),
+            miles.alias("total_miles"),
+            F.when(miles > 0, F.sum(F.col("fare_amount").cast("double")) / miles).alias("fare_per_mile"),
+        )
+        .orderBy(*_asc("pickup_area", "dropoff_area"))
+    )

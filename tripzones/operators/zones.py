@@ -12,8 +12,8 @@ parallel tasks over a size-bounded copy of the weighted cells, keeps the
 cheapest, and refines it with Lloyd rounds over the full cell table, each
 round one distributed aggregation returning k rows.
 
-Zone ids are made repeatable: MLlib numbers clusters by initialisation, which
-changes with partitioning, so centres are renumbered by (longitude, latitude).
+Zone ids are made repeatable: a k-means run numbers clusters by its seeding,
+so centres are renumbered by (longitude, latitude).
 Assignment of trips to zones is a native expression over the k centres (at
 most k literals), never a join.
 """

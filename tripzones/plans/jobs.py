@@ -274,6 +274,11 @@ def rides_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rides_by_date_hour(clean_trips(spark, data_dir))
 
 
+def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean miles per hour of cleaned trips per pickup hour."""
+    return reports.speed_by_hour(clean_trips(spark, data_dir))
+
+
 def busiest_pickup_cell_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.busiest_pickup_cell_by_month(clean_trips(spark, data_dir))
 
@@ -348,6 +353,11 @@ def trips_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per metered mile on each route between different areas."""
+    return reports.route_fare_per_mile(enrich_trips(spark, data_dir))
+
+
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (side, zone): name, trips, mean fare, duration and cost."""
     t = enrich_trips(spark, data_dir)
