@@ -21,6 +21,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tripzones.functions.address import area_label, parse_address, postcode
 from tripzones.functions.geo import EARTH_RADIUS_KM, MILES_PER_KM, great_circle_miles
@@ -95,27 +96,44 @@ def nearest_places(points: DataFrame, places: DataFrame, keys: list[str], lat: s
     return best.select(*keys, F.col("_b.place_id").alias("place_id"), F.col("_b.distance_miles").alias("distance_miles"))
 
 
+MAX_ANYWHERE_POINTS = 100_000
+
+
 def nearest_place_anywhere(points: DataFrame, places: DataFrame, keys: list[str], lat: str, lon: str,
                            start_miles: float = 1.0) -> DataFrame:
     """Nearest place of every point, at any distance.
 
     Runs :func:`nearest_places` with a radius that grows fourfold for the
     points still unmatched; a place found within r is the global nearest.
-    Meant for few points (zone centres); each round runs one small job.
+    Meant for few points (zone centres, at most ``MAX_ANYWHERE_POINTS``):
+    each round's matches come back to the driver, so nothing is cached.
     """
+    spark = points.sparkSession
     if places.limit(1).count() == 0:
         raise ValueError("gazetteer is empty")
-    pending = points.select(*keys, lat, lon)
-    found = None
+    pts = points.select(*keys, lat, lon).collect()
+    if len(pts) > MAX_ANYWHERE_POINTS:
+        raise ValueError(f"nearest_place_anywhere serves at most {MAX_ANYWHERE_POINTS} points; "
+                         "use nearest_places with a radius")
+    schema = points.select(*keys, lat, lon).schema
+    found: dict[tuple, tuple] = {}
     r = start_miles
     while True:
+        pending = [p for p in pts if tuple(p[k] for k in keys) not in found and p[lat] is not None
+                   and p[lon] is not None]
+        if not pending:
+            break
         r_eff = min(r, HALF_CIRCUMFERENCE_MILES * 1.0001)
-        hit = nearest_places(pending, places, keys, lat, lon, r_eff).cache()
-        found = hit if found is None else found.unionByName(hit)
-        pending = pending.join(hit.select(*keys), keys, "left_anti").cache()
-        if pending.limit(1).count() == 0 or r_eff >= HALF_CIRCUMFERENCE_MILES:
-            return found
+        todo = spark.createDataFrame(pending, schema)
+        for h in nearest_places(todo, places, keys, lat, lon, r_eff).collect():
+            found[tuple(h[k] for k in keys)] = (h["place_id"], h["distance_miles"])
+        if r_eff >= HALF_CIRCUMFERENCE_MILES:
+            break
         r *= 4.0
+    key_fields = [f for f in schema.fields if f.name in keys]
+    out_schema = StructType(key_fields + [StructField("place_id", LongType()), StructField("distance_miles", DoubleType())])
+    rows = [tuple(k) + v for k, v in found.items()]
+    return spark.createDataFrame(rows, out_schema)
 
 
 def geocode_points(points: DataFrame, places: DataFrame, keys: list[str], lat: str, lon: str,

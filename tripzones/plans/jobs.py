@@ -70,34 +70,42 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of trips left after the flag fill and the coordinate boxes."""
     return cleaning.count_trips(clean_trips(spark, data_dir))
 
 
 def profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality report of the raw trips: n, mean, deviation and range of every non-time column."""
     return profiling.profile(_records(spark, data_dir))
 
 
 def profile_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same quality report over the cleaned trips."""
     return profiling.profile(clean_trips(spark, data_dir))
 
 
 def box_filter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the coordinate boxes drop, unchanged, with the first bound each breaks."""
     return cleaning.box_filter_quarantine(_records(spark, data_dir))
 
 
 def coordinate_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the four raw coordinate columns, used to choose the boxes."""
     return quantiles.exact_quantiles(_records(spark, data_dir).select(*COORDINATE_COLUMNS), COORDINATE_COLUMNS)
 
 
 def coordinate_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles (rank error 1e-4 n) of the four raw coordinate columns."""
     return quantiles.approx_quantiles(_records(spark, data_dir), COORDINATE_COLUMNS, accuracy=10000)
 
 
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, hour, date, duration and cost without tip of every cleaned trip."""
     return reports.trip_time_features(clean_trips(spark, data_dir))
 
 
 def trip_great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line (haversine) miles of every cleaned trip."""
     return reports.with_great_circle(clean_trips(spark, data_dir)).select(
         "pickup_datetime", *COORDINATE_COLUMNS, "trip_distance", "great_circle_miles"
     )
@@ -107,22 +115,27 @@ def trip_great_circle_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that arrived in a later month's file than their pickup, per file and pickup month."""
     return quality.late_trip_rows(_records(spark, data_dir))
 
 
 def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical trip rows with more than one copy, and their size."""
     return quality.duplicate_trip_rows(_records(spark, data_dir))
 
 
 def trip_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing each of eleven data-quality checks."""
     return quality.trip_quality_flags(_records(spark, data_dir))
 
 
 def rides_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly source file: rows received, rows kept by cleaning and late rows."""
     return quality.rides_by_source_file(_records(spark, data_dir))
 
 
 def profile_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric column statistics of each monthly source file."""
     return profiling.profile_by_group(_records(spark, data_dir), SOURCE_FILE, NUMERIC_COLUMNS).orderBy(
         SOURCE_FILE, "column_name"
     )
@@ -136,14 +149,17 @@ def _cells(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 
 def pickup_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per 0.001-degree pickup cell, busiest first."""
     return zones.busiest_cells_first(_cells(spark, data_dir, "pickup"))
 
 
 def dropoff_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per 0.001-degree drop-off cell, busiest first."""
     return zones.busiest_cells_first(_cells(spark, data_dir, "dropoff"))
 
 
 def cell_zone_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of every used pickup and drop-off cell, with its trip count."""
     parts = []
     for side in SIDES:
         centres = steps.saved_centres(spark, _records(spark, data_dir), side)
@@ -167,18 +183,22 @@ def _distinct_zones(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
 
 
 def distinct_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zone ids that occur among cleaned trips."""
     return _distinct_zones(spark, data_dir, "pickup")
 
 
 def distinct_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off zone ids that occur among cleaned trips."""
     return _distinct_zones(spark, data_dir, "dropoff")
 
 
 def sweep_pickup_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least within-zone sum of squares of the pickup zoning for k = 10..19."""
     return zones.sweep_k(clean_trips(spark, data_dir), "pickup", range(10, 20), restarts=8, seed=steps.SEED)
 
 
 def sweep_dropoff_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least within-zone sum of squares of the drop-off zoning for k = 10..14."""
     return zones.sweep_k(clean_trips(spark, data_dir), "dropoff", range(10, 15), restarts=8, seed=steps.SEED)
 
 
@@ -229,14 +249,17 @@ def zone_catalog_refresh(spark: SparkSession, data_dir: str, months: int = 3) ->
 
 
 def parse_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area label and postcode of every gazetteer place from its address answer."""
     return geocode.parse_gazetteer(_places(spark, data_dir))
 
 
 def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named zones, pickups then drop-offs, keeping the first zone per area label."""
     return geocode.zone_catalog(name_zone_centres(spark, data_dir))
 
 
 def geocode_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned pickup cell named from the nearest gazetteer place within half a mile."""
     cells = _cells(spark, data_dir, "pickup")
     out = geocode.geocode_points(cells, _places(spark, data_dir), ["cell_lon", "cell_lat"], "cell_lat", "cell_lon",
                                  max_miles=0.5)
@@ -247,30 +270,37 @@ def geocode_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup weekday (Monday 1)."""
     return reports.rides_by_weekday(clean_trips(spark, data_dir))
 
 
 def rides_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup date, in date order."""
     return reports.rides_by_date(clean_trips(spark, data_dir))
 
 
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips per pickup hour, busiest first."""
     return reports.rides_by_hour(clean_trips(spark, data_dir))
 
 
 def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ride duration in minutes per pickup hour, longest first."""
     return reports.duration_by_hour(clean_trips(spark, data_dir))
 
 
 def duration_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ride duration in minutes per pickup weekday, longest first."""
     return reports.duration_by_weekday(clean_trips(spark, data_dir))
 
 
 def rides_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand grid: cleaned trips per pickup weekday and hour."""
     return reports.rides_by_weekday_hour(clean_trips(spark, data_dir))
 
 
 def rides_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand series: trips and mean duration per pickup date and hour."""
     return reports.rides_by_date_hour(clean_trips(spark, data_dir))
 
 
@@ -280,26 +310,32 @@ def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_pickup_cell_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest pickup cell of each pickup month and its share of the month."""
     return quality.busiest_pickup_cell_by_month(clean_trips(spark, data_dir))
 
 
 def approx_distinct_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct pickup cells per pickup hour and overall."""
     return approx.approx_distinct_pickup_cells(clean_trips(spark, data_dir))
 
 
 def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct pickup-to-drop-off cell pairs per pickup month."""
     return approx.approx_distinct_routes_by_month(clean_trips(spark, data_dir))
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of duration per pickup hour."""
     return approx.approx_duration_quantiles_by_hour(clean_trips(spark, data_dir))
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of fare, tip, total and cost."""
     return approx.approx_amount_percentiles(clean_trips(spark, data_dir))
 
 
 def approx_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest pickup cells, found with bounded memory."""
     return approx.top_pickup_cells(clean_trips(spark, data_dir), n=20)
 
 
@@ -307,46 +343,57 @@ def approx_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per directed route between different named areas, busiest first."""
     return reports.popular_routes(enrich_trips(spark, data_dir))
 
 
 def top_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest directed routes between different areas."""
     return reports.popular_routes(enrich_trips(spark, data_dir), limit=10)
 
 
 def route_stats_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration, distance, fare and cost per route and pickup weekday."""
     return reports.route_stats_by_weekday(enrich_trips(spark, data_dir))
 
 
 def route_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean duration, distance, fare and cost per route and pickup hour."""
     return reports.route_stats_by_hour(enrich_trips(spark, data_dir))
 
 
 def zone_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, mean duration and cost per pickup area and hour."""
     return reports.zone_demand_by_hour(enrich_trips(spark, data_dir))
 
 
 def route_distance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metered miles against straight-line miles per route, to see detours."""
     return reports.route_distance_comparison(enrich_trips(spark, data_dir))
 
 
 def top_routes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest routes between different areas in each pickup hour."""
     return reports.top_routes_per_hour(enrich_trips(spark, data_dir), per_hour=3)
 
 
 def monthly_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route and pickup month."""
     return reports.monthly_route_counts(enrich_trips(spark, data_dir))
 
 
 def airport_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from and to the airport area per pickup hour, with mean duration and cost."""
     return reports.airport_trips_by_hour(enrich_trips(spark, data_dir))
 
 
 def approx_route_duration_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median ride duration per route between different areas."""
     return approx.approx_route_duration_median(enrich_trips(spark, data_dir))
 
 
 def trips_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched trips with each trip's own great-circle miles on its row."""
     return reports.with_great_circle(enrich_trips(spark, data_dir)).select(
         "pickup_datetime", *COORDINATE_COLUMNS, "pickup_area", "dropoff_area", "duration_min", "cost",
         "great_circle_miles",
