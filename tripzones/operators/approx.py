@@ -39,6 +39,7 @@ def approx_distinct_pickup_cells(clean: DataFrame, rsd: float = DISTINCT_RSD) ->
 
 
 def approx_distinct_routes_by_month(clean: DataFrame, rsd: float = DISTINCT_RSD, digits: int = 3) -> DataFrame:
+    """HyperLogLog count of distinct (pickup cell, drop-off cell) pairs per pickup month."""
     pair = F.xxhash64(
         snap_to_grid("pickup_longitude", digits), snap_to_grid("pickup_latitude", digits),
         snap_to_grid("dropoff_longitude", digits), snap_to_grid("dropoff_latitude", digits),
@@ -52,6 +53,7 @@ def approx_distinct_routes_by_month(clean: DataFrame, rsd: float = DISTINCT_RSD,
 
 
 def approx_duration_quantiles_by_hour(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Sketch-based median and 90th percentile of duration per pickup hour."""
     d = duration_minutes("pickup_datetime", "dropoff_datetime").cast("double")
     q = F.percentile_approx("d", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return (
@@ -66,6 +68,7 @@ def approx_duration_quantiles_by_hour(clean: DataFrame, accuracy: int = QUANTILE
 
 
 def approx_route_duration_median(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Sketch-based median duration per route between different areas."""
     t = route_trips(enriched).withColumn("d", F.col("duration_min").cast("double"))
     return (
         t.groupBy("pickup_area", "dropoff_area")
@@ -77,6 +80,7 @@ def approx_route_duration_median(enriched: DataFrame, accuracy: int = QUANTILE_A
 
 def approx_amount_percentiles(clean: DataFrame, probs=(0.01, 0.5, 0.9, 0.99),
                               accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Sketch-based percentiles of fare, tip, total and cost (NaN and nulls ignored)."""
     t = clean.select("fare_amount", "tip_amount", "total_amount", net_cost().alias("cost"))
     return approx_quantiles(t, ["fare_amount", "tip_amount", "total_amount", "cost"], probs, accuracy)
 

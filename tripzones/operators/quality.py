@@ -99,6 +99,7 @@ def trip_quality_flags(records: DataFrame, pickup: Box = PICKUP_BOX, dropoff: Bo
 
 
 def rides_by_source_file(records: DataFrame, pickup: Box = PICKUP_BOX, dropoff: Box = DROPOFF_BOX) -> DataFrame:
+    """Per source file: rows received, rows inside the boxes, late rows."""
     return (
         records.groupBy(SOURCE_FILE)
         .agg(

@@ -51,6 +51,7 @@ def with_time_features(trips: DataFrame) -> DataFrame:
 
 
 def trip_time_features(trips: DataFrame) -> DataFrame:
+    """Pickup and drop-off times, amounts and the derived calendar, duration and cost columns."""
     return with_time_features(trips).select(
         "pickup_datetime", "dropoff_datetime", "total_amount", "tip_amount",
         "dow", "day_name", "hour", "pickup_date", "duration_min", "cost",
@@ -152,11 +153,13 @@ def duration_by_weekday(trips: DataFrame) -> DataFrame:
 
 
 def rides_by_weekday_hour(trips: DataFrame) -> DataFrame:
+    """Trips per pickup weekday and hour of day."""
     t = _prepare(trips)
     return t.groupBy("dow", "hour").agg(_n_trips(t).alias("n_trips")).orderBy(*_asc("dow", "hour"))
 
 
 def rides_by_date_hour(trips: DataFrame) -> DataFrame:
+    """Trips and mean duration per pickup date and hour."""
     t = _prepare(trips)
     return (
         t.groupBy("pickup_date", "hour")
@@ -174,6 +177,7 @@ def different_areas(origin: str = "pickup_area", dest: str = "dropoff_area") ->
 
 
 def route_trips(trips: DataFrame) -> DataFrame:
+    """Trips (or cube rows) whose two areas are not both known and equal."""
     return _prepare(trips).where(different_areas())
 
 
@@ -193,6 +197,7 @@ def _route_means(t: DataFrame) -> list[Column]:
 
 
 def route_stats_by_weekday(trips: DataFrame) -> DataFrame:
+    """Mean duration, distance, fare and cost per route and pickup weekday."""
     t = route_trips(trips)
     return (
         t.groupBy("pickup_area", "dropoff_area", "dow", "day_name")
@@ -202,6 +207,7 @@ def route_stats_by_weekday(trips: DataFrame) -> DataFrame:
 
 
 def route_stats_by_hour(trips: DataFrame) -> DataFrame:
+    """Mean duration, distance, fare and cost per route and pickup hour."""
     t = route_trips(trips)
     return (
         t.groupBy("pickup_area", "dropoff_area", "hour")
@@ -242,6 +248,7 @@ def top_routes_per_hour(trips: DataFrame, per_hour: int = 3) -> DataFrame:
 
 
 def monthly_route_counts(trips: DataFrame) -> DataFrame:
+    """Trips per route and pickup month; late rows count in their pickup month."""
     t = route_trips(trips)
     month = month_label("pickup_date") if _is_cube(t) else month_label("pickup_datetime")
     return (
@@ -279,6 +286,7 @@ def airport_trips_by_hour(trips: DataFrame, airport_area: str = AIRPORT_AREA) ->
 
 
 def with_great_circle(trips: DataFrame) -> DataFrame:
+    """Adds ``great_circle_miles`` computed from the row's own coordinates."""
     return trips.withColumn(
         "great_circle_miles",
         great_circle_miles("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"),

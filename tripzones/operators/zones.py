@@ -50,6 +50,7 @@ def cell_counts(trips: DataFrame, side: str, digits: int = 3) -> DataFrame:
 
 
 def busiest_cells_first(cells: DataFrame) -> DataFrame:
+    """Cells ordered by trips descending, then longitude and latitude."""
     return cells.orderBy(F.col("n_trips").desc(), "cell_lon", "cell_lat")
 
 
@@ -338,6 +339,7 @@ def centres_of(zones: DataFrame) -> list[tuple[int, float, float]]:
 
 
 def assign_zones(df: DataFrame, centres, lon: str, lat: str, out: str) -> DataFrame:
+    """Adds column ``out``: the nearest centre's zone id."""
     return df.withColumn(out, nearest_zone(lon, lat, centres))
 
 

@@ -63,24 +63,28 @@ def stream_rides_by_date(spark: SparkSession, data_dir: str, max_files_per_trigg
 
 
 def stream_rides_by_hour(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running trips per pickup hour."""
     return _aggregate(spark, data_dir, "rides_by_hour", reports.rides_by_hour,
                       [F.col("n_trips").desc(), *_asc("hour")], max_files_per_trigger)
 
 
 def stream_duration_by_hour(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running mean ride duration per pickup hour."""
     return _aggregate(spark, data_dir, "duration_by_hour", reports.duration_by_hour,
                       [F.col("avg_duration_min").desc_nulls_last(), *_asc("hour")], max_files_per_trigger)
 
 
 def stream_rides_by_weekday(spark: SparkSession, data_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running trips per pickup weekday."""
     return _aggregate(spark, data_dir, "rides_by_weekday", reports.rides_by_weekday, _asc("dow"),
                       max_files_per_trigger)
 
 
 def stream_rides_by_date_hour(spark: SparkSession, data_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running trips and mean duration per pickup date and hour; late rows update past hours."""
     return _aggregate(spark, data_dir, "rides_by_date_hour", reports.rides_by_date_hour,
                       _asc("pickup_date", "hour"), max_files_per_trigger)
 
@@ -149,6 +153,7 @@ def stream_ingest_trip_csv(spark: SparkSession, data_dir: str, max_files_per_tri
 
 
 def stream_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reject quarantine kept by :func:`stream_ingest_trip_csv`."""
     _, out, _ = _folders(spark, "ingest_trip_csv", data_dir, "trip_csv_lines")
     stream_ingest_trip_csv(spark, data_dir)
     return streams.read_appended(spark, f"{out}/rejects", KEYS + ["reason", "line"])
