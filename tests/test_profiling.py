@@ -46,3 +46,15 @@ def test_approx_quantile_rank_error(spark):
     df = spark.range(1, 101).select(F.col("id").cast("double").alias("v"))
     for r in quantiles.approx_quantiles(df, ["v"], (0.25, 0.5, 0.75), accuracy=10).collect():
         assert abs(r.value - r.probability * 100) <= 10
+
+
+def test_profiles_before_and_after_from_one_scan(spark, sf001):
+    from tripzones.operators import cleaning
+    from tripzones.sources import tables
+    from compare import diff, rows_of_spark
+
+    raw = tables.trip_records(spark, sf001)
+    before, after = profiling.profile_before_and_after(raw, cleaning.within_bounds(), cleaning.FLAG_DEFAULTS)
+    assert diff(rows_of_spark(before)[0], rows_of_spark(profiling.profile(raw))[0]) == ([], [])
+    want = profiling.profile(cleaning.clean_trips(raw))
+    assert diff(rows_of_spark(after)[0], rows_of_spark(want)[0]) == ([], [])

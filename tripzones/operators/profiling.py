@@ -18,9 +18,15 @@ from tripzones.schema import NUMERIC_COLUMNS, PROFILE_COLUMNS
 PROFILE_SCHEMA = "column_name string, n bigint, mean double, stddev double, min string, max string"
 
 
-def _column_stats(df: DataFrame, name: str) -> Column:
+def _column_stats(df: DataFrame, name: str, keep: Column | None = None, value: Column | None = None) -> Column:
+    """Statistics of one column over the rows where ``keep`` holds (all rows if None).
+
+    ``value`` replaces the column's expression (for example a null fill).
+    """
     dtype = df.schema[name].dataType
-    c = F.col(name)
+    c = F.col(name) if value is None else value
+    if keep is not None:
+        c = F.when(keep, c)
     if isinstance(dtype, StringType):
         # Mean and deviation over the values that read as numbers; range by
         # code point (Spark compares UTF-8 bytes, which orders by code point).
@@ -55,6 +61,29 @@ def profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
 
 
+def profile_before_and_after(df: DataFrame, keep: Column, fills: dict[str, str],
+                             cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The quality report of ``df`` and of its rows where ``keep`` holds with
+    ``fills`` applied to nulls -- both from one scan.
+
+    Equal to ``profile(df)`` and ``profile(fill_defaults(df.where(keep)))``;
+    the second pass over the cleaned rows is folded into the first as
+    conditional aggregates.  The result is two rows per column, so it is
+    collected and returned as two small DataFrames.
+    """
+    spark = df.sparkSession
+    cols = list(cols or [c for c in PROFILE_COLUMNS if c in df.columns])
+    keep = F.coalesce(keep, F.lit(False))
+    before = [_column_stats(df, c) for c in cols]
+    after = [
+        _column_stats(df, c, keep, F.coalesce(F.col(c), F.lit(fills[c])) if c in fills else None)
+        for c in cols
+    ]
+    row = df.agg(F.array(*before).alias("b"), F.array(*after).alias("a")).first()
+    return (spark.createDataFrame([tuple(r) for r in row["b"]], PROFILE_SCHEMA),
+            spark.createDataFrame([tuple(r) for r in row["a"]], PROFILE_SCHEMA))
+
+
 def profile_by_group(df: DataFrame, group: str, cols: list[str] | None = None) -> DataFrame:
     """Numeric statistics per (group, column): n, mean, stddev, min, max as double."""
     cols = list(cols or [c for c in NUMERIC_COLUMNS if c in df.columns])

@@ -6,10 +6,10 @@ write the catalogue (before the airport rename), enrich the trips with the
 renamed areas, and write eight demand and travel-time reports.
 
 The trips are scanned a fixed number of times however many reports there
-are: the raw profile, the cleaning write, the clean profile, the cell counts
-of the two fits, and one pass that folds the enriched trips into a demand
-cube (route x date x hour, a few hundred thousand rows at most) from which
-all eight reports roll up.  Cleaned trips, zones, names and the cube are
+are: one pass for both quality profiles, the cleaning write, one pass over the
+cleaned trips for the cell counts of both sides, and one pass that folds the
+enriched trips into a demand cube (route x date x hour, a few hundred
+thousand rows at most) from which all eight reports roll up.  Cleaned trips, zones, names and the cube are
 saved in the shared folder keyed by the input, so a run restarted after a
 stop resumes after its last finished step; every output is written with
 overwrite, so the rerun leaves the same files as an uninterrupted run.
@@ -52,9 +52,11 @@ def run_trip_report(spark: SparkSession, trips: DataFrame, places: DataFrame, ou
     def save(name, df):
         write_report(df, f"{out_dir}/{name}")
 
-    save("quality_raw", profiling.profile(trips))
+    raw_profile, clean_profile = profiling.profile_before_and_after(
+        trips, cleaning.within_bounds(), cleaning.FLAG_DEFAULTS)
+    save("quality_raw", raw_profile)
+    save("quality_clean", clean_profile)
     clean = steps.saved_clean(spark, trips)
-    save("quality_clean", profiling.profile(clean))
 
     zone_tables = {side: steps.saved_zones(spark, trips, side, k, restarts, seed) for side in SIDES}
     named = steps.saved_names(spark, trips, places, k, restarts, seed)
