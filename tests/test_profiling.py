@@ -58,3 +58,12 @@ def test_profiles_before_and_after_from_one_scan(spark, sf001):
     assert diff(rows_of_spark(before)[0], rows_of_spark(profiling.profile(raw))[0]) == ([], [])
     want = profiling.profile(cleaning.clean_trips(raw))
     assert diff(rows_of_spark(after)[0], rows_of_spark(want)[0]) == ([], [])
+
+
+def test_exact_quantiles_with_infinities_and_one_value(spark):
+    vals = [-math.inf, 1.0, 2.0, 3.0, math.inf, math.inf, math.inf]
+    df = spark.createDataFrame([(v, 5.0) for v in vals], "v double, c double")
+    got = {(r.column_name, r.probability): r.value for r in
+           quantiles.exact_quantiles(df, ["v", "c"], (0.1, 0.5, 0.75)).collect()}
+    assert got[("v", 0.1)] == -math.inf and got[("v", 0.5)] == 3.0 and got[("v", 0.75)] == math.inf
+    assert got[("c", 0.5)] == 5.0

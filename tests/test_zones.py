@@ -109,3 +109,15 @@ def test_enrichment_keeps_every_cleaned_trip(spark, sf001):
     routes = jobs.popular_routes(spark, sf001).agg(F.sum("n_trips")).first()[0]
     same = enriched.where(F.col("pickup_area") == F.col("dropoff_area")).count()
     assert routes + same == n
+
+
+def test_coarsened_search_reaches_the_same_zones(spark, sf001):
+    from tripzones.plans import jobs
+
+    cells = jobs.pickup_cell_counts(spark, sf001).persist(StorageLevel.MEMORY_AND_DISK)
+    full, _ = zones.fit_centres(cells, k=12, restarts=16)
+    merged, _ = zones.fit_centres(cells, k=12, restarts=16, max_points=400)
+    sse_full = sum(r.sse for r in zones.zone_table(cells, full).collect())
+    sse_merged = sum(r.sse for r in zones.zone_table(cells, merged).collect())
+    assert sse_merged == pytest.approx(sse_full, rel=1e-6)
+    cells.unpersist()
