@@ -61,8 +61,9 @@ def name_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with cells, zones, areas, postcodes, weekday, duration and cost."""
-    centres = {s: steps.saved_centres(spark, _records(spark, data_dir), s) for s in SIDES}
-    names = zone_names(name_zone_centres(spark, data_dir))
+    records = _records(spark, data_dir)
+    centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
+    names = zone_names(steps.saved_name_rows(spark, records, _places(spark, data_dir)))
     return enrich(clean_trips(spark, data_dir), centres, names)
 
 
@@ -449,7 +450,7 @@ def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly ingested trips placed in the saved zones and areas, per route and month."""
     new = cleaning.clean_trips(ingest_trip_csv(spark, data_dir).select(*RECORD_COLUMNS[:-1]))
     centres = {s: steps.saved_centres(spark, _records(spark, data_dir), s) for s in SIDES}
-    names = zone_names(name_zone_centres(spark, data_dir))
+    names = zone_names(steps.saved_name_rows(spark, _records(spark, data_dir), _places(spark, data_dir)))
 
     def build():
         return (

@@ -77,3 +77,22 @@ def saved_names(spark: SparkSession, trips: DataFrame, places: DataFrame, k: int
 
     key = (trips_key(trips), tuple(input_files(places)), k, seed, restarts)
     return saved_table(spark, "names", key, build)
+
+
+_NAMES: dict[str, list[tuple]] = {}
+NAME_SCHEMA = "side string, zone int, center_lon double, center_lat double, place_id bigint, area string, postcode string"
+
+
+def saved_name_rows(spark: SparkSession, trips: DataFrame, places: DataFrame, k: int = K,
+                    restarts: int = RESTARTS, seed: int = SEED) -> DataFrame:
+    """The saved zone names as a local table of at most 2k rows.
+
+    Remembered per saved location like the centres; a local table broadcasts
+    without a Spark job to gather it.
+    """
+    path = artifact_path(spark, "names", trips_key(trips), tuple(input_files(places)), k, seed, restarts)
+    if path not in _NAMES:
+        named = saved_names(spark, trips, places, k, restarts, seed)
+        _NAMES[path] = [tuple(r) for r in named.select(
+            "side", "zone", "center_lon", "center_lat", "place_id", "area", "postcode").collect()]
+    return spark.createDataFrame(_NAMES[path], NAME_SCHEMA)

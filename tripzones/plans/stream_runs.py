@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripzones.operators import cleaning, quality, reports, zones
 from tripzones.operators.enrich import enrich_trips, zone_names
-from tripzones.plans import jobs
+from tripzones.plans import steps
 from tripzones.plans.workspace import artifact_path
 from tripzones.schema import RECORD_COLUMNS, RECORD_SCHEMA, SIDES, TRIP_COLUMNS
 from tripzones.sources import tables
@@ -100,7 +100,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, max_files_per_trigger:
 def stream_pickup_zone_counts(spark: SparkSession, data_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trips per saved pickup zone."""
-    centres = zones.centres_of(jobs.fit_pickup_zones(spark, data_dir))
+    centres = steps.saved_centres(spark, tables.trip_records(spark, data_dir), "pickup")
 
     def build(stream):
         cells = stream.select(
@@ -113,8 +113,9 @@ def stream_pickup_zone_counts(spark: SparkSession, data_dir: str,
 
 def stream_route_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trips per directed named route, with saved zones and names."""
-    centres = {s: zones.centres_of(jobs._zones(spark, data_dir, s)) for s in SIDES}
-    names = zone_names(jobs.name_zone_centres(spark, data_dir))
+    records = tables.trip_records(spark, data_dir)
+    centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
+    names = zone_names(steps.saved_name_rows(spark, records, tables.gazetteer(spark, data_dir)))
 
     def build(stream):
         return reports.popular_routes(enrich_trips(stream, centres, names))
