@@ -80,11 +80,17 @@ def run_trip_report(spark: SparkSession, trips: DataFrame, places: DataFrame, ou
 
 def written_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """(output, n_rows): data rows of every output folder, counted in one job."""
-    paths = [f"{out_dir}/{name}" for name in OUTPUTS]
-    lines = spark.read.text(paths).select(F.input_file_name().alias("f"), F.col("value"))
-    per_file = lines.groupBy("f").agg((F.count(F.lit(1)) - F.lit(1)).alias("n"))  # one header line per file
-    folder = F.regexp_extract(F.col("f"), r"/([^/]+)/[^/]+$", 1)
-    counted = {r["o"]: r["n"] for r in per_file.groupBy(folder.alias("o")).agg(F.sum("n").alias("n")).collect()}
+    # Parsed as CSV (quoted values may span lines), header skipped, all
+    # outputs counted by one job over their union.
+    parts = [
+        spark.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/{name}")
+        .select(F.lit(name).alias("o"))
+        for name in OUTPUTS
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counted = {r["o"]: r["n"] for r in union.groupBy("o").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = [(name, int(counted.get(name, 0))) for name in OUTPUTS]
     return spark.createDataFrame(rows, "output string, n_rows bigint")
 
