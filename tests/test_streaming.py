@@ -74,3 +74,37 @@ def test_stream_zone_and_route_counts_match_batch(spark, tiny):
     got = rows_of_spark(stream_runs.stream_route_counts(spark, tiny))[0]
     want = rows_of_spark(jobs.popular_routes(spark, tiny))[0]
     assert diff(got, want) == ([], [])
+
+
+def test_batch_failing_midway_is_rewritten_not_duplicated(spark, tiny, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from tripzones.schema import RECORD_SCHEMA
+    from tripzones.streaming import jobs as streams
+    from tripzones.streaming.sources import table_stream
+
+    src = str(tmp_path / "src")
+    spark.read.parquet(os.path.join(tiny, "trip_records.parquet")).repartition(3).write.parquet(src)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    state = {"failed": False}
+
+    def second(batch):
+        # Fails once, after the first table of the batch has been written.
+        if not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("simulated executor loss")
+        return batch
+
+    def run():
+        q = streams.start_split(table_stream(spark, src, RECORD_SCHEMA, 1), {"a": lambda b: b, "b": second}, out, ckpt)
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    records = spark.read.parquet(src)
+    for name in ("a", "b"):
+        got = streams.read_appended(spark, f"{out}/{name}", records.columns)
+        assert diff(rows_of_spark(got)[0], rows_of_spark(records)[0]) == ([], []), name

@@ -106,18 +106,22 @@ def _renumber(points) -> list[tuple[int, float, float]]:
     return [(i, cx, cy) for i, (cx, cy) in enumerate(ordered)]
 
 
-def polish(cells: DataFrame, centres: list[tuple[int, float, float]], max_rounds: int = 50):
+def polish(cells: DataFrame, centres: list[tuple[int, float, float]], max_rounds: int = 50, tol: float = 1e-12):
     """Lloyd rounds under our tie rule until the centres stop moving.
 
     Each round is one aggregation over the cells returning at most k rows.
-    Empty zones disappear, so the result may have fewer centres.
+    Empty zones disappear, so the result may have fewer centres.  Centres
+    that move less than ``tol`` degrees count as settled, so summation-order
+    noise in the last bits cannot keep the rounds going.
     """
     for _ in range(max_rounds):
         means = _means(cells, centres)
         new = _renumber((cx, cy) for _, cx, cy, _ in means)
-        if new == centres:
-            break
+        moved = len(new) != len(centres) or any(
+            abs(a[1] - b[1]) > tol or abs(a[2] - b[2]) > tol for a, b in zip(new, centres))
         centres = new
+        if not moved:
+            break
     return centres
 
 
