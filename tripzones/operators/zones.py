@@ -215,7 +215,7 @@ def _restart_frame(max_rounds: int):
     return run
 
 
-def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
+def _bounded_points(cells: DataFrame, max_points: int, n_cells: int | None = None) -> DataFrame:
     """Weighted points for the restart search: the cells themselves, or cells
     merged on a coarser grid until there are at most ``max_points``.
 
@@ -224,7 +224,7 @@ def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
     """
     x, y, w = F.col("cell_lon").cast("double"), F.col("cell_lat").cast("double"), F.col("n_trips").cast("double")
     pts = cells.select(x.alias("x"), y.alias("y"), w.alias("w"))
-    if cells.count() <= max_points:
+    if (cells.count() if n_cells is None else n_cells) <= max_points:
         pts._coarsened = False
         return pts
     step = 0.002
@@ -241,7 +241,8 @@ def _bounded_points(cells: DataFrame, max_points: int) -> DataFrame:
 
 
 def search_centres(cells: DataFrame, ks, restarts: int = 16, seed: int = DEFAULT_SEED,
-                   max_points: int = 200_000, max_rounds: int = 300) -> tuple[dict[int, tuple[float, list]], bool]:
+                   max_points: int = 200_000, max_rounds: int = 300,
+                   n_cells: int | None = None) -> tuple[dict[int, tuple[float, list]], bool]:
     """Cheapest restart per k: {k: (cost, [(lon, lat), ...])}, and whether cells were merged.
 
     All (k, seed) runs are groups of one ``groupBy(k, seed).applyInPandas``,
@@ -249,8 +250,8 @@ def search_centres(cells: DataFrame, ks, restarts: int = 16, seed: int = DEFAULT
     weighted points.  When the cells were not merged, costs are exact sums
     over the cells and the centres are converged Lloyd solutions.
     """
-    points = _bounded_points(cells, max_points)
-    coarse = points is not None and getattr(points, "_coarsened", False)
+    points = _bounded_points(cells, max_points, n_cells)
+    coarse = getattr(points, "_coarsened", False)
     ks = sorted(set(int(k) for k in ks))
     runs = (
         points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
@@ -291,7 +292,7 @@ def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed:
     if n_cells <= k:
         pts = [(r["cell_lon"], r["cell_lat"]) for r in cells.collect()]
         return _renumber(pts), 0.0
-    best, _ = search_centres(cells, [k], restarts, seed, max_points, max_rounds)
+    best, _ = search_centres(cells, [k], restarts, seed, max_points, max_rounds, n_cells=n_cells)
     cost, pts = best[k]
     centres = polish(cells, _renumber(pts))
     return centres, cost
@@ -364,7 +365,7 @@ def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFA
         if n_cells == 0:
             raise ValueError("cannot fit zones: no trips with cells")
         big = [k for k in ks if k < n_cells]
-        best, coarse = search_centres(cells, big, restarts, seed) if big else ({}, False)
+        best, coarse = search_centres(cells, big, restarts, seed, n_cells=n_cells) if big else ({}, False)
         prev = None
         for k in sorted(ks):
             if k >= n_cells:
