@@ -108,3 +108,12 @@ def test_batch_failing_midway_is_rewritten_not_duplicated(spark, tiny, tmp_path)
     for name in ("a", "b"):
         got = streams.read_appended(spark, f"{out}/{name}", records.columns)
         assert diff(rows_of_spark(got)[0], rows_of_spark(records)[0]) == ([], []), name
+
+
+def test_streams_over_an_empty_table_give_empty_results(spark, tiny, tmp_path):
+    data = str(tmp_path / "empty")
+    records = spark.read.parquet(os.path.join(tiny, "trip_records.parquet"))
+    records.limit(0).write.parquet(os.path.join(data, "trip_records.parquet"))
+    assert stream_runs.stream_rides_by_hour(spark, data).count() == 0
+    assert stream_runs.stream_clean_trips(spark, data).columns == records.columns
+    assert stream_runs.stream_dedup_trips(spark, data).count() == 0

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripzones.operators import cleaning, quality, reports, zones
 from tripzones.operators.enrich import enrich_trips, zone_names
 from tripzones.plans import steps
-from tripzones.plans.workspace import artifact_path
+from tripzones.plans.workspace import artifact_path, path_exists
 from tripzones.schema import RECORD_COLUMNS, RECORD_SCHEMA, SIDES, TRIP_COLUMNS
 from tripzones.sources import tables
+from tripzones.sources import csv_lines
 from tripzones.sources.csv_lines import KEYS
 from tripzones.streaming import jobs as streams
 from tripzones.streaming.sources import table_stream
@@ -48,8 +50,16 @@ def _aggregate(spark: SparkSession, data_dir: str, name: str, build, order,
                max_files_per_trigger: int | None = None) -> DataFrame:
     path, out, ckpt = _folders(spark, name, data_dir, "trip_records")
     stream = cleaning.clean_trips(_trips(spark, path, max_files_per_trigger))
-    _run(streams.start_aggregate(build(stream), out, ckpt))
-    return spark.read.parquet(f"{out}/result").orderBy(*order)
+    result = build(stream)
+    _run(streams.start_aggregate(result, out, ckpt))
+    return _result(spark, out, result.schema).orderBy(*order)
+
+
+def _result(spark: SparkSession, out: str, schema) -> DataFrame:
+    """The aggregate table; empty with ``schema`` before the first batch."""
+    if not path_exists(spark, f"{out}/result"):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out}/result")
 
 
 def _asc(*cols):
@@ -92,9 +102,9 @@ def stream_rides_by_date_hour(spark: SparkSession, data_dir: str,
 def stream_late_rows(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running late-row counts per (source_file, pickup_month); no cleaning applies."""
     path, out, ckpt = _folders(spark, "late_rows", data_dir, "trip_records")
-    stream = _trips(spark, path, max_files_per_trigger)
-    _run(streams.start_aggregate(quality.late_trip_rows(stream), out, ckpt))
-    return spark.read.parquet(f"{out}/result").orderBy("source_file", "pickup_month")
+    result = quality.late_trip_rows(_trips(spark, path, max_files_per_trigger))
+    _run(streams.start_aggregate(result, out, ckpt))
+    return _result(spark, out, result.schema).orderBy("source_file", "pickup_month")
 
 
 def stream_pickup_zone_counts(spark: SparkSession, data_dir: str,
@@ -128,21 +138,22 @@ def stream_clean_trips(spark: SparkSession, data_dir: str, max_files_per_trigger
     """Cleaned rows appended as trip rows arrive; box rejects go to a quarantine."""
     path, out, ckpt = _folders(spark, "clean_trips", data_dir, "trip_records")
     _run(streams.start_clean(_trips(spark, path, max_files_per_trigger), out, ckpt))
-    return streams.read_appended(spark, f"{out}/clean", RECORD_COLUMNS)
+    return streams.read_appended(spark, f"{out}/clean", RECORD_COLUMNS, RECORD_SCHEMA)
 
 
 def stream_clean_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine kept by :func:`stream_clean_trips`."""
     _, out, _ = _folders(spark, "clean_trips", data_dir, "trip_records")
     stream_clean_trips(spark, data_dir)
-    return streams.read_appended(spark, f"{out}/quarantine", RECORD_COLUMNS + ["reject_reason"])
+    schema = StructType(RECORD_SCHEMA.fields + [StructField("reject_reason", StringType())])
+    return streams.read_appended(spark, f"{out}/quarantine", RECORD_COLUMNS + ["reject_reason"], schema)
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One copy of every distinct trip row, whatever the distance between copies."""
     path, out, ckpt = _folders(spark, "dedup_trips", data_dir, "trip_records")
     _run(streams.start_dedup(_trips(spark, path, max_files_per_trigger), out, ckpt))
-    return streams.read_appended(spark, f"{out}/dedup", RECORD_COLUMNS)
+    return streams.read_appended(spark, f"{out}/dedup", RECORD_COLUMNS, RECORD_SCHEMA)
 
 
 def stream_ingest_trip_csv(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,11 +161,13 @@ def stream_ingest_trip_csv(spark: SparkSession, data_dir: str, max_files_per_tri
     path, out, ckpt = _folders(spark, "ingest_trip_csv", data_dir, "trip_csv_lines")
     lines = table_stream(spark, path, spark.createDataFrame([], LINE_SCHEMA).schema, max_files_per_trigger)
     _run(streams.start_ingest(lines, out, ckpt))
-    return streams.read_appended(spark, f"{out}/trips", KEYS + TRIP_COLUMNS)
+    schema = csv_lines.parse_trip_lines(spark.createDataFrame([], LINE_SCHEMA)).schema
+    return streams.read_appended(spark, f"{out}/trips", KEYS + TRIP_COLUMNS, schema)
 
 
 def stream_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reject quarantine kept by :func:`stream_ingest_trip_csv`."""
     _, out, _ = _folders(spark, "ingest_trip_csv", data_dir, "trip_csv_lines")
     stream_ingest_trip_csv(spark, data_dir)
-    return streams.read_appended(spark, f"{out}/rejects", KEYS + ["reason", "line"])
+    schema = csv_lines.reject_lines(spark.createDataFrame([], LINE_SCHEMA)).schema
+    return streams.read_appended(spark, f"{out}/rejects", KEYS + ["reason", "line"], schema)

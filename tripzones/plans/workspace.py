@@ -48,6 +48,13 @@ def artifact_path(spark: SparkSession, kind: str, *parts) -> str:
     return f"{shared_root(spark)}/{ROOT_NAME}/{kind}/{key_of(*parts)}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (a Hadoop FS lookup, no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """True when the table's ``_SUCCESS`` marker exists (a Hadoop FS lookup, no job)."""
     jvm = spark.sparkContext._jvm

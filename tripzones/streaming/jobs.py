@@ -34,8 +34,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_appended(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """All batches appended under ``path``, without the batch column."""
+def read_appended(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
+    """All batches appended under ``path``, without the batch column.
+
+    Before the first batch has written anything the table is empty, with
+    ``schema`` when given.
+    """
+    from tripzones.plans.workspace import path_exists
+
+    if not path_exists(spark, path):
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema).select(*columns)
     return spark.read.option("basePath", path).parquet(path).select(*columns)
 
 
