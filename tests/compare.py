@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with reference SQL results."""
+"""Order-insensitive comparison of Spark results with expected-result SQL."""
 
 from __future__ import annotations
 

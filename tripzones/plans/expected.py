@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result plain SQL can state.
+"""Expected-result SQL for the jobs whose result plain SQL can state.
 
 Each ``sql/<job>.sql`` file is written for DuckDB over the same tables
 registered as views under their table names.  The test suite runs them and
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """{job name: SQL text} for every reference query shipped with the package."""
+def expected_sql() -> dict[str, str]:
+    """{job name: SQL text} for every expected-result query shipped with the package."""
     folder = resources.files("tripzones.plans").joinpath("sql")
     return {
         p.name[: -len(".sql")]: p.read_text()
