@@ -8,11 +8,13 @@ with the whole run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzones.operators import cleaning, geocode, zones
-from tripzones.plans.workspace import artifact_path, input_files, saved_table
+from tripzones.plans.workspace import artifact_path, input_files, is_saved, saved_table
 from tripzones.schema import SIDES
 
 K = zones.DEFAULT_K
@@ -41,16 +43,35 @@ def cells_of(spark: SparkSession, trips: DataFrame, side: str) -> DataFrame:
     return saved_cells(spark, trips).where(F.col("side") == F.lit(side)).select("cell_lon", "cell_lat", "n_trips")
 
 
-def saved_zones(spark: SparkSession, trips: DataFrame, side: str, k: int = K, restarts: int = RESTARTS,
-                seed: int = SEED) -> DataFrame:
-    """The zone table of one side, fitted once on the cleaned trips' cells."""
+def _zone_path(spark: SparkSession, trips: DataFrame, side: str, k: int, restarts: int, seed: int) -> str:
+    return artifact_path(spark, "zones", trips_key(trips), side, k, seed, restarts)
 
+
+def _fit_side(spark: SparkSession, trips: DataFrame, side: str, k: int, restarts: int, seed: int) -> DataFrame:
     def build():
         return zones.fit_zones_on_cells(cells_of(spark, trips, side), k=k, restarts=restarts, seed=seed).zones
 
     return saved_table(spark, "zones", (trips_key(trips), side, k, seed, restarts), build)
 
 
+def saved_zones(spark: SparkSession, trips: DataFrame, side: str, k: int = K, restarts: int = RESTARTS,
+                seed: int = SEED) -> DataFrame:
+    """The zone table of one side, fitted once on the cleaned trips' cells.
+
+    When neither side is saved yet both are fitted at once, from two driver
+    threads: each fit is a chain of small jobs, and Spark runs the two chains
+    side by side on the executors.
+    """
+    path = _zone_path(spark, trips, side, k, restarts, seed)
+    if not is_saved(spark, path):
+        todo = [s for s in SIDES if not is_saved(spark, _zone_path(spark, trips, s, k, restarts, seed))]
+        saved_cells(spark, trips)  # shared input of both fits, written once before they start
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            for f in [pool.submit(_fit_side, spark, trips, s, k, restarts, seed) for s in todo]:
+                f.result()
+    return spark.read.parquet(path)
+
+
 _CENTRES: dict[str, list[tuple[int, float, float]]] = {}
 
 
