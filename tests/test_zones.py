@@ -121,3 +121,22 @@ def test_coarsened_search_reaches_the_same_zones(spark, sf001):
     sse_merged = sum(r.sse for r in zones.zone_table(cells, merged).collect())
     assert sse_merged == pytest.approx(sse_full, rel=1e-6)
     cells.unpersist()
+
+
+def test_point_features_and_union_and_attach(spark):
+    from tripzones.operators import cleaning, enrich, geocode
+    from rows import trips
+
+    df = spark.createDataFrame([(1.0, 2.0), (None, 3.0)], "x double, y double")
+    v = zones.point_features(df, "x", "y").collect()
+    assert len(v) == 1 and list(v[0].features) == [1.0, 2.0]
+    p = spark.createDataFrame([(0, 1.0)], "zone int, v double")
+    u = geocode.union_zones(p, p).orderBy("side_rank", "zone").collect()
+    assert [(r.side, r.side_rank) for r in u] == [("pickup", 0), ("dropoff", 1)]
+    t = trips(spark, {}, {}).withColumn("trip_id", F.monotonically_increasing_id())
+    t = t.cache()  # one numbering, assigned before the frames fork
+    kept = cleaning.analysis_columns(t, ["trip_id", "fare_amount"], {"fare_amount": "fare"})
+    assert kept.columns == ["trip_id", "fare"]
+    derived = kept.select("trip_id", (F.col("fare") * 2).alias("double_fare"))
+    assert enrich.attach_by_key(kept, derived, "trip_id").count() == 2
+    t.unpersist()

@@ -104,3 +104,12 @@ def box_filter_quarantine(trips: DataFrame, pickup: Box = PICKUP_BOX,
 def count_trips(trips: DataFrame) -> DataFrame:
     """One row, ``n_trips``: the number of rows, repeats counted."""
     return trips.agg(F.count(F.lit(1)).alias("n_trips"))
+
+
+def analysis_columns(trips: DataFrame, keep: list[str] | None = None,
+                     rename: dict[str, str] | None = None) -> DataFrame:
+    """The eleven trip columns the analysis reads (or ``keep``), renamed by ``rename``."""
+    from tripzones.schema import ANALYSIS_COLUMNS
+
+    out = trips.select(*(keep or ANALYSIS_COLUMNS))
+    return out.withColumnsRenamed(rename) if rename else out

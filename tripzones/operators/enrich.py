@@ -69,3 +69,14 @@ def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, flo
         }
     )
     return t.select(*ENRICHED_COLUMNS)
+
+
+def attach_by_key(trips: DataFrame, derived: DataFrame, key: str | list[str]) -> DataFrame:
+    """Columns computed apart from the trips, joined back on a real key.
+
+    The key must identify a row on both sides and be assigned before the
+    frames fork; generated ids from two separate numberings do not line up.
+    Columns that can be computed from the row itself need no join at all
+    (see :func:`tripzones.operators.reports.with_great_circle`).
+    """
+    return trips.join(derived, key, "inner")

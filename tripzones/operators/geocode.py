@@ -196,3 +196,15 @@ def zone_catalog(named: DataFrame) -> DataFrame:
                 "area", "postcode")
         .orderBy(side_rank, "zone")
     )
+
+
+def union_zones(pickup: DataFrame, dropoff: DataFrame) -> DataFrame:
+    """Pickup zones then drop-off zones, duplicates kept, tagged with their side.
+
+    ``side_rank`` (0 for pickups, 1 for drop-offs) keeps the order explicit,
+    since a union promises none.
+    """
+    return (
+        pickup.withColumns({"side": F.lit("pickup"), "side_rank": F.lit(0)})
+        .unionByName(dropoff.withColumns({"side": F.lit("dropoff"), "side_rank": F.lit(1)}))
+    )

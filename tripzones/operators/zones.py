@@ -415,3 +415,14 @@ def choose_zone_count(trips: DataFrame, ks=range(4, 21), restarts: int = 8, seed
         pick = elbow_k([(r["k"], r["sse"]) for r in curve])
         rows += [(side, r["k"], r["n_zones"], r["sse"], r["k"] == pick) for r in curve]
     return spark.createDataFrame(rows, "side string, k int, n_zones int, sse double, chosen boolean")
+
+
+def point_features(df: DataFrame, lon: str, lat: str, out: str = "features") -> DataFrame:
+    """Packs a point into an MLlib vector, longitude first, for MLlib models.
+
+    Rows with a null coordinate are left out: the assembler rejects nulls.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    usable = df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+    return VectorAssembler(inputCols=[lon, lat], outputCol=out).transform(usable)
