@@ -155,13 +155,18 @@ def zone_table(cells: DataFrame, centres: list[tuple[int, float, float]]) -> Dat
     )
 
 
-def _restart_frame(max_rounds: int):
+def _restart_frame(max_rounds: int, max_moves: int = 30, candidates: int = 3, max_hartigan: int = 2000):
     """Per-(k, seed) k-means over one group's weighted points (pandas in a task).
 
     Greedy k-means++ seeding (several candidates per step, the one that
     lowers the cost most is kept), then Lloyd rounds until no point changes
-    zone.  Points are sorted first so a seed gives the same answer whatever
-    order the shuffle delivered them in.
+    zone, then single-cell moves that lower the exact cost (Hartigan), then
+    split-and-merge moves: drop one of the centres whose removal
+    costs least, split one of the costliest zones in two along its principal
+    axis, run Lloyd again, and keep the result when the cost falls.  The
+    moves undo the usual trap of two centres sharing one cluster while
+    another centre spans two.  Points are sorted first so a seed gives the
+    same answer whatever order the shuffle delivered them in.
     """
     import numpy as np
     import pandas as pd
@@ -179,6 +184,78 @@ def _restart_frame(max_rounds: int):
         def d2(c):
             return ((X - c) ** 2).sum(axis=1)
 
+        def sq(C):
+            return ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
+
+        rows = np.arange(len(X))
+
+        def hartigan(C, labels):
+            """Single-cell moves while one lowers the exact cost.
+
+            Moving a cell of weight v from zone a (weight Wa) to zone b
+            changes the cost by v*Wb/(Wb+v)*|x-cb|^2 - v*Wa/(Wa-v)*|x-ca|^2,
+            which accounts for both centres shifting; Lloyd only compares
+            distances to the unshifted centres.  A partition no move improves
+            also has every cell at its nearest centre.
+            """
+            kz = len(C)
+            W = np.bincount(labels, weights=w, minlength=kz)
+            S = np.zeros((kz, 2))
+            np.add.at(S, labels, w[:, None] * X)
+            for _ in range(max_hartigan):
+                Cc = S / W[:, None]
+                D = sq(Cc)
+                own = W[labels]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    leave = np.where(own > w, w * own / (own - w) * D[rows, labels], np.inf)
+                join = w[:, None] * W[None, :] / (W[None, :] + w[:, None]) * D
+                join[rows, labels] = np.inf
+                to = join.argmin(axis=1)
+                delta = join[rows, to] - leave
+                i = int(np.argmin(delta))
+                if not delta[i] < -1e-13 * max(float((w * D[rows, labels]).sum()), 1e-300):
+                    break
+                a, b = labels[i], to[i]
+                S[a] -= w[i] * X[i]
+                W[a] -= w[i]
+                S[b] += w[i] * X[i]
+                W[b] += w[i]
+                labels[i] = b
+            keep = [z for z in range(kz) if (labels == z).any()]
+            C = np.array([(w[labels == z] @ X[labels == z]) / w[labels == z].sum() for z in keep])
+            return C
+
+        def lloyd(C):
+            labels = None
+            for _ in range(max_rounds):
+                new = sq(C).argmin(axis=1)
+                if labels is not None and np.array_equal(new, labels):
+                    break
+                labels = new
+                keep = []
+                for z in range(len(C)):
+                    m = labels == z
+                    if m.any():
+                        keep.append((w[m] @ X[m]) / w[m].sum())
+                C = np.array(keep)
+            C = hartigan(C, sq(C).argmin(axis=1))
+            return C, float((w * sq(C).min(axis=1)).sum())
+
+        def split(m):
+            """Two centres for the points ``m`` along their principal axis."""
+            P, q = X[m], w[m]
+            mu = (q @ P) / q.sum()
+            cov = ((P - mu).T * q) @ (P - mu) / q.sum()
+            vals, vecs = np.linalg.eigh(cov)
+            step = np.sqrt(max(vals[-1], 0.0)) * vecs[:, -1]
+            pair = np.array([mu + step, mu - step])
+            for _ in range(20):
+                lab = ((P[:, None, :] - pair[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+                if lab.min() == lab.max():
+                    break
+                pair = np.array([(q[lab == j] @ P[lab == j]) / q[lab == j].sum() for j in (0, 1)])
+            return pair
+
         centres = [X[rng.choice(len(X), p=w / w.sum())]]
         closest = d2(centres[0])
         for _ in range(1, kk):
@@ -194,22 +271,30 @@ def _restart_frame(max_rounds: int):
                     best = (cost, ci, nc)
             centres.append(X[best[1]])
             closest = best[2]
-        C = np.array(centres)
-        labels = None
-        for _ in range(max_rounds):
-            D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-            new = D.argmin(axis=1)
-            if labels is not None and np.array_equal(new, labels):
+        C, cost = lloyd(np.array(centres))
+        for _ in range(max_moves):
+            if len(C) < 3:
+                break
+            D = sq(C)
+            order = np.argsort(D, axis=1)
+            lab, d_first, d_second = order[:, 0], D[rows, order[:, 0]], D[rows, order[:, 1]]
+            removal = np.bincount(lab, weights=w * (d_second - d_first), minlength=len(C))
+            sse = np.bincount(lab, weights=w * d_first, minlength=len(C))
+            improved = False
+            for j in np.argsort(removal, kind="stable")[:candidates]:
+                for i in np.argsort(-sse, kind="stable")[:candidates]:
+                    m = lab == i
+                    if i == j or m.sum() < 2:
+                        continue
+                    trial = np.vstack([np.delete(C, [i, j], axis=0), split(m)])
+                    trial, trial_cost = lloyd(trial)
+                    if trial_cost < cost * (1 - 1e-12):
+                        C, cost, improved = trial, trial_cost, True
+                        break
+                if improved:
+                    break
+            if not improved:
                 break
-            labels = new
-            keep = []
-            for z in range(len(C)):
-                m = labels == z
-                if m.any():
-                    keep.append((w[m] @ X[m]) / w[m].sum())
-            C = np.array(keep)
-        D = ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-        cost = float((w * D.min(axis=1)).sum())
         return pd.DataFrame({"k": k, "seed": seed, "cost": cost, "cx": C[:, 0], "cy": C[:, 1]})
 
     return run
