@@ -40,7 +40,10 @@ cand AS (
   sqrt(1 - least(greatest(
     pow(sin(radians(g.lat::DOUBLE - c.cell_lat::DOUBLE) / 2), 2)
     + cos(radians(c.cell_lat::DOUBLE)) * cos(radians(g.lat::DOUBLE)) * pow(sin(radians(g.lon::DOUBLE - c.cell_lon::DOUBLE) / 2), 2), 0), 1))) * 0.62137 AS d
-  FROM cells c, gazetteer g
+  FROM cells c JOIN gazetteer g
+    -- half a mile is under 0.008 degrees of latitude and, below 60 degrees north, 0.016 of longitude
+    ON g.lat BETWEEN c.cell_lat - 0.01 AND c.cell_lat + 0.01
+   AND g.lon BETWEEN c.cell_lon - 0.02 AND c.cell_lon + 0.02
 ),
 best AS (
   SELECT cell_lon, cell_lat, arg_min(place_id, (d, place_id)) AS place_id, min(d) AS distance_miles
