@@ -140,3 +140,29 @@ def test_point_features_and_union_and_attach(spark):
     derived = kept.select("trip_id", (F.col("fare") * 2).alias("double_fare"))
     assert enrich.attach_by_key(kept, derived, "trip_id").count() == 2
     t.unpersist()
+
+
+def test_choose_zone_count_picks_one_k_per_side(spark, tiny):
+    from tripzones.plans import jobs
+
+    rows = jobs.choose_zone_count(spark, tiny).collect()
+    for side in ("pickup", "dropoff"):
+        curve = sorted((r.k, r.sse, r.chosen) for r in rows if r.side == side)
+        assert [k for k, _, _ in curve] == list(range(4, 21))
+        assert sum(c for _, _, c in curve) == 1
+        assert all(b[1] <= a[1] * 1.01 for a, b in zip(curve, curve[1:]))
+
+
+def test_zone_catalog_refresh_matches_new_zones_to_saved_ones(spark, tiny):
+    from tripzones.plans import jobs
+
+    saved = {(r.side, r.zone) for r in jobs.name_zone_centres(spark, tiny).collect()}
+    rows = jobs.zone_catalog_refresh(spark, tiny).collect()
+    assert rows
+    for r in rows:
+        assert (r.side, r.saved_zone) in saved
+        assert r.moved_miles >= 0
+        assert r.renamed == (r.area != r.saved_area if r.area is not None and r.saved_area is not None
+                             else (r.area is None) != (r.saved_area is None))
+    areas = [r.area for r in rows]
+    assert len(areas) == len(set(areas))
