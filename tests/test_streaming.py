@@ -117,3 +117,23 @@ def test_streams_over_an_empty_table_give_empty_results(spark, tiny, tmp_path):
     assert stream_runs.stream_rides_by_hour(spark, data).count() == 0
     assert stream_runs.stream_clean_trips(spark, data).columns == records.columns
     assert stream_runs.stream_dedup_trips(spark, data).count() == 0
+
+
+def test_continuous_trigger_keeps_result_current(spark, tiny, tmp_path):
+    from tripzones.operators import cleaning, reports
+    from tripzones.schema import RECORD_SCHEMA
+    from tripzones.streaming import jobs as streams
+    from tripzones.streaming.sources import table_stream
+
+    src = os.path.join(tiny, "trip_records.parquet")
+    trips = cleaning.clean_trips(table_stream(spark, src, RECORD_SCHEMA))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = streams.start_aggregate(reports.rides_by_hour(trips), out, ckpt, available_now=False,
+                                processing_time="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = rows_of_spark(spark.read.parquet(f"{out}/result"))[0]
+    want = rows_of_spark(jobs.rides_by_hour(spark, tiny))[0]
+    assert diff(got, want) == ([], [])
