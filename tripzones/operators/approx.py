@@ -85,21 +85,29 @@ def approx_amount_percentiles(clean: DataFrame, probs=(0.01, 0.5, 0.9, 0.99),
     return approx_quantiles(t, ["fare_amount", "tip_amount", "total_amount", "cost"], probs, accuracy)
 
 
+def top_cells(cells: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` busiest of (cell_lon, cell_lat, n_trips) cell counts, ranked 1..n.
+
+    The top-n is a ``TakeOrderedAndProject`` that keeps n rows per task, so
+    memory stays bounded by n whatever the number of cells; numbering the n
+    kept rows needs one ordered window over n rows only.
+    """
+    top = cells.orderBy(F.col("n_trips").desc(), "cell_lon", "cell_lat").limit(n)
+    w = Window.orderBy(F.col("n_trips").desc(), "cell_lon", "cell_lat")
+    return top.select(F.row_number().over(w).cast("int").alias("cell_rank"), "cell_lon", "cell_lat",
+                      F.col("n_trips").alias("est_trips"))
+
+
 def top_pickup_cells(clean: DataFrame, n: int = 20, digits: int = 3) -> DataFrame:
     """The ``n`` busiest pickup cells with their trip counts.
 
-    Per-cell counts are partial-aggregated on every task; the top-n is a
-    ``TakeOrderedAndProject`` that keeps n rows per task, so memory stays
-    bounded by n whatever the number of cells.  The counts are exact, which
-    is within any sketch's error bound.
+    Per-cell counts are partial-aggregated on every task before the top-n;
+    the counts are exact, which is within any sketch's error bound.
     """
     counts = (
         clean.select(snap_to_grid("pickup_longitude", digits).alias("cell_lon"),
                      snap_to_grid("pickup_latitude", digits).alias("cell_lat"))
         .groupBy("cell_lon", "cell_lat")
-        .agg(F.count(F.lit(1)).alias("est_trips"))
+        .agg(F.count(F.lit(1)).alias("n_trips"))
     )
-    top = counts.orderBy(F.col("est_trips").desc(), "cell_lon", "cell_lat").limit(n)
-    # Numbering the n kept rows needs one ordered window over n rows only.
-    w = Window.orderBy(F.col("est_trips").desc(), "cell_lon", "cell_lat")
-    return top.select(F.row_number().over(w).cast("int").alias("cell_rank"), "cell_lon", "cell_lat", "est_trips")
+    return top_cells(counts, n)

@@ -337,7 +337,7 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty busiest pickup cells, found with bounded memory."""
-    return approx.top_pickup_cells(clean_trips(spark, data_dir), n=20)
+    return approx.top_cells(_cells(spark, data_dir, "pickup"), n=20)
 
 
 # ---------------------------------------------------------------- reports over enriched trips
