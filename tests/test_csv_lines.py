@@ -43,3 +43,24 @@ def test_blank_numeric_field_is_empty_not_bad(spark):
     rows = csv_lines.parse_trip_lines(_lines(spark, [HEADER, blank_tip])).collect()
     assert rows[0].tip_amount is None and rows[0].tolls_amount == 0.0
     assert csv_lines.reject_lines(_lines(spark, [HEADER, blank_tip])).count() == 0
+
+
+def test_monthly_csv_reader_binds_by_position(spark, tmp_path):
+    from tripzones.sources import tables
+
+    path = tmp_path / "trips_2015-01.csv"
+    # Header names differ from the schema on purpose; values are made up for the test.
+    path.write_text("\n".join([
+        " VendorID,pickup,dropoff,n,dist,plon,plat,rc,flag,dlon,dlat,pay,fare,sur,tax,tip,tolls,total",
+        GOOD,
+        "",
+        GOOD.replace("3.29", "n/a"),
+        "CMT,2015-01-02 10:00:00,2015-01-02 10:30:00,2",
+        GOOD + ",extra",
+    ]) + "\n")
+    rows = tables.read_trip_csv(spark, str(path)).collect()
+    assert len(rows) == 4
+    assert rows[0].vendor_id == "VTS" and abs(rows[0].trip_distance - 3.29) < 1e-6
+    assert rows[1].trip_distance is None and abs(rows[1].total_amount - 16.0) < 1e-6
+    assert rows[2].passenger_count == 2 and rows[2].trip_distance is None and rows[2].total_amount is None
+    assert abs(rows[3].total_amount - 16.0) < 1e-6
