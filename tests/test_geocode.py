@@ -45,3 +45,14 @@ def test_parse_gazetteer_table(spark, sf001):
     out = geocode.parse_gazetteer(places)
     assert out.count() == places.count()
     assert out.where(~F.col("readable") & (F.col("area").isNotNull() | F.col("postcode").isNotNull())).count() == 0
+
+
+def test_centres_round_half_to_even_before_the_search(spark):
+    zones = spark.createDataFrame([(0, -73.9, 40.8125, 1, 0.0)],
+                                  "zone int, center_lon double, center_lat double, n_trips bigint, sse double")
+    # Made-up places: A sits on the rounded centre, B is nearer the unrounded one.
+    places = spark.createDataFrame(
+        [(1, -73.9, 40.812, '{"address":{"road":"A"}}'), (2, -73.9, 40.8129, '{"address":{"road":"B"}}')],
+        "place_id bigint, lon double, lat double, payload string")
+    got = geocode.name_zone_centres({"pickup": zones}, places).collect()
+    assert [(r.place_id, r.area, r.center_lat) for r in got] == [(1, "A", 40.8125)]
