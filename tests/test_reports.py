@@ -99,3 +99,18 @@ def test_route_fare_per_mile_weighs_by_miles(spark):
     df = df.withColumn("fare_amount", F.lit(10.0).cast("float"))
     rows = reports.route_fare_per_mile(df).collect()
     assert [(r.pickup_area, r.dropoff_area, r.n_trips, r.fare_per_mile) for r in rows] == [("a", "b", 2, 5.0)]
+
+
+def test_new_trips_by_zone_accounts_for_every_clean_new_trip(spark, tiny):
+    from tripzones.operators import cleaning, enrich
+    from tripzones.plans import jobs, steps
+    from tripzones.schema import SIDES, TRIP_COLUMNS
+    from tripzones.sources import tables
+
+    counted = jobs.new_trips_by_zone(spark, tiny).agg(F.sum("n_trips")).first()[0]
+    new = cleaning.clean_trips(jobs.ingest_trip_csv(spark, tiny).select(*TRIP_COLUMNS))
+    records = tables.trip_records(spark, tiny)
+    centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
+    names = enrich.zone_names(steps.saved_name_rows(spark, records, tables.gazetteer(spark, tiny)))
+    same = enrich.enrich_trips(new, centres, names).where(F.col("pickup_area") == F.col("dropoff_area")).count()
+    assert counted + same == new.count()
