@@ -73,13 +73,19 @@ def profile_before_and_after(df: DataFrame, keep: Column, fills: dict[str, str],
     """
     spark = df.sparkSession
     cols = list(cols or [c for c in PROFILE_COLUMNS if c in df.columns])
-    keep = F.coalesce(keep, F.lit(False))
-    before = [_column_stats(df, c) for c in cols]
+    # The keep flag and the filled values are projected once, so each
+    # aggregate refers to a column instead of repeating the expressions.
+    base = df.select(
+        *cols,
+        F.coalesce(keep, F.lit(False)).alias("_keep"),
+        *[F.coalesce(F.col(c), F.lit(v)).alias(f"_fill_{c}") for c, v in fills.items() if c in cols],
+    )
+    before = [_column_stats(base, c) for c in cols]
     after = [
-        _column_stats(df, c, keep, F.coalesce(F.col(c), F.lit(fills[c])) if c in fills else None)
+        _column_stats(base, c, F.col("_keep"), F.col(f"_fill_{c}") if c in fills else None)
         for c in cols
     ]
-    row = df.agg(F.array(*before).alias("b"), F.array(*after).alias("a")).first()
+    row = base.agg(F.array(*before).alias("b"), F.array(*after).alias("a")).first()
     return (spark.createDataFrame([tuple(r) for r in row["b"]], PROFILE_SCHEMA),
             spark.createDataFrame([tuple(r) for r in row["a"]], PROFILE_SCHEMA))
 
