@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripzones.llm.components import connected_components
+from tripzones.llm.hash_filter import hash_filter, may_contain
 from tripzones.llm.storage import stored
 from tripzones.llm.textbytes import (
     LOWER, NOT_BLANK, running_hash, shingle_hash, span_hash, text_chunks, word_spans,
@@ -39,38 +40,40 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """Link similar documents and return each document's group.
 
     `docs` needs doc_id (long) and text; other columns are ignored. Returns one row per row of `docs`:
-    doc_id, text_key (a hash of the text, which tells rows of one doc_id apart), n_shingles,
-    component_id (the smallest doc_id reachable by links) and is_first (true for one document, by
-    doc_id and text_key, of each group; fully repeated rows are all marked).
+    doc_id, row_key (a hash of doc_id and text), n_shingles, component_id (the smallest doc_id reachable
+    by links) and is_first (true for one document, by doc_id and row_key, of each group; fully repeated
+    rows are all marked).
 
     A text with fewer than `words` words is one shingle. Documents without words, empty and null texts
     have no shingles and link with nothing: each is a group of its own. Null doc_ids sort last.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, words))
     sets = stored(
         docs.mapInArrow(
             partial(_prefixes, words=words, percent=percent, common=common),
-            "doc_id long, text_key long, n_shingles long, node long, prefix array<long>",
+            "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, profile array<int>",
         ),
         "shingle-prefixes",
     )
+    indexed = sets.where("prefix is not null")
+    nodes = stored(indexed.groupBy("node").agg(F.min(F.struct("row_key", "profile")).alias("x")).select("node", "x.*"), "nodes")
     postings = (
-        sets.where("prefix is not null")
-        .select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
+        indexed.select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
         .repartition("shingle")
         .sortWithinPartitions("shingle", "node")
         .mapInArrow(_with_pivot, "shingle long, node long, size long, place long, pivot long, pivot_size long, pivot_place long")
     )
     postings = stored(postings, "shared-shingles")
-    members = stored(_full_sets(docs, sets, postings, words), "shingle-sets")
 
     near_pivot = postings.where(_can_link("size", "place", "pivot_size", "pivot_place", percent))
-    compared = stored(_compare(near_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b")), members), "compared")
+    compared = _compare(near_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes, docs, words, percent)
     links = compared.where(_links(percent)).select("a", "b")
     groups = connected_components(links)
-    rest = _compare(_pairs_between_groups(postings, groups, compared, percent), members)
-    groups = connected_components(links.union(rest.where(_links(percent)).select("a", "b")))
+    rest = _compare(_pairs_between_groups(postings, groups, compared, percent), nodes, docs, words, percent)
+    rest = rest.where(_links(percent)).select("a", "b")
+    if not rest.isEmpty():
+        groups = connected_components(links.union(rest))
     return _label(sets, groups)
 
 
@@ -135,7 +138,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
     sorted_common = ranked[order]
     met: set[int] = set()
     for batch in batches:
-        sizes, nodes, prefixes = [], [], []
+        sizes, nodes, prefixes, profiles = [], [], [], []
         for _, shingles, spans in _hashed_shingles(batch, words, 1 << 22):
             keys = shingles >> np.uint64(1)
             if len(sorted_common):
@@ -152,10 +155,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
                 if new:
                     met.add(node)
                 prefixes.append(own[: len(own) - (percent * len(own) + 99) // 100 + 1].view(np.int64) if new else None)
+                profiles.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64) if new else None)
         yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"),
+            "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
             "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "prefix": pa.array(prefixes, pa.list_(pa.int64())), "profile": pa.array(profiles, pa.list_(pa.int32())),
         })
 
 
@@ -187,35 +191,45 @@ def _with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _full_sets(docs: DataFrame, sets: DataFrame, postings: DataFrame, words: int) -> DataFrame:
-    """node, size and members of every set that shares a prefix shingle with another."""
-    wanted = postings.select("node").union(postings.select("pivot")).distinct()
-    copies = sets.join(wanted, "node").groupBy("node").agg(F.min_by("text_key", F.struct("doc_id", "text_key")).alias("text_key"), F.min(F.struct("doc_id", "text_key"))["doc_id"].alias("id"))
-    texts = docs.join(
-        copies.withColumnRenamed("text_key", "key"),
-        (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")),
-    ).select("node", "text")
+def _compare(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For each distinct pair a, b that may link: both set sizes and how many shingles they share.
+
+    A set's profile counts its shingles by the first bits of their hashes. Two sets can't share more
+    than the lesser count in each place, which rules out most pairs before any full set is built.
+    """
+    one, two = (nodes.select(F.col("node").alias(c), F.col("profile").alias(f"{c}_profile")) for c in "ab")
+    likely = pairs.distinct().join(one, "a").join(two, "b").where(
+        "aggregate(zip_with(a_profile, b_profile, (x, y) -> array(least(x, y), x + y)), array(0, 0), "
+        f"(s, x) -> array(s[0] + x[0], s[1] + x[1]), s -> {100 + percent}L * s[0] >= {percent}L * s[1])"
+    )
+    likely = stored(likely.select("a", "b"), "likely-pairs")
+    if likely.isEmpty():
+        return likely.select("a", "b", *(F.lit(0).cast("long").alias(c) for c in ("a_size", "b_size", "shared")))
+    members = stored(_full_sets(docs, nodes, likely, words), "shingle-sets")
+    one, two = (members.select(F.col("node").alias(c), F.col("members").alias(f"{c}_members")) for c in "ab")
+    return stored(
+        likely.join(one, "a").join(two, "b").select(
+            "a", "b", F.size("a_members").cast("long").alias("a_size"), F.size("b_members").cast("long").alias("b_size"),
+            F.size(F.array_intersect("a_members", "b_members")).cast("long").alias("shared"),
+        ),
+        "compared-pairs",
+    )
+
+
+def _full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """node and members of every set in `pairs`, each built from one document that has it."""
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    wanted = nodes.join(wanted, "node").select("node", "row_key")
+    bits = docs.sparkSession.sparkContext.broadcast(hash_filter(wanted, "row_key"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_contain(bits.value, batch.column("row_key").to_numpy().view(np.uint64))))
             members = [np.unique(shingles[a:b]).view(np.int64) for _, shingles, spans in _hashed_shingles(batch, words, 1 << 22) for a, b in spans.tolist()]
-            yield pa.record_batch({
-                "node": batch.column("node"), "size": pa.array([len(x) for x in members], pa.int64()),
-                "members": pa.array(members, pa.list_(pa.int64())),
-            })
-
-    return texts.mapInArrow(build, "node long, size long, members array<long>").groupBy("node").agg(
-        F.first("size").alias("size"), F.first("members").alias("members")
-    )
+            yield pa.record_batch({"row_key": batch.column("row_key"), "members": pa.array(members, pa.list_(pa.int64()))})
 
-
-def _compare(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """For each distinct pair a, b: both set sizes and how many shingles they share."""
-    one = members.select(F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("members").alias("a_members"))
-    two = members.select(F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("members").alias("b_members"))
-    return pairs.distinct().join(one, "a").join(two, "b").select(
-        "a", "b", "a_size", "b_size", F.size(F.array_intersect("a_members", "b_members")).cast("long").alias("shared")
-    )
+    built = docs.select("row_key", "text").mapInArrow(build, "row_key long, members array<long>")
+    return built.join(wanted, "row_key").groupBy("node").agg(F.first("members").alias("members"))
 
 
 def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
@@ -243,12 +257,12 @@ def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: Data
 
 def _label(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Turn groups of nodes into the smallest document of each group, and give it to every document."""
-    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")
+    rank = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")
     nodes = sets.where("node is not null").groupBy("node").agg(F.min(rank).alias("first"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
     nodes = nodes.select("node", "component").join(firsts, "component").select("node", "first")
     own = F.coalesce("first", rank)
     return sets.join(nodes, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", own["doc_id"].alias("component_id"), (own == rank).alias("is_first")
+        "doc_id", "row_key", "n_shingles", own["doc_id"].alias("component_id"), (own == rank).alias("is_first")
     )

@@ -4,12 +4,20 @@ Each applies its operator to the whole table and adds digests, by which two resu
 without moving texts.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripzones.llm.byte_model import score_documents
 from tripzones.llm.decontamination import find_benchmark_items
 from tripzones.llm.jaccard_join import jaccard_groups
+from tripzones.llm.language_id import identify_languages, train_trigrams
+from tripzones.llm.pieces import decode_pieces, encode_pieces
 from tripzones.llm.repeated_passages import remove_repeated_passages
+from tripzones.llm.sharding import write_shards
+from tripzones.llm.storage import new_folder, stored
+from tripzones.llm.token_files import decode_documents, encode_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +44,48 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards of at most 64 MB of text, and read back which shard holds each."""
+    path = new_folder(spark, "document-shards")
+    docs = _table(spark, data_dir, "documents")
+    write_shards(docs, path)
+    return spark.read.schema(docs.select("doc_id").schema.add("n_bytes", "long").add("shard", "string")).parquet(path)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under models of six sevenths of them."""
+    return score_documents(_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids in compressed files, and read back each one's place and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    shards = stored(encode_documents(_table(spark, data_dir, "documents"), tokenizer, end_id=1), "token-shards")
+    return decode_documents(shards).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of all documents, scores of the two best segmentations, and whether the ids give the text back."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    # Each id carries its text's hash along, to be compared with what comes back.
+    keyed = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).alias("doc_id"), "text")
+    back = decode_pieces(encode_pieces(keyed, model), model)
+    return back.select(
+        "doc_id.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "second_score",
+        (F.xxhash64("text") == F.col("doc_id.key")).alias("same_text"),
+    )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each web page from its text, its declared language and its address."""
+    host = F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/:?#]+)", 1))
+    text = F.regexp_replace(F.regexp_replace("html", r"(?is)<(?:script|style)\b.*?</(?:script|style)>", " "), r"<[^>]*>|&#?\w+;", " ")
+    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang=[\"']?([a-zA-Z]+)", 1))
+    found = identify_languages(
+        _table(spark, data_dir, "pages"), F.col("page_id"), text, declared, F.substring_index(host, ".", -1), host,
+        train_trigrams(_table(spark, data_dir, "documents")),
+    )
+    return found.withColumnRenamed("key", "page_id")

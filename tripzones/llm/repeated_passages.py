@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from tripzones.llm.storage import stored
 from tripzones.llm.suffix_merge import front_coded, merge_runs
-from tripzones.llm.textbytes import running_hash, span_hash, text_chunks
+from tripzones.llm.textbytes import mix, running_hash, span_hash, text_chunks
 
 #: Positions in a window at which its anchor may begin.
 _PLACES = 69
+#: Marks a packed cell whose gram is known to occur again.
+_KNOWN = np.int64(1 << 62)
 #: Pieces in one sorted run.
 _RUN_PIECES = 200_000
 _RUN = (
@@ -106,8 +108,16 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else start
             doc = np.searchsorted(offsets, start, "right") - 1
             cell = (anchor - offsets[doc]) << 16 | (anchor - start) << 8 | (last - start)
+            # Of a gram that recurs in this run of documents, one row tells the others. The rest, known
+            # to be repeats, are dealt out at random.
+            grams = hashes[anchor]
+            _, firsts, which, count = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
+            cell |= np.where(count[which] > 1, _KNOWN, 0)
+            rest = np.ones(len(grams), bool)
+            rest[firsts] = False
+            grams[rest] = mix(grams[rest] + cell[rest].astype(np.uint64))
             yield pa.record_batch({
-                "gram": hashes[anchor].view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(first + doc)), "cell": cell,
+                "gram": grams.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(first + doc)), "cell": cell,
             })
 
 
@@ -118,9 +128,10 @@ def _occurring_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not batch.num_rows:
             continue
         table = pa.Table.from_batches([*([carried] if carried else []), batch]).combine_chunks()
-        gram = table["gram"].to_numpy()
+        gram, cell = table["gram"].to_numpy(), table["cell"].to_numpy()
         same = gram[1:] == gram[:-1]
-        again = np.concatenate([[carried_again], same]) | np.concatenate([same, [False]])
+        again = np.concatenate([[carried_again], same]) | np.concatenate([same, [False]]) | (cell & _KNOWN > 0)
+        table = table.set_column(table.column_names.index("cell"), "cell", pa.array(cell & ~_KNOWN))
         carried, carried_again = table.slice(table.num_rows - 1).to_batches()[0], bool(again[-1])
         yield from table.slice(0, table.num_rows - 1).filter(pa.array(again[:-1])).select(["doc_id", "cell"]).to_batches()
     if carried and carried_again:
