@@ -119,11 +119,18 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in text_chunks(batch, size=1 << 24):
+        found = {"gram": [], "word": []}
+        for _, _, data, offsets in text_chunks(batch, size=1 << 21):
             ends = np.full(len(offsets) - 1, _END_WORD)
-            for kind, keys in (("gram", _grams(data, offsets)[0].view(np.int64)), ("word", np.concatenate([_word_hashes(data, offsets)[0], ends]))):
+            words = np.concatenate([_word_hashes(data, offsets)[0], ends])
+            for kind, keys in (("gram", _grams(data, offsets)[0].view(np.int64)), ("word", words)):
                 codes, keys = pd.factorize(keys)
-                yield pa.record_batch({"kind": pa.array([kind] * len(keys)), "key": keys, "n": np.bincount(codes, minlength=len(keys))})
+                found[kind].append((keys, np.bincount(codes, minlength=len(keys))))
+        for kind, parts in found.items():
+            if parts:
+                codes, keys = pd.factorize(np.concatenate([keys for keys, _ in parts]))
+                n = np.bincount(codes, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                yield pa.record_batch({"kind": pa.array([kind] * len(keys)), "key": keys, "n": n})
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -154,7 +161,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             columns = {c: [] for c in ("n_tokens", "n_known", "words", "score")}
             rare = []
-            for _, _, data, offsets in text_chunks(batch):
+            for _, _, data, offsets in text_chunks(batch, size=1 << 21):
                 grams, heads = _grams(data, offsets)
                 codes, grams = pd.factorize(grams)
                 columns["score"].append(np.add.reduceat(model.value.log10(grams)[codes], heads))

@@ -5,9 +5,9 @@ Each set is ordered with the corpus's common shingles last, and only its first f
 prefix) are indexed: sets that link must share one of those. The index lists are worked through in
 two steps, so that a group of thousands of near copies never has all its pairs made:
 
-1. Every set in a list is compared with one set of that list, its pivot. The links found join most
-   groups of near copies already.
-2. Pairs of other sets in a list are compared only if they are still in different groups. Lists are
+1. Each list has one set as its pivot. Every set is compared with the pivot that it shares most lists
+   with. The links found join most groups of near copies already.
+2. Other pairs of a list are compared only if they are still in different groups. Lists are
    cut into blocks by set size, and blocks that can't match are skipped, as are pairs whose position
    in the list leaves too few shingles to share. What a pair's sets have in common with their pivot
    bounds their own similarity (Jaccard distance obeys the triangle inequality), so answers already
@@ -52,7 +52,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sets = stored(
         docs.mapInArrow(
             partial(_prefixes, words=words, percent=percent, common=common),
-            "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, profile array<int>",
+            "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, profile array<smallint>",
         ),
         "shingle-prefixes",
     )
@@ -66,12 +66,16 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     postings = stored(postings, "shared-shingles")
 
-    near_pivot = postings.where(_can_link("size", "place", "pivot_size", "pivot_place", percent))
-    compared = _compare(near_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes, docs, words, percent)
+    near_pivot = stored(
+        postings.where(_can_link("size", "place", "pivot_size", "pivot_place", percent)).groupBy("node", "pivot").count(), "pivot-pairs"
+    )
+    nearest = near_pivot.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    compared = _compare(nearest.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes, docs, words, percent)
     links = compared.where(_links(percent)).select("a", "b")
     groups = connected_components(links)
-    rest = _compare(_pairs_between_groups(postings, groups, compared, percent), nodes, docs, words, percent)
-    rest = rest.where(_links(percent)).select("a", "b")
+    others = _apart(near_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b")), groups).join(compared, ["a", "b"], "left_anti")
+    rest = others.union(_pairs_between_groups(postings, groups, compared, percent))
+    rest = _compare(rest, nodes, docs, words, percent).where(_links(percent)).select("a", "b")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
     return _label(sets, groups)
@@ -155,14 +159,20 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
                 if new:
                     met.add(node)
                 prefixes.append(own[: len(own) - (percent * len(own) + 99) // 100 + 1].view(np.int64) if new else None)
-                profiles.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64) if new else None)
+                profiles.append(_profile(own) if new else None)
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
             "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())), "profile": pa.array(profiles, pa.list_(pa.int32())),
+            "prefix": pa.array(prefixes, pa.list_(pa.int64())), "profile": pa.array(profiles, pa.list_(pa.int16())),
         })
 
 
+def _profile(shingles: np.ndarray) -> np.ndarray | None:
+    """How many shingles begin with each byte; None if a count is too large for the column."""
+    count = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256)
+    return count.astype(np.int16) if count.max() < 1 << 15 else None
+
+
 def _with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by shingle and node, each list's sets beyond its first, beside that first one.
 
@@ -194,13 +204,14 @@ def _with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """For each distinct pair a, b that may link: both set sizes and how many shingles they share.
 
-    A set's profile counts its shingles by the first bits of their hashes. Two sets can't share more
+    A set's profile counts its shingles by the first byte of their hashes. Two sets can't share more
     than the lesser count in each place, which rules out most pairs before any full set is built.
     """
     one, two = (nodes.select(F.col("node").alias(c), F.col("profile").alias(f"{c}_profile")) for c in "ab")
     likely = pairs.distinct().join(one, "a").join(two, "b").where(
-        "aggregate(zip_with(a_profile, b_profile, (x, y) -> array(least(x, y), x + y)), array(0, 0), "
-        f"(s, x) -> array(s[0] + x[0], s[1] + x[1]), s -> {100 + percent}L * s[0] >= {percent}L * s[1])"
+        "a_profile is null or b_profile is null or "
+        f"{100 + percent}L * aggregate(zip_with(a_profile, b_profile, (x, y) -> least(x, y)), 0L, (s, x) -> s + x) >= "
+        f"{percent}L * (aggregate(a_profile, 0L, (s, x) -> s + x) + aggregate(b_profile, 0L, (s, x) -> s + x))"
     )
     likely = stored(likely.select("a", "b"), "likely-pairs")
     if likely.isEmpty():
@@ -232,6 +243,13 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int)
     return built.join(wanted, "row_key").groupBy("node").agg(F.first("members").alias("members"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs a, b that are in different groups."""
+    one, two = (groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in "ab")
+    apart = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+    return pairs.join(one, "a", "left").join(two, "b", "left").where(apart).select("a", "b")
+
+
 def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list's sets, neither its pivot, that may link and are in different groups so far."""
     distance = (1 - F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("distance")
