@@ -48,13 +48,14 @@ PAIRS = [
     ("stream_late_rows", "late_trip_rows"),
     ("stream_clean_trips", "clean_trips"),
     ("stream_ingest_trip_csv", "ingest_trip_csv"),
+    ("stream_route_counts", "popular_routes"),
 ]
 
 
 def test_streams_resume_and_match_batch(spark, growing):
     data, arrive = growing
     arrive(True)
-    for stream_name, _ in PAIRS + [("stream_dedup_trips", None)]:
+    for stream_name, _ in PAIRS + [("stream_dedup_trips", None), ("stream_pickup_zone_counts", None)]:
         getattr(stream_runs, stream_name)(spark, data, max_files_per_trigger=1).count()
     arrive(False)
     for stream_name, batch_name in PAIRS:
@@ -62,6 +63,8 @@ def test_streams_resume_and_match_batch(spark, growing):
         want, want_cols = rows_of_spark(getattr(jobs, batch_name)(spark, data))
         assert cols == want_cols, stream_name
         assert diff(got, want) == ([], []), stream_name
+    zones = {r.zone: r.n_trips for r in jobs.fit_pickup_zones(spark, data).collect()}
+    assert {r.zone: r.n_trips for r in stream_runs.stream_pickup_zone_counts(spark, data).collect()} == zones
     dedup = stream_runs.stream_dedup_trips(spark, data, max_files_per_trigger=1)
     records = spark.read.parquet(os.path.join(data, "trip_records.parquet"))
     assert diff(rows_of_spark(dedup)[0], rows_of_spark(records.distinct())[0]) == ([], [])

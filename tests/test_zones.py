@@ -158,11 +158,12 @@ def test_zone_catalog_refresh_matches_new_zones_to_saved_ones(spark, tiny):
 
     saved = {(r.side, r.zone) for r in jobs.name_zone_centres(spark, tiny).collect()}
     rows = jobs.zone_catalog_refresh(spark, tiny).collect()
-    assert rows
+    fresh = [(r.side, r.zone) for r in rows if r.zone is not None]
+    assert sorted(fresh) == sorted((side, zone) for side in ("pickup", "dropoff") for zone in range(12))
+    assert {(r.side, r.saved_zone) for r in rows} == saved
     for r in rows:
-        assert (r.side, r.saved_zone) in saved
-        assert r.moved_miles >= 0
-        assert r.renamed == (r.area != r.saved_area if r.area is not None and r.saved_area is not None
-                             else (r.area is None) != (r.saved_area is None))
-    areas = [r.area for r in rows]
-    assert len(areas) == len(set(areas))
+        if r.zone is None:
+            assert r.moved_miles is None and r.renamed is None
+        else:
+            assert r.moved_miles >= 0
+            assert r.renamed == (r.area != r.saved_area)

@@ -7,16 +7,18 @@ the shared folder for every later job; see :mod:`tripzones.plans.workspace`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzones.operators import approx, cleaning, geocode, profiling, quality, quantiles, reports, zones
 from tripzones.operators.enrich import enrich_trips as enrich, zone_names
 from tripzones.plans import steps
-from tripzones.plans.workspace import input_files, saved_table
+from tripzones.plans.workspace import artifact_path, input_files, is_saved, saved_table
 from tripzones.schema import COORDINATE_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS, SIDES, SOURCE_FILE
 from tripzones.sources import csv_lines, tables
-
+from tripzones.sources.sinks import write_report
 
 
 # ---------------------------------------------------------------- shared steps
@@ -34,6 +36,26 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.gazetteer(spark, data_dir)
 
 
+def _report_key(spark: SparkSession, data_dir: str, named: bool) -> tuple:
+    """What a report is made from: the trips and, where it names places, the gazetteer."""
+    key = (_records_key(spark, data_dir), cleaning.PICKUP_BOX, cleaning.DROPOFF_BOX)
+    return (*key, tuple(input_files(_places(spark, data_dir))), steps.K, steps.SEED, steps.RESTARTS) if named else key
+
+
+def report_path(spark: SparkSession, data_dir: str, name: str, named: bool = False) -> str:
+    """Folder of the CSV that the report job ``name`` writes."""
+    return artifact_path(spark, f"reports/{name}", *_report_key(spark, data_dir, named))
+
+
+def _written(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame], named: bool = False) -> DataFrame:
+    """Compute a small report once, write it as a CSV with a header, and return it in order."""
+    table = saved_table(spark, f"report-tables/{name}", _report_key(spark, data_dir, named), lambda: build().coalesce(1))
+    path = report_path(spark, data_dir, name, named)
+    if not is_saved(spark, path):
+        write_report(table, path)
+    return table
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips inside both coordinate boxes with the flag filled, saved for reuse."""
     return steps.saved_clean(spark, _records(spark, data_dir))
@@ -61,10 +83,14 @@ def name_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with cells, zones, areas, postcodes, weekday, duration and cost."""
-    records = _records(spark, data_dir)
-    centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
-    names = zone_names(steps.saved_name_rows(spark, records, _places(spark, data_dir)))
-    return enrich(clean_trips(spark, data_dir), centres, names)
+
+    def build() -> DataFrame:
+        records = _records(spark, data_dir)
+        centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
+        names = zone_names(steps.saved_name_rows(spark, records, _places(spark, data_dir)))
+        return enrich(clean_trips(spark, data_dir), centres, names)
+
+    return saved_table(spark, "enriched", _report_key(spark, data_dir, named=True), build)
 
 
 # ---------------------------------------------------------------- profiles and cleaning
@@ -77,17 +103,18 @@ def count_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality report of the raw trips: n, mean, deviation and range of every non-time column."""
-    return profiling.profile(_records(spark, data_dir))
+    return _written(spark, data_dir, "profile_raw_trips", lambda: profiling.profile(_records(spark, data_dir)))
 
 
 def profile_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same quality report over the cleaned trips."""
-    return profiling.profile(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "profile_clean_trips", lambda: profiling.profile(clean_trips(spark, data_dir)))
 
 
 def box_filter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the coordinate boxes drop, unchanged, with the first bound each breaks."""
-    return cleaning.box_filter_quarantine(_records(spark, data_dir))
+    key = _report_key(spark, data_dir, named=False)
+    return saved_table(spark, "quarantine", key, lambda: cleaning.box_filter_quarantine(_records(spark, data_dir)))
 
 
 def coordinate_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +253,8 @@ def zone_catalog_refresh(spark: SparkSession, data_dir: str, months: int = 3) ->
     since = f"{month_index // 12:04d}-{month_index % 12 + 1:02d}-01 00:00:00"
     recent = clean.where(F.col("pickup_datetime") >= F.lit(since).cast("timestamp_ntz"))
     fitted = {s: zones.fit_zones(recent, s, k=steps.K, restarts=steps.RESTARTS, seed=steps.SEED).zones for s in SIDES}
-    fresh = geocode.zone_catalog(geocode.name_zone_centres(fitted, _places(spark, data_dir)))
+    fresh = geocode.name_zone_centres(fitted, _places(spark, data_dir)).withColumnsRenamed(
+        {"center_lon": "longitude", "center_lat": "latitude"})
     saved_named = name_zone_centres(spark, data_dir)
     parts = []
     for side in SIDES:
@@ -234,19 +262,20 @@ def zone_catalog_refresh(spark: SparkSession, data_dir: str, months: int = 3) ->
         ref = saved_named.where(F.col("side") == side).select(
             F.col("zone").alias("saved_zone"), F.col("area").alias("saved_area"),
             F.col("center_lon").alias("saved_longitude"), F.col("center_lat").alias("saved_latitude"))
-        # at most k saved zones per side: a proven-small broadcast
         parts.append(
             fresh.where(F.col("side") == side)
             .withColumn("saved_zone", zones.nearest_zone("longitude", "latitude", centres))
-            .join(F.broadcast(ref), "saved_zone", "left")
+            .join(ref, "saved_zone", "full")
+            .withColumn("side", F.lit(side))
         )
     out = parts[0].unionByName(parts[1])
     moved = great_circle_miles("latitude", "longitude", "saved_latitude", "saved_longitude")
     return out.select(
         "side", "zone", "longitude", "latitude", "area", "postcode", "saved_zone", "saved_area",
         moved.alias("moved_miles"),
-        (~F.col("area").eqNullSafe(F.col("saved_area"))).alias("renamed"),
-    ).orderBy(F.col("side").desc(), "zone")
+        F.when(F.col("zone").isNotNull() & F.col("saved_zone").isNotNull(), ~F.col("area").eqNullSafe(F.col("saved_area")))
+        .alias("renamed"),
+    ).orderBy(F.col("side").desc(), F.col("zone").asc_nulls_last(), "saved_zone")
 
 
 def parse_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +285,7 @@ def parse_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named zones, pickups then drop-offs, keeping the first zone per area label."""
-    return geocode.zone_catalog(name_zone_centres(spark, data_dir))
+    return _written(spark, data_dir, "zone_catalog", lambda: geocode.zone_catalog(name_zone_centres(spark, data_dir)), named=True)
 
 
 def geocode_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,27 +301,27 @@ def geocode_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pickup weekday (Monday 1)."""
-    return reports.rides_by_weekday(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "rides_by_weekday", lambda: reports.rides_by_weekday(clean_trips(spark, data_dir)))
 
 
 def rides_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pickup date, in date order."""
-    return reports.rides_by_date(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "rides_by_date", lambda: reports.rides_by_date(clean_trips(spark, data_dir)))
 
 
 def rides_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per pickup hour, busiest first."""
-    return reports.rides_by_hour(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "rides_by_hour", lambda: reports.rides_by_hour(clean_trips(spark, data_dir)))
 
 
 def duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ride duration in minutes per pickup hour, longest first."""
-    return reports.duration_by_hour(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "duration_by_hour", lambda: reports.duration_by_hour(clean_trips(spark, data_dir)))
 
 
 def duration_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ride duration in minutes per pickup weekday, longest first."""
-    return reports.duration_by_weekday(clean_trips(spark, data_dir))
+    return _written(spark, data_dir, "duration_by_weekday", lambda: reports.duration_by_weekday(clean_trips(spark, data_dir)))
 
 
 def rides_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +374,7 @@ def approx_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per directed route between different named areas, busiest first."""
-    return reports.popular_routes(enrich_trips(spark, data_dir))
+    return _written(spark, data_dir, "popular_routes", lambda: reports.popular_routes(enrich_trips(spark, data_dir)), named=True)
 
 
 def top_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,12 +384,12 @@ def top_popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_stats_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration, distance, fare and cost per route and pickup weekday."""
-    return reports.route_stats_by_weekday(enrich_trips(spark, data_dir))
+    return _written(spark, data_dir, "route_stats_by_weekday", lambda: reports.route_stats_by_weekday(enrich_trips(spark, data_dir)), named=True)
 
 
 def route_stats_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean duration, distance, fare and cost per route and pickup hour."""
-    return reports.route_stats_by_hour(enrich_trips(spark, data_dir))
+    return _written(spark, data_dir, "route_stats_by_hour", lambda: reports.route_stats_by_hour(enrich_trips(spark, data_dir)), named=True)
 
 
 def zone_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripzones.operators import cleaning, quality, reports, zones
 from tripzones.operators.enrich import enrich_trips, zone_names
 from tripzones.plans import steps
-from tripzones.plans.workspace import artifact_path, path_exists
+from tripzones.plans.workspace import artifact_path, key_of, path_exists
 from tripzones.schema import RECORD_COLUMNS, RECORD_SCHEMA, SIDES, TRIP_COLUMNS
 from tripzones.sources import tables
 from tripzones.sources import csv_lines
@@ -110,27 +110,35 @@ def stream_late_rows(spark: SparkSession, data_dir: str, max_files_per_trigger:
 def stream_pickup_zone_counts(spark: SparkSession, data_dir: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running trips per saved pickup zone."""
+    # The stream counts cells, which never change; zones are looked up when the counts are read, so
+    # a new fit applies to all trips at once.
+    cells = _aggregate(spark, data_dir, "pickup_cell_counts", _cell_counts, ["cell_lon", "cell_lat"], max_files_per_trigger)
     centres = steps.saved_centres(spark, tables.trip_records(spark, data_dir), "pickup")
+    zone = zones.nearest_zone("cell_lon", "cell_lat", centres).alias("zone")
+    return cells.groupBy(zone).agg(F.sum("n_trips").alias("n_trips")).orderBy("zone")
 
-    def build(stream):
-        cells = stream.select(
-            zones.nearest_zone(F.round("pickup_longitude", 3), F.round("pickup_latitude", 3), centres).alias("zone")
-        )
-        return cells.groupBy("zone").agg(F.count(F.lit(1)).alias("n_trips"))
 
-    return _aggregate(spark, data_dir, "pickup_zone_counts", build, ["zone"], max_files_per_trigger)
+def _cell_counts(stream: DataFrame) -> DataFrame:
+    return stream.groupBy(
+        F.round("pickup_longitude", 3).alias("cell_lon"), F.round("pickup_latitude", 3).alias("cell_lat")
+    ).agg(F.count(F.lit(1)).alias("n_trips"))
 
 
 def stream_route_counts(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running trips per directed named route, with saved zones and names."""
+    """Running trips per directed named route, with saved zones and names.
+
+    Progress belongs to one set of zones and names: after a new fit the stream starts over.
+    """
     records = tables.trip_records(spark, data_dir)
     centres = {s: steps.saved_centres(spark, records, s) for s in SIDES}
-    names = zone_names(steps.saved_name_rows(spark, records, tables.gazetteer(spark, data_dir)))
+    rows = steps.saved_name_rows(spark, records, tables.gazetteer(spark, data_dir))
+    names = zone_names(rows)
+    version = key_of(centres, sorted(map(str, rows.collect())))
 
     def build(stream):
         return reports.popular_routes(enrich_trips(stream, centres, names))
 
-    return _aggregate(spark, data_dir, "route_counts", build,
+    return _aggregate(spark, data_dir, f"route_counts/{version}", build,
                       [F.col("n_trips").desc(), *_asc("pickup_area", "dropoff_area")], max_files_per_trigger)
 
 

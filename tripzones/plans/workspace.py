@@ -5,8 +5,8 @@ are reused by many reports, so jobs save them as Parquet under the folder
 named by ``spark.checkpoint.dir`` -- the one folder every executor and the
 driver share -- keyed by the input files they were built from.  A table
 counts as saved only once its ``_SUCCESS`` marker exists, so a job killed
-mid-write rebuilds it on the next run.  Input files are taken as immutable:
-Spark writers always produce new file names, so changed inputs get new keys.
+mid-write rebuilds it on the next run.  A file's length and modification time
+are part of the key, so a table follows inputs that are replaced in place.
 """
 
 from __future__ import annotations
@@ -32,8 +32,24 @@ def shared_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def input_files(df: DataFrame) -> list[str]:
-    return sorted(df.inputFiles())
+def input_files(df: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of every file behind ``df``.
+
+    With all three in its key, a saved table is rebuilt when an input file is
+    replaced in place. Folders are listed once each, on the driver.
+    """
+    spark = df.sparkSession
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = [path_of(spark.sparkContext._jvm.java.net.URI(f)) for f in df.inputFiles()]
+    wanted = {f.toUri().getPath() for f in files}
+    found = []
+    for folder in {f.getParent().toString() for f in files}:
+        parent = path_of(folder)
+        for status in parent.getFileSystem(conf).listStatus(parent):
+            if (name := status.getPath().toUri().getPath()) in wanted:
+                found.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def key_of(*parts) -> str:

@@ -102,16 +102,25 @@ def _dedup_key(df: DataFrame) -> dict[str, Column]:
 
 
 def start_dedup(stream: DataFrame, out_dir: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """First copy of every distinct row to ``<out>/dedup``.
-
-    ``dropDuplicates`` without a watermark remembers every row key it has
-    seen, because copies may arrive at any distance; the key set lives in the
-    state store (use the RocksDB provider for large tables).
+    """One copy of every distinct row to ``<out>/dedup``.
+
+    Rows are grouped by all their values, so each task merges its own copies
+    before the shuffle and a row copied very often doesn't pile up in one
+    task. Copies may arrive at any distance: the state holds every distinct
+    row (use the RocksDB provider for large tables) and the times of its first
+    and latest batch. A row is let through in the batch where these are equal.
+    A batch that runs again keeps its time, so a restart changes nothing.
     """
-    cols = stream.columns
     keys = _dedup_key(stream)
-    firsts = stream.withColumns(keys).dropDuplicates(list(keys)).select(*cols)
-    return start_split(firsts, {"dedup": lambda b: b}, out_dir, checkpoint, **trigger)
+    seen = stream.withColumns(keys).withColumn("_seen", F.current_timestamp())
+    groups = seen.groupBy(*keys).agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_latest"))
+    rows = [F.col(f"_k_{c}").alias(c) for c in stream.columns]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.where("_first = _latest").select(*rows), f"{out_dir}/dedup", batch_id)
+
+    available_now, processing_time = trigger.get("available_now", True), trigger.get("processing_time")
+    return _writer(groups, checkpoint, "update", available_now, processing_time).foreachBatch(write).start()
 
 
 def start_aggregate(result: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
