@@ -26,8 +26,8 @@ _SYMBOL_BITS, _SYMBOLS = np.uint64(9), 257
 ORDER = 5
 #: N-grams that the trie holds at most (64 MB); beyond, the rarest are left to the shorter contexts.
 MODEL_GRAMS = 4_000_000
-#: Words whose counts every task holds (16 MB). The counts of rarer words are joined.
-COMMON_WORDS = 1_000_000
+#: Words whose counts every task holds (3 MB). The counts of rarer words are joined.
+COMMON_WORDS = 200_000
 _END_WORD = np.int64(0)
 
 
