@@ -33,7 +33,7 @@ from tripzones.llm.textbytes import (
 
 #: Most shingles that are ranked by how common they are; the others are ordered by hash.
 RANKED_SHINGLES = 1_000_000
-_BLOCK_BYTES = 1 << 25
+_BLOCK_BYTES = 1 << 24
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -117,7 +117,7 @@ def _common_shingles(docs: DataFrame, words: int, least: int = 4) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for _, shingles, _ in _hashed_shingles(batch, words, 1 << 22):
+            for _, shingles, _ in _hashed_shingles(batch, words, 1 << 20):
                 held.append(shingles)
                 size += len(shingles)
                 if size * 8 > _BLOCK_BYTES:
@@ -143,7 +143,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
     met: set[int] = set()
     for batch in batches:
         sizes, nodes, prefixes, profiles = [], [], [], []
-        for _, shingles, spans in _hashed_shingles(batch, words, 1 << 22):
+        for _, shingles, spans in _hashed_shingles(batch, words, 1 << 20):
             keys = shingles >> np.uint64(1)
             if len(sorted_common):
                 at = np.minimum(np.searchsorted(sorted_common, shingles), len(sorted_common) - 1)
@@ -236,7 +236,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int)
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_contain(bits.value, batch.column("row_key").to_numpy().view(np.uint64))))
-            members = [np.unique(shingles[a:b]).view(np.int64) for _, shingles, spans in _hashed_shingles(batch, words, 1 << 22) for a, b in spans.tolist()]
+            members = [np.unique(shingles[a:b]).view(np.int64) for _, shingles, spans in _hashed_shingles(batch, words, 1 << 20) for a, b in spans.tolist()]
             yield pa.record_batch({"row_key": batch.column("row_key"), "members": pa.array(members, pa.list_(pa.int64()))})
 
     built = docs.select("row_key", "text").mapInArrow(build, "row_key long, members array<long>")
