@@ -34,8 +34,8 @@ class ChatTemplate:
         """Text segments and whether each is learned from. Only a text itself ever is, not its marks."""
         found = []
         for role, text in turns:
-            found.append((self.begin + _escaped(self.names.get(role, f"={role}")) + self.after_role, False))
-            found.append((_escaped(text), role in self.learned))
+            found.append((self.begin + self._escaped(self.names.get(role, f"={role}"), 3) + self.after_role, False))
+            found.append((self._escaped(text, 2), role in self.learned))
             found.append((self.end, False))
         return found
 
@@ -45,10 +45,22 @@ class ChatTemplate:
         found = []
         for turn in formatted.split(self.end)[:-1]:
             name, _, text = turn.removeprefix(self.begin).partition(self.after_role)
-            name = unescaped(name)
-            found.append((roles[name] if name in roles else name[1:], unescaped(text)))
+            name = self.unescaped(name)
+            found.append((roles[name] if name in roles else name[1:], self.unescaped(text)))
         return found
 
+    def _escaped(self, text: str, marks: int) -> str:
+        """Replace the first character of the end, begin and role marks by a backslash and a digit, so that no text holds a mark."""
+        text = text.replace("\\", "\\0")
+        for code, mark in enumerate((self.end, self.begin, self.after_role)[:marks], 1):
+            text = text.replace(mark[0], f"\\{code}")
+        return text
+
+    def unescaped(self, text: str) -> str:
+        """A text as it was before it was formatted."""
+        characters = "\\" + self.end[0] + self.begin[0] + self.after_role[0]
+        return re.sub(r"\\(\d)", lambda match: characters[int(match[1])], text)
+
     def order_error(self, roles: list[str]) -> str | None:
         """The first turn that the state machine refuses, or None."""
         state = ""
@@ -59,15 +71,6 @@ class ChatTemplate:
         return None if state in self.last else f"ends with {state or 'no turn'}"
 
 
-def _escaped(text: str) -> str:
-    """Put a backslash before each character with which a mark could begin, so that no text holds a mark."""
-    return re.sub(r"([\\#<:])", r"\\\1", text)
-
-
-def unescaped(text: str) -> str:
-    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
-
-
 def format_conversations(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """One row per conversation: conv_id, segments (text, loss) and order_error (null where turns are in order).
 
@@ -105,7 +108,7 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate | None = Non
             yield pa.record_batch({
                 "conv_id": batch.column("conv_id"),
                 "turns": pa.array([[{"role": role, "text": text} for role, text in template.turns(x)] for x in joined], kind),
-                "learned": pa.array([[unescaped(x["text"]) for x in row if x["loss"]] for row in rows], pa.list_(pa.string())),
+                "learned": pa.array([[template.unescaped(x["text"]) for x in row if x["loss"]] for row in rows], pa.list_(pa.string())),
                 "formatted": pa.array(joined, pa.string()),
             })
 

@@ -252,7 +252,7 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
     """Pairs of a list's sets, neither its pivot, that may link and are in different groups so far."""
-    distance = (1 - F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("distance")
+    distance = (1 - F.try_divide("shared", F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("distance")
     known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), distance)
     rows = (
         postings.join(groups, "node", "left")
