@@ -120,7 +120,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {"gram": [], "word": []}
-        for _, _, data, offsets in text_chunks(batch, size=1 << 21):
+        for _, _, data, offsets in text_chunks(batch, size=1 << 20):
             ends = np.full(len(offsets) - 1, _END_WORD)
             words = np.concatenate([_word_hashes(data, offsets)[0], ends])
             for kind, keys in (("gram", _grams(data, offsets)[0].view(np.int64)), ("word", words)):
@@ -161,7 +161,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             columns = {c: [] for c in ("n_tokens", "n_known", "words", "score")}
             rare = []
-            for _, _, data, offsets in text_chunks(batch, size=1 << 21):
+            for _, _, data, offsets in text_chunks(batch, size=1 << 20):
                 grams, heads = _grams(data, offsets)
                 codes, grams = pd.factorize(grams)
                 columns["score"].append(np.add.reduceat(model.value.log10(grams)[codes], heads))

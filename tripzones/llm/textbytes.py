@@ -27,7 +27,7 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def text_chunks(
-    batch: pa.RecordBatch, column: str = "text", size: int = 1 << 22
+    batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of whole documents of about `size` bytes: first row, end row, bytes, offsets.
 
