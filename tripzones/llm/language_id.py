@@ -19,6 +19,8 @@ from tripzones.llm.textbytes import LOWER, mix, text_chunks
 
 #: Log probability of a byte trigram in text of no language: all of some 20,000 are as likely.
 _NO_LANGUAGE = -10.0
+#: Least log probability of any trigram, so that a key or a name can't outweigh the sentence around it.
+_RAREST = -11.0
 #: Trigrams are dependent on each other; a long text counts as so many independent ones.
 _MOST_EVIDENCE = 40
 _BUCKETS = 1 << 16
@@ -65,7 +67,7 @@ def train_trigrams(labelled: DataFrame, most_rows: int = 20_000) -> TrigramModel
     languages = sorted(counts["lang"].unique())
     table = np.full((len(languages), _BUCKETS), 0.1)
     table[counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), counts["bucket"].to_numpy(int)] += counts["n"]
-    return TrigramModel(languages, np.log(table / table.sum(1, keepdims=True)).astype(np.float32))
+    return TrigramModel(languages, np.maximum(np.log(table / table.sum(1, keepdims=True)), _RAREST).astype(np.float32))
 
 
 def _text_evidence(texts: DataFrame, model: TrigramModel) -> DataFrame:
