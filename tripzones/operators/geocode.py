@@ -1,8 +1,7 @@
 """Reverse geocoding against a gazetteer table, and zone naming.
 
-The live script this library replaces asked a web service for the address at
-each zone centre.  Here the service's answers are a table of places with their
-JSON payloads, and "the address at a point" is the nearest place by
+The answers of an address service are a table of places with their JSON
+payloads, and "the address at a point" is the nearest place by
 great-circle distance (ties to the smaller place id).
 
 Nearest-place search is an equi-join on a grid, never a cross join: for a
