@@ -4,13 +4,17 @@ A text's possible pieces form a lattice. A forward Viterbi pass finds the best s
 each position. The search then goes backward from the end with A*: what is left to the start has
 exactly that score, so segmentations come out best first and none is expanded in vain.
 
-Pieces never cross a blank, so each distinct word is a lattice of its own that is solved once per task.
+Pieces never cross a blank, so each distinct word is a lattice of its own that is solved once.
 """
 
 import heapq
 import math
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,109 +30,150 @@ class PieceLattice:
     rank their pieces but give no probabilities. Characters without a piece become their UTF-8 bytes.
     """
 
-    #: Distinct words that a task remembers at a time.
+    #: Distinct words that a task remembers at a time, and as many parts of words.
     MOST_WORDS = 500_000
 
     def __init__(self, model: bytes) -> None:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.surfaces, self.known, self.bytes = [b""] * len(pieces), {}, [0] * 256
-        self.words: dict[str, tuple[float, list[int], float, list[int]]] = {}
+        self.surfaces, self.bytes = [b""] * len(pieces), [0] * 256
+        self.known: dict[str, tuple[int, float]] = {}
+        self.words: dict[str, tuple[float, bytes, float]] = {}
+        self.parts: dict[str, tuple[float, bytes, float]] = {}
         for i in range(len(pieces)):
             if pieces.is_byte(i):
                 value = int(pieces.id_to_piece(i)[3:-1], 16)
                 self.bytes[value], self.surfaces[i] = i, bytes([value])
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
-                piece = pieces.id_to_piece(i)
-                self.surfaces[i] = piece.replace(_BLANK, " ").encode()
-                self.known[piece.replace(_BLANK, " ")] = (i, -math.log(i + 1))
-        self.longest = max(map(len, self.known))
+                piece = pieces.id_to_piece(i).replace(_BLANK, " ")
+                self.surfaces[i] = piece.encode()
+                self.known[piece] = (i, -math.log(i + 1))
+        #: Neighbouring characters that some piece holds. Between any others, every segmentation has a border.
+        self.joined = {piece[i : i + 2] for piece in self.known for i in range(len(piece) - 1)}
+        self.beginnings = {piece[:end] for piece in self.known for end in range(1, len(piece))}
         self.byte_score = -2 * math.log(len(pieces))
 
-    def _edges(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """For each end position, the pieces that end there: start, ids, score."""
-        edges: list[list] = [[] for _ in range(len(word) + 1)]
-        for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.longest) + 1):
-                if found := self.known.get(word[start:end]):
-                    edges[end].append((start, (found[0],), found[1]))
-        for end in range(1, len(word) + 1):
-            if not any(start == end - 1 for start, _, _ in edges[end]):
-                own = tuple(self.bytes[x] for x in word[end - 1].encode())
-                edges[end].append((end - 1, own, self.byte_score * len(own)))
-        return edges
+    def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, tuple[int, ...], float]]]]:
+        """Best score from the start to each position, and the pieces that end there: start, ids, score."""
+        size, known, beginnings = len(word), self.known, self.beginnings
+        edges: list[list] = [[] for _ in range(size + 1)]
+        forward = [0.0] + [-math.inf] * size
+        for start in range(size):
+            here = forward[start]
+            if word[start] not in known:
+                own = tuple(self.bytes[x] for x in word[start].encode())
+                edges[start + 1].append((start, own, self.byte_score * len(own)))
+                forward[start + 1] = max(forward[start + 1], here + self.byte_score * len(own))
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                if piece in known:
+                    i, score = known[piece]
+                    edges[end].append((start, (i,), score))
+                    if here + score > forward[end]:
+                        forward[end] = here + score
+                if piece not in beginnings:
+                    break
+        return forward, edges
 
     def best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The `n` best segmentations of a word, best first: score and piece ids."""
-        edges = self._edges(word)
-        forward = [0.0] + [-math.inf] * len(word)
-        for end in range(1, len(word) + 1):
-            forward[end] = max(forward[start] + score for start, _, score in edges[end])
+        forward, edges = self._forward(word)
         found: list[tuple[float, list[int]]] = []
-        queue = [(-forward[-1], 0, len(word), 0.0, ())]
-        serial = 0
+        # What a way from the end loses against the best one orders the queue.
+        queue, serial = [(0.0, 0, len(word), ())], 0
         while queue and len(found) < n:
-            cost, _, end, behind, path = heapq.heappop(queue)
-            if not end:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((-cost, ids))
-                continue
-            for start, ids, score in edges[end]:
-                serial += 1
-                heapq.heappush(queue, (-(forward[start] + score + behind), serial, start, behind + score, (ids, path)))
+            loss, _, end, path = heapq.heappop(queue)
+            while end:
+                # One piece loses nothing, so the way through it would come out of the queue next.
+                best, follow = forward[end], None
+                for start, ids, score in edges[end]:
+                    reached = forward[start] + score
+                    if follow is None and reached == best:
+                        follow = start, (ids, path)
+                    else:
+                        serial += 1
+                        heapq.heappush(queue, (loss + best - reached, serial, start, (ids, path)))
+                end, path = follow
+            ids = []
+            while path:
+                ids += path[0]
+                path = path[1]
+            found.append((forward[-1] - loss, ids))
         return found
 
-    def encode(self, text: str) -> tuple[list[int], float, float | None]:
-        """Ids and score of a text's best segmentation, and the second best one's score if there is one.
+    def _solve(self, word: str) -> tuple[float, bytes, float]:
+        """Score and ids (32 bits each) of a word's best segmentation, and what the second best one loses.
+
+        Parts that no piece connects are solved on their own, each distinct one once.
+        """
+        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
+        total, packed, least = 0.0, b"", math.inf
+        for begin, end in pairwise(cuts):
+            part = word[begin:end]
+            own = self.parts.get(part)
+            if own is None:
+                if len(self.parts) >= self.MOST_WORDS:
+                    self.parts.clear()
+                best = self.best(part, 2)
+                loss = best[0][0] - best[1][0] if len(best) > 1 else math.inf
+                own = self.parts[part] = (best[0][0], array("I", best[0][1]).tobytes(), loss)
+            total, packed, least = total + own[0], packed + own[1], min(least, own[2])
+        return total, packed, least
+
+    def encode(self, text: str) -> tuple[bytes, float, float | None]:
+        """Ids (32 bits each) and score of a text's best segmentation, and the second best one's score if there is one.
 
         The second best differs in one word: the one whose own second best loses least.
         """
-        ids: list[int] = []
-        total, least = 0.0, math.inf
+        if not text:
+            return b"", 0.0, None
         words = self.words
         first, *others = text.split(" ")
-        for word in [first, *(" " + x for x in others)] if first else [" " + x for x in others]:
-            own = words.get(word)
-            if own is None:
-                if len(words) >= self.MOST_WORDS:
-                    words.clear()
-                best = self.best(word, 2)
-                own = words[word] = (best[0][0], best[0][1], best[0][0] - best[1][0] if len(best) > 1 else math.inf)
-            ids += own[1]
-            total += own[0]
-            if own[2] < least:
-                least = own[2]
-        return ids, total, total - least if least < math.inf else None
+        own = [first, *[" " + x for x in others]] if first else [" " + x for x in others]
+        found = list(map(words.get, own))
+        if None in found:
+            if len(words) >= self.MOST_WORDS:
+                words.clear()
+            for i, word in enumerate(own):
+                if found[i] is None:
+                    found[i] = words.get(word) or words.setdefault(word, self._solve(word))
+        scores, ids, losses = zip(*found, strict=True)
+        total, least = sum(scores), min(losses)
+        return b"".join(ids), total, total - least if least < math.inf else None
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, character for character."""
         return b"".join(map(self.surfaces.__getitem__, ids)).decode()
 
 
-def _lattice(model_file: str) -> bytes:
+def _model(model_file: str) -> bytes:
     with open(model_file, "rb") as file:
         return file.read()
 
 
+@cache
+def _lattice(model: bytes) -> PieceLattice:
+    """One lattice for all tasks of a Python process, which so share the words they have solved."""
+    return PieceLattice(model)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode each row's text: doc_id, ids, score, second_score.
 
     `docs` needs doc_id and text; other columns are ignored. `model_file` is read on the driver. Null and
     empty texts have no ids and score 0; second_score is null where only one segmentation exists.
     """
-    model = docs.sparkSession.sparkContext.broadcast(_lattice(model_file))
+    model = docs.sparkSession.sparkContext.broadcast(_model(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model.value)
+        lattice = _lattice(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
                 encoded = [lattice.encode(text or "") for text in rows.column("text").to_pylist()]
                 ids, scores, seconds = zip(*encoded, strict=True)
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 yield pa.record_batch({
-                    "doc_id": rows.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32())),
+                    "doc_id": rows.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)),
                     "score": pa.array(scores, pa.float64()), "second_score": pa.array(seconds, pa.float64()),
                 })
 
@@ -138,10 +183,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add text, decoded from ids, to rows of `encode_pieces`. A null ids column gives an empty text."""
-    model = encoded.sparkSession.sparkContext.broadcast(_lattice(model_file))
+    model = encoded.sparkSession.sparkContext.broadcast(_model(model_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model.value)
+        lattice = _lattice(model.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
