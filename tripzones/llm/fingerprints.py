@@ -25,6 +25,8 @@ _POPULARITY = 16
 _FILTER_BITS, _FILTER_FEATURES, _BITS_EACH = 2048, 160, 5
 #: Entropy, in bits, at which windows say most about their document, and which ones say nothing.
 _RAREST_ENTROPY, _LEAST_ENTROPY = 4.4, 1.0
+_PRECISION = 1 << 20
+_NO_RANK = 65535
 
 
 def _window_entropies(data: np.ndarray) -> np.ndarray:
@@ -35,51 +37,59 @@ def _window_entropies(data: np.ndarray) -> np.ndarray:
         before[step:] += equal
         after[:-step] += equal
     n = np.arange(WINDOW + 1)
-    weight = n * np.log2(np.maximum(n, 1))
-    gain = np.diff(weight)
+    # Whole numbers add up exactly, so a window's entropy doesn't depend on what stands before it.
+    gain = np.diff(np.rint(n * np.log2(np.maximum(n, 1)) * _PRECISION).astype(np.int64))
     # A window's sum changes by what its new byte adds and by what the byte that leaves takes away.
     added, lost = np.cumsum(gain[before]), np.cumsum(gain[after])
-    total = added[WINDOW - 1 :].copy()
+    total = added[WINDOW - 1 :]
     total[1:] -= lost[: len(total) - 1]
-    return np.log2(WINDOW) - total / WINDOW
+    return np.log2(WINDOW) - total / (WINDOW * _PRECISION)
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the features in ascending order, and each one's document."""
-    sizes = np.diff(offsets)
+    """Starts of the features in ascending order, and each one's document.
+
+    A neighbourhood is a window and the 63 after it, as far as the document goes. No window of the next
+    document can win there, as a document's last 63 bytes start none.
+    """
     if len(data) < WINDOW:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     entropy = _window_entropies(data)
-    left = np.repeat(offsets[1:], sizes)[: len(entropy)] - np.arange(len(entropy))
-    rank = np.minimum(np.abs(entropy - _RAREST_ENTROPY) * 1000, 65000).astype(np.uint64)
-    rank[(entropy < _LEAST_ENTROPY) | (left < WINDOW)] = 65535
-    best = (rank << np.uint64(40)) | np.arange(len(rank), dtype=np.uint64)
+    whole = np.ones(len(data), bool)
+    for back in range(1, WINDOW):
+        whole[np.maximum(offsets[1:] - back, offsets[:-1])[offsets[1:] > offsets[:-1]]] = False
+    whole = whole[: len(entropy)]
+    rank = np.minimum(np.abs(entropy - _RAREST_ENTROPY) * 1000, _NO_RANK - 1).astype(np.int64)
+    rank[(entropy < _LEAST_ENTROPY) | ~whole] = _NO_RANK
+    best = np.full(len(rank) + WINDOW - 1, _NO_RANK << 40)
+    best[: len(rank)] = (rank << 40) | np.arange(len(rank))
     for step in (1, 2, 4, 8, 16, 32):
-        if len(best) > step:
-            best = np.minimum(best[:-step], best[step:])
-    winners = best[best >> np.uint64(40) < 65535] & np.uint64((1 << 40) - 1)
-    places, popularity = np.unique(winners.astype(np.int64), return_counts=True)
-    places = places[popularity >= _POPULARITY]
+        best = np.minimum(best[:-step], best[step:])
+    winners = best[whole & (best >> 40 < _NO_RANK)] & ((1 << 40) - 1)
+    popularity = np.bincount(winners, minlength=1)
+    places = np.flatnonzero(popularity >= _POPULARITY)
     return places, np.searchsorted(offsets, places, "right") - 1
 
 
 def _digests(texts: pa.Array) -> list[str]:
     found = []
-    for _, _, data, offsets in text_chunks(pa.record_batch({"text": texts}), size=1 << 20):
+    for _, _, data, offsets in text_chunks(pa.record_batch({"text": texts}), size=1 << 18):
         sums = running_hash(data)
-        # Each document is looked at alone, so that its neighbours can't change its fingerprint.
-        for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-            own = data[begin:end]
-            places, _ = _features(own, np.array([0, len(own)]))
-            hashes = np.unique(span_hash(sums, begin + places, begin + places + WINDOW), return_index=True)
-            hashes = hashes[0][np.argsort(hashes[1])]
-            if not len(hashes) and len(own):
-                hashes = span_hash(sums, np.array([begin]), np.array([end]))
-            filters = np.zeros((-(-len(hashes) // _FILTER_FEATURES), _FILTER_BITS), bool)
-            which = np.arange(len(hashes)) // _FILTER_FEATURES
-            for i in range(_BITS_EACH):
-                filters[which, (hashes >> np.uint64(11 * i)) % np.uint64(_FILTER_BITS)] = True
-            found.append(b64encode(np.packbits(filters).tobytes()).decode())
+        places, docs = _features(data, offsets)
+        features = pd.DataFrame({"doc": docs, "key": span_hash(sums, places, places + WINDOW)}).drop_duplicates()
+        # A document without features has one: its whole text.
+        bare = np.setdiff1d(np.flatnonzero(np.diff(offsets)), docs)
+        rest = pd.DataFrame({"doc": bare, "key": span_hash(sums, offsets[bare], offsets[bare + 1])})
+        features = pd.concat([features, rest]).sort_values("doc", kind="stable")
+        docs, keys = features["doc"].to_numpy(), features["key"].to_numpy()
+        n = np.bincount(docs, minlength=len(offsets) - 1)
+        heads = np.concatenate([[0], np.cumsum(-(-n // _FILTER_FEATURES))])
+        which = heads[docs] + (np.arange(len(docs)) - (np.cumsum(n) - n)[docs]) // _FILTER_FEATURES
+        filters = np.zeros((heads[-1], _FILTER_BITS), bool)
+        for i in range(_BITS_EACH):
+            filters[which, (keys >> np.uint64(11 * i)) % np.uint64(_FILTER_BITS)] = True
+        packed = np.packbits(filters, axis=1)
+        found += [b64encode(packed[a:b].tobytes()).decode() for a, b in zip(heads[:-1], heads[1:], strict=True)]
     return found
 
 
@@ -94,8 +104,12 @@ def with_fingerprints(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Texts that several rows or columns share are looked at once.
+            texts = pa.chunked_array([batch.column(text).cast(pa.large_string()).fill_null("") for text in names]).dictionary_encode().combine_chunks()
+            prints = pa.array(_digests(texts.dictionary), pa.string()).take(texts.indices)
             yield pa.record_batch(
-                {f.name: batch.column(f.name) for f in others} | {new: pa.array(_digests(batch.column(text)), pa.string()) for text, new in names.items()}
+                {f.name: batch.column(f.name) for f in others}
+                | {new: prints.slice(i * batch.num_rows, batch.num_rows) for i, new in enumerate(names.values())}
             )
 
     return df.select(*[f.name for f in others], *names).mapInArrow(
