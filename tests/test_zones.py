@@ -111,16 +111,21 @@ def test_enrichment_keeps_every_cleaned_trip(spark, sf001):
     assert routes + same == n
 
 
-def test_coarsened_search_reaches_the_same_zones(spark, sf001):
-    from tripzones.plans import jobs
-
-    cells = jobs.pickup_cell_counts(spark, sf001).persist(StorageLevel.MEMORY_AND_DISK)
-    full, _ = zones.fit_centres(cells, k=12, restarts=16)
-    merged, _ = zones.fit_centres(cells, k=12, restarts=16, max_points=400)
-    sse_full = sum(r.sse for r in zones.zone_table(cells, full).collect())
-    sse_merged = sum(r.sse for r in zones.zone_table(cells, merged).collect())
-    assert sse_merged == pytest.approx(sse_full, rel=1e-6)
-    cells.unpersist()
+def test_fit_keeps_no_cell_whose_move_would_pay(spark):
+    rnd = random.Random(8)
+    spots = [(rnd.uniform(0, 4), rnd.uniform(0, 4)) for _ in range(9)]
+    pts = {(round(rnd.gauss(x, 0.3), 2), round(rnd.gauss(y, 0.3), 2)): rnd.randint(1, 40) for x, y in spots for _ in range(60)}
+    cells = _cells(spark, [(x, y, n) for (x, y), n in pts.items()]).repartition(5).persist(StorageLevel.MEMORY_AND_DISK)
+    # A sample far smaller than the table must only change where the searches start.
+    best = zones.search_centres(cells, [6], sample_cells=60)[6]
+    assert best[0] == pytest.approx(zones.search_centres(cells, [6])[6][0], rel=1e-9)
+    rows = [(r.cell_lon, r.cell_lat, r.n_trips) for r in cells.collect()]
+    zone = [min(range(6), key=lambda z: (x - best[1][z][0]) ** 2 + (y - best[1][z][1]) ** 2) for x, y, _ in rows]
+    weight = [sum(n for (_, _, n), z in zip(rows, zone) if z == a) for a in range(6)]
+    for (x, y, n), a in zip(rows, zone):
+        far = [(x - cx) ** 2 + (y - cy) ** 2 for cx, cy in best[1]]
+        leave = n * weight[a] / (weight[a] - n) * far[a] if weight[a] > n else 0
+        assert all(n * weight[b] / (weight[b] + n) * far[b] > leave - 2e-9 * best[0] for b in range(6) if b != a)
 
 
 def test_point_features_and_union_and_attach(spark):

@@ -7,10 +7,9 @@ is unchanged, while the fitted table shrinks from trips to cells.
 
 A single k-means run stops in a local optimum that depends on its seeding,
 and on these layouts it often does (two centres in one district, one centre
-spanning two).  :func:`fit_centres` therefore runs many seeded restarts as
-parallel tasks over a size-bounded copy of the weighted cells, keeps the
-cheapest, and refines it with Lloyd rounds over the full cell table, each
-round one distributed aggregation returning k rows.
+spanning two).  :func:`fit_centres` therefore runs many searches side by side
+and keeps the cheapest.  Each round is one distributed aggregation over all
+cells that serves every search and returns a row per search and zone.
 
 Zone ids are made repeatable: a k-means run numbers clusters by its seeding,
 so centres are renumbered by (longitude, latitude).
@@ -20,8 +19,11 @@ most k literals), never a join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,10 @@ from tripzones.functions.geo import snap_to_grid
 ZONE_SCHEMA = "zone int, center_lon double, center_lat double, n_trips bigint, sse double"
 DEFAULT_K = 12
 DEFAULT_SEED = 1
+#: A search at rest goes on if it costs at most this many times the cheapest one at rest.
+_PROMISING = 1.001
+#: Moves of single cells that save a smaller share of the cost aren't worth a round.
+_LEAST_GAIN = 1e-9
 
 
 def cell_counts(trips: DataFrame, side: str, digits: int = 3) -> DataFrame:
@@ -70,12 +76,6 @@ def nearest_zone(lon, lat, centres: list[tuple[int, float, float]]) -> Column:
     return F.when(pos > 0, F.element_at(ids, pos.cast("int")))
 
 
-def _squared_distance(lon, lat, cx: Column, cy: Column) -> Column:
-    dx = F.col(lon).cast("double") - cx
-    dy = F.col(lat).cast("double") - cy
-    return dx * dx + dy * dy
-
-
 @dataclass
 class ZoneFit:
     """Centres ordered by (longitude, latitude); ``zones`` is the zone table."""
@@ -85,53 +85,17 @@ class ZoneFit:
     cost: float
 
 
-def _means(cells: DataFrame, centres: list[tuple[int, float, float]]) -> list[tuple[int, float, float, int]]:
-    """Weighted mean cell and weight of each non-empty zone (at most k rows)."""
-    w = F.col("n_trips").cast("double")
-    rows = (
-        cells.withColumn("zone", nearest_zone("cell_lon", "cell_lat", centres))
-        .groupBy("zone")
-        .agg(
-            (F.sum(F.col("cell_lon").cast("double") * w) / F.sum(w)).alias("cx"),
-            (F.sum(F.col("cell_lat").cast("double") * w) / F.sum(w)).alias("cy"),
-            F.sum("n_trips").alias("n"),
-        )
-        .collect()
-    )
-    return sorted((r["zone"], r["cx"], r["cy"], r["n"]) for r in rows)
-
-
 def _renumber(points) -> list[tuple[int, float, float]]:
     ordered = sorted((float(cx), float(cy)) for cx, cy in points)
     return [(i, cx, cy) for i, (cx, cy) in enumerate(ordered)]
 
 
-def polish(cells: DataFrame, centres: list[tuple[int, float, float]], max_rounds: int = 50, tol: float = 1e-12):
-    """Lloyd rounds under our tie rule until the centres stop moving.
-
-    Each round is one aggregation over the cells returning at most k rows.
-    Empty zones disappear, so the result may have fewer centres.  Centres
-    that move less than ``tol`` degrees count as settled, so summation-order
-    noise in the last bits cannot keep the rounds going.
-    """
-    for _ in range(max_rounds):
-        means = _means(cells, centres)
-        new = _renumber((cx, cy) for _, cx, cy, _ in means)
-        moved = len(new) != len(centres) or any(
-            abs(a[1] - b[1]) > tol or abs(a[2] - b[2]) > tol for a, b in zip(new, centres))
-        centres = new
-        if not moved:
-            break
-    return centres
-
-
 def zone_table(cells: DataFrame, centres: list[tuple[int, float, float]]) -> DataFrame:
     """(zone, center_lon, center_lat, n_trips, sse) for the cells' assignment.
 
     One aggregation: centres are the weighted mean cell of each zone and
     ``sse`` the zone's share of the summed squared distance from trip cell to
-    the given centre -- the same point once the centres are converged means
-    (:func:`polish`).
+    the given centre -- the same point once the centres are converged means.
     """
     ordered = sorted(centres)
     zone = nearest_zone("cell_lon", "cell_lat", ordered)
@@ -155,232 +119,221 @@ def zone_table(cells: DataFrame, centres: list[tuple[int, float, float]]) -> Dat
     )
 
 
-def _restart_frame(max_rounds: int, max_moves: int = 30, candidates: int = 3, max_hartigan: int = 2000):
-    """Per-(k, seed) k-means over one group's weighted points (pandas in a task).
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (points[:, :1] - centres[:, 0]) ** 2 + (points[:, 1:] - centres[:, 1]) ** 2
+
 
-    Greedy k-means++ seeding (several candidates per step, the one that
-    lowers the cost most is kept), then Lloyd rounds until no point changes
-    zone, then single-cell moves that lower the exact cost (Hartigan), then
-    split-and-merge moves: drop one of the centres whose removal
-    costs least, split one of the costliest zones in two along its principal
-    axis, run Lloyd again, and keep the result when the cost falls.  The
-    moves undo the usual trap of two centres sharing one cluster while
-    another centre spans two.  Points are sorted first so a seed gives the
-    same answer whatever order the shuffle delivered them in.
+def _sampled_cells(cells: DataFrame, seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` cells, and the weight that each stands for.
+
+    A cell counts by its trips and by their squared distance from the overall
+    mean, as few far trips can need a zone of their own.  That over a random
+    number is its priority; the highest are kept, and a cell that was unlikely
+    to be kept stands for others too.  The random number is a hash of the
+    cell, so partitioning doesn't change the sample.
     """
-    import numpy as np
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        seed = int(pdf["seed"].iloc[0])
-        k = int(pdf["k"].iloc[0])
-        pdf = pdf.sort_values(["x", "y"], kind="mergesort")
-        X = pdf[["x", "y"]].to_numpy(dtype=float)
-        w = pdf["w"].to_numpy(dtype=float)
-        rng = np.random.default_rng(seed)
-        kk = min(k, len(X))
-        trials = 2 + int(np.log(kk))
-
-        def d2(c):
-            return ((X - c) ** 2).sum(axis=1)
-
-        def sq(C):
-            return ((X[:, None, :] - C[None, :, :]) ** 2).sum(axis=2)
-
-        rows = np.arange(len(X))
-
-        def hartigan(C, labels):
-            """Single-cell moves while one lowers the exact cost.
-
-            Moving a cell of weight v from zone a (weight Wa) to zone b
-            changes the cost by v*Wb/(Wb+v)*|x-cb|^2 - v*Wa/(Wa-v)*|x-ca|^2,
-            which accounts for both centres shifting; Lloyd only compares
-            distances to the unshifted centres.  A partition no move improves
-            also has every cell at its nearest centre.
-            """
-            kz = len(C)
-            W = np.bincount(labels, weights=w, minlength=kz)
-            S = np.zeros((kz, 2))
-            np.add.at(S, labels, w[:, None] * X)
-            for _ in range(max_hartigan):
-                Cc = S / W[:, None]
-                D = sq(Cc)
-                own = W[labels]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    leave = np.where(own > w, w * own / (own - w) * D[rows, labels], np.inf)
-                join = w[:, None] * W[None, :] / (W[None, :] + w[:, None]) * D
-                join[rows, labels] = np.inf
-                to = join.argmin(axis=1)
-                delta = join[rows, to] - leave
-                i = int(np.argmin(delta))
-                if not delta[i] < -1e-13 * max(float((w * D[rows, labels]).sum()), 1e-300):
-                    break
-                a, b = labels[i], to[i]
-                S[a] -= w[i] * X[i]
-                W[a] -= w[i]
-                S[b] += w[i] * X[i]
-                W[b] += w[i]
-                labels[i] = b
-            keep = [z for z in range(kz) if (labels == z).any()]
-            C = np.array([(w[labels == z] @ X[labels == z]) / w[labels == z].sum() for z in keep])
-            return C
-
-        def lloyd(C):
-            labels = None
-            for _ in range(max_rounds):
-                new = sq(C).argmin(axis=1)
-                if labels is not None and np.array_equal(new, labels):
-                    break
-                labels = new
-                keep = []
-                for z in range(len(C)):
-                    m = labels == z
-                    if m.any():
-                        keep.append((w[m] @ X[m]) / w[m].sum())
-                C = np.array(keep)
-            C = hartigan(C, sq(C).argmin(axis=1))
-            return C, float((w * sq(C).min(axis=1)).sum())
-
-        def split(m):
-            """Two centres for the points ``m`` along their principal axis."""
-            P, q = X[m], w[m]
-            mu = (q @ P) / q.sum()
-            cov = ((P - mu).T * q) @ (P - mu) / q.sum()
-            vals, vecs = np.linalg.eigh(cov)
-            step = np.sqrt(max(vals[-1], 0.0)) * vecs[:, -1]
-            pair = np.array([mu + step, mu - step])
-            for _ in range(20):
-                lab = ((P[:, None, :] - pair[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-                if lab.min() == lab.max():
-                    break
-                pair = np.array([(q[lab == j] @ P[lab == j]) / q[lab == j].sum() for j in (0, 1)])
-            return pair
-
-        centres = [X[rng.choice(len(X), p=w / w.sum())]]
-        closest = d2(centres[0])
-        for _ in range(1, kk):
-            pot = (w * closest).sum()
-            if pot <= 0:
-                break
-            cand = rng.choice(len(X), size=trials, p=(w * closest) / pot)
-            best = None
-            for ci in cand:
-                nc = np.minimum(closest, d2(X[ci]))
-                cost = (w * nc).sum()
-                if best is None or cost < best[0]:
-                    best = (cost, ci, nc)
-            centres.append(X[best[1]])
-            closest = best[2]
-        C, cost = lloyd(np.array(centres))
-        for _ in range(max_moves):
-            if len(C) < 3:
-                break
-            D = sq(C)
-            order = np.argsort(D, axis=1)
-            lab, d_first, d_second = order[:, 0], D[rows, order[:, 0]], D[rows, order[:, 1]]
-            removal = np.bincount(lab, weights=w * (d_second - d_first), minlength=len(C))
-            sse = np.bincount(lab, weights=w * d_first, minlength=len(C))
-            improved = False
-            for j in np.argsort(removal, kind="stable")[:candidates]:
-                for i in np.argsort(-sse, kind="stable")[:candidates]:
-                    m = lab == i
-                    if i == j or m.sum() < 2:
-                        continue
-                    trial = np.vstack([np.delete(C, [i, j], axis=0), split(m)])
-                    trial, trial_cost = lloyd(trial)
-                    if trial_cost < cost * (1 - 1e-12):
-                        C, cost, improved = trial, trial_cost, True
-                        break
-                if improved:
-                    break
-            if not improved:
-                break
-        return pd.DataFrame({"k": k, "seed": seed, "cost": cost, "cx": C[:, 0], "cy": C[:, 1]})
-
-    return run
-
-
-def _bounded_points(cells: DataFrame, max_points: int, n_cells: int | None = None) -> DataFrame:
-    """Weighted points for the restart search: the cells themselves, or cells
-    merged on a coarser grid until there are at most ``max_points``.
-
-    The grid bounds the size: a group never exceeds ``max_points`` rows, so a
-    restart task's memory does not grow with the trip count.
+    x, y, w = (F.col(c).cast("double") for c in ("cell_lon", "cell_lat", "n_trips"))
+    mean_x, mean_y, square = cells.agg(
+        F.sum(w * x) / F.sum(w), F.sum(w * y) / F.sum(w), F.sum(w * (x * x + y * y)) / F.sum(w)).first()
+    spread = max(square - mean_x**2 - mean_y**2, 1e-12)
+    chance = (F.pmod(F.xxhash64("cell_lon", "cell_lat", F.lit(seed)), F.lit(1 << 40)) + 1) / float(1 << 40)
+    share = w * (1 + ((x - mean_x) ** 2 + (y - mean_y) ** 2) / spread)
+    rows = (
+        cells.select(x.alias("x"), y.alias("y"), w.alias("w"), share.alias("share"), (share / chance).alias("priority"))
+        .orderBy(F.desc("priority"), "x", "y").limit(size + 1).collect()
+    )
+    table = np.array(rows)
+    least = table[size, 4] if len(table) > size else 0.0
+    table = table[:size]
+    return table[:, :2], table[:, 2] * np.maximum(1, least / table[:, 3])
+
+
+def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Starting centres from sampled cells: greedy k-means++, swaps, then a few mean steps.
+
+    A swap puts a far cell in place of the centre that is missed least, if
+    that lowers the cost.  It undoes the usual trap of two centres sharing
+    one cluster while another centre spans two.
     """
-    x, y, w = F.col("cell_lon").cast("double"), F.col("cell_lat").cast("double"), F.col("n_trips").cast("double")
-    pts = cells.select(x.alias("x"), y.alias("y"), w.alias("w"))
-    if (cells.count() if n_cells is None else n_cells) <= max_points:
-        pts._coarsened = False
-        return pts
-    step = 0.002
-    while True:
-        coarse = pts.groupBy(F.floor(F.col("x") / step).alias("gx"), F.floor(F.col("y") / step).alias("gy")).agg(
-            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
-            (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("y"),
-            F.sum("w").alias("w"),
-        ).select("x", "y", "w")
-        if coarse.count() <= max_points:
-            coarse._coarsened = True
-            return coarse
-        step *= 2
+    centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
+    nearest = _squared_distances(points, centres)[:, 0]
+    while len(centres) < k and (nearest > 0).any():
+        pull = weights * nearest
+        drawn = rng.choice(len(points), 2 + int(np.log(k)), p=pull / pull.sum())
+        left = np.minimum(nearest[:, None], _squared_distances(points, points[drawn]))
+        best = int((weights @ left).argmin())
+        centres, nearest = np.vstack([centres, points[drawn[best]]]), left[:, best]
+    far = _squared_distances(points, centres)
+    for _ in range(20 * k if 1 < len(centres) and nearest.any() else 0):
+        zone, (first, second) = far.argmin(axis=1), np.partition(far, 1, axis=1)[:, :2].T
+        pull = weights * first
+        cell = points[np.searchsorted(np.cumsum(pull), rng.random() * pull.sum())]
+        new = _squared_distances(points, cell[None])[:, 0]
+        kept = np.minimum(first, new)
+        missed = np.bincount(zone, weights * (np.minimum(second, new) - kept), len(centres))
+        if weights @ kept + missed.min() < pull.sum():
+            centres[missed.argmin()], far[:, missed.argmin()] = cell, new
+    for _ in range(20):
+        zone = _squared_distances(points, centres).argmin(axis=1)
+        total = np.bincount(zone, weights, len(centres))
+        sums = np.column_stack([np.bincount(zone, weights * points[:, i], len(centres)) for i in (0, 1)])
+        centres = sums[total > 0] / total[total > 0, None]
+    return centres
 
 
-def search_centres(cells: DataFrame, ks, restarts: int = 16, seed: int = DEFAULT_SEED,
-                   max_points: int = 200_000, max_rounds: int = 300,
-                   n_cells: int | None = None) -> tuple[dict[int, tuple[float, list]], bool]:
-    """Cheapest restart per k: {k: (cost, [(lon, lat), ...])}, and whether cells were merged.
-
-    All (k, seed) runs are groups of one ``groupBy(k, seed).applyInPandas``,
-    spread over the executors; each group holds a size-bounded copy of the
-    weighted points.  When the cells were not merged, costs are exact sums
-    over the cells and the centres are converged Lloyd solutions.
+@dataclass
+class _Search:
+    """One restart: its centres, and what the last rounds said about them."""
+
+    centres: np.ndarray
+    weights: np.ndarray | None = None  # of the zones, once their centres have settled
+    cost: float = np.inf
+    settled_cost: float = np.inf
+
+
+def _measure(cells: DataFrame, searches: dict[tuple[int, int], _Search]) -> dict[tuple[int, int], np.ndarray]:
+    """One pass over the cells for all searches: a row of sums for each zone.
+
+    Columns: weight, offset of the mean from the centre times weight (x, y),
+    squared distance, then the zone's best single-cell move: change of cost,
+    cell (x, y), its weight, and the zone it goes to.  Tasks add up their own
+    cells, so the shuffle moves searches x k rows a task.
+
+    A cell of weight v that moves from zone a to b changes the cost by
+    v*Wb/(Wb+v)*|x-cb|^2 - v*Wa/(Wa-v)*|x-ca|^2, which takes into account
+    that both centres follow.
     """
-    points = _bounded_points(cells, max_points, n_cells)
-    coarse = getattr(points, "_coarsened", False)
-    ks = sorted(set(int(k) for k in ks))
-    runs = (
-        points.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-        .withColumn("seed", F.explode(F.sequence(F.lit(seed), F.lit(seed + restarts - 1))))
-        .repartition(min(restarts * len(ks), 400), "k", "seed")
-        .groupBy("k", "seed")
-        .applyInPandas(_restart_frame(max_rounds), "k int, seed int, cost double, cx double, cy double")
+    keys = list(searches)
+    held = [(searches[key].centres, searches[key].weights) for key in keys]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((len(centres), 4)) for centres, _ in held]
+        moves = [np.tile([np.inf, 0, 0, 0, 0], (len(centres), 1)) for centres, _ in held]
+        for batch in batches:
+            x, y, w = (column.to_numpy() for column in batch.columns)
+            points, rows = np.column_stack([x, y]), np.arange(len(x))
+            for (centres, weights), total, best in zip(held, sums, moves, strict=True):
+                far = _squared_distances(points, centres)
+                zone = far.argmin(axis=1)
+                own = far[rows, zone]
+                for i, value in enumerate((w, w * (x - centres[zone, 0]), w * (y - centres[zone, 1]), w * own)):
+                    total[:, i] += np.bincount(zone, value, len(centres))
+                if weights is None:
+                    continue
+                rest = weights[zone] - w
+                leave = np.where(rest > 0, w * weights[zone] * own / np.where(rest > 0, rest, 1), 0)
+                join = w[:, None] * weights / (weights + w[:, None]) * far
+                join[rows, zone] = np.inf
+                target = join.argmin(axis=1)
+                change = join[rows, target] - leave
+                for i in np.flatnonzero(change < 0):
+                    best[zone[i]] = min(tuple(best[zone[i]]), (change[i], x[i], y[i], w[i], target[i]))
+        found = np.vstack([np.hstack(pair) for pair in zip(sums, moves, strict=True)])
+        sizes = [len(centres) for centres, _ in held]
+        yield pa.record_batch(
+            {"search": np.repeat(np.arange(len(held)), sizes), "zone": np.concatenate([np.arange(n) for n in sizes])}
+            | {name: np.ascontiguousarray(found[:, i]) for i, name in enumerate(names)}
+        )
+
+    names = ["w", "dx", "dy", "sse", "change", "x", "y", "v", "target"]
+    points = cells.select(*[F.col(c).cast("double") for c in ("cell_lon", "cell_lat", "n_trips")])
+    rows = (
+        points.mapInArrow(add_up, "search long, zone long, " + ", ".join(f"{name} double" for name in names))
+        .groupBy("search", "zone")
+        .agg(*[F.sum(name).alias(name) for name in names[:4]], F.min(F.struct(*names[4:])).alias("move"))
+        .collect()
     )
-    by_run: dict[tuple[int, int], tuple[float, list]] = {}
-    for r in runs.collect():
-        by_run.setdefault((r["k"], r["seed"]), (r["cost"], []))[1].append((r["cx"], r["cy"]))
+    found = {key: np.zeros((len(searches[key].centres), 9)) for key in keys}
+    for search, zone, *sums, move in rows:
+        found[keys[search]][zone] = [*sums, *move]
+    return found
+
+
+def _after_moves(centres: np.ndarray, weights: np.ndarray, moves: np.ndarray, least: float) -> np.ndarray | None:
+    """Centres after the best moves between separate pairs of zones, or None if no move gains ``least``."""
+    centres, used = centres.copy(), set()
+    for a in np.argsort(moves[:, 0], kind="stable"):
+        change, x, y, v, target = moves[a]
+        b = int(target)
+        if change < -least and not used & {a, b}:
+            cell = np.array([x, y])
+            centres[a] -= v * (cell - centres[a]) / (weights[a] - v)
+            centres[b] += v * (cell - centres[b]) / (weights[b] + v)
+            used |= {a, b}
+    return centres if used else None
+
+
+def _settle(cells: DataFrame, searches: dict[tuple[int, int], _Search]) -> dict[tuple[int, int], _Search]:
+    """Improve all searches, keyed by (k, number), until nothing lowers their cost.
+
+    Each round is one aggregation over the cells.  Centres go to their zones'
+    means; once they rest there, single cells change zones where that lowers
+    the cost.  Every step lowers the cost, so the rounds end by themselves.
+    Of searches of the same k that rest at the same place, one goes on, and
+    those that rest above the cheapest stop: moves of single cells gain little.
+    """
+    active, done, seen, least = dict(searches), {}, set(), {}
+    while active:
+        for key, found in _measure(cells, active).items():
+            now = active.pop(key)
+            weights, cost = found[:, 0], float(found[:, 3].sum())
+            if now.weights is not None:
+                after = _after_moves(now.centres, weights, found[:, 4:], _LEAST_GAIN * cost)
+                if after is None:
+                    done[key] = _Search(now.centres, weights, cost)
+                else:
+                    active[key] = _Search(after, settled_cost=cost)
+                continue
+            full = weights > 0
+            shift = found[full, 1:3] / weights[full, None]
+            if not full.all() or (np.abs(shift).max() > 1e-12 and cost < now.cost):
+                active[key] = _Search(now.centres[full] + shift, None, cost, now.settled_cost)
+                continue
+            place = (key[0], *np.round(now.centres[np.lexsort(now.centres.T)], 9).ravel())
+            if cost >= now.settled_cost:  # the last move gained nothing but rounding
+                done[key] = _Search(now.centres, weights, cost)
+            elif place not in seen and cost <= _PROMISING * least.get(key[0], np.inf):
+                seen.add(place)
+                least[key[0]] = min(cost, least.get(key[0], np.inf))
+                active[key] = _Search(now.centres, weights, cost, now.settled_cost)
+    return done
+
+
+def search_centres(cells: DataFrame, ks, restarts: int = 16, seed: int = DEFAULT_SEED,
+                   sample_cells: int = 2_000) -> dict[int, tuple[float, list]]:
+    """Cheapest centres found for each k: {k: (cost, [(lon, lat), ...])}.
+
+    Every k has ``restarts`` searches.  Only where they start comes from a
+    sample (of ``sample_cells`` cells); from there on each round covers all
+    cells, and the driver holds no more than the searches' centres.
+    """
+    points, weights = _sampled_cells(cells, seed, sample_cells)
+    starts = {
+        (k, i): _Search(_spread_centres(points, weights, k, np.random.default_rng([seed, i, k])))
+        for k in sorted({int(k) for k in ks}) for i in range(restarts)
+    }
     best: dict[int, tuple[float, list]] = {}
-    for (k, _), (cost, pts) in by_run.items():
-        cand = (cost, sorted(pts))
-        if k not in best or cand < best[k]:
-            best[k] = cand
-    return best, coarse
+    for (k, _), found in _settle(cells, starts).items():
+        candidate = (found.cost, sorted(map(tuple, found.centres.tolist())))
+        best[k] = min(best.get(k, candidate), candidate)
+    return best
 
 
-def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16, seed: int = DEFAULT_SEED,
-                max_points: int = 200_000, max_rounds: int = 300) -> tuple[list[tuple[int, float, float]], float]:
+def fit_centres(cells: DataFrame, k: int = DEFAULT_K, restarts: int = 16,
+                seed: int = DEFAULT_SEED) -> tuple[list[tuple[int, float, float]], float]:
     """Least-cost k-means centres of weighted cells, renumbered by position.
 
     ``cells`` is (cell_lon, cell_lat, n_trips) with non-null cells; the caller
-    persists it, since the search and the refinement rescan it.
-
-    1. Search: ``restarts`` independent greedy k-means++ / Lloyd runs as
-       parallel tasks (:func:`search_centres`).
-    2. Refine: Lloyd rounds over the full cell table, each one aggregation
-       returning at most k rows, until the centres stop moving.
-
-    With at most k distinct cells every cell is its own zone.  Empty input is
-    an error.
+    persists it, since every round rescans it.  With at most k distinct cells
+    every cell is its own zone.  Empty input is an error.
     """
-    n_cells = cells.count()
-    if n_cells == 0:
+    few = cells.select("cell_lon", "cell_lat").limit(k + 1).collect()
+    if not few:
         raise ValueError("cannot fit zones: no trips with cells")
-    if n_cells <= k:
-        pts = [(r["cell_lon"], r["cell_lat"]) for r in cells.collect()]
-        return _renumber(pts), 0.0
-    best, _ = search_centres(cells, [k], restarts, seed, max_points, max_rounds, n_cells=n_cells)
-    cost, pts = best[k]
-    centres = polish(cells, _renumber(pts))
-    return centres, cost
+    if len(few) <= k:
+        return _renumber(few), 0.0
+    cost, centres = search_centres(cells, [k], restarts, seed)[k]
+    return _renumber(centres), cost
 
 
 def side_cell_counts(trips: DataFrame, digits: int = 3) -> DataFrame:
@@ -437,8 +390,7 @@ def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFA
             digits: int = 3) -> DataFrame:
     """Least within-zone sum of squares for each k (at most k centres).
 
-    One restart search covers every k.  On merged cells the cheapest centres
-    of each k are refined over the full cell table first.
+    One search covers every k.
     """
     spark = trips.sparkSession
     cells = cell_counts(trips, side, digits).where(
@@ -450,14 +402,11 @@ def sweep_k(trips: DataFrame, side: str, ks, restarts: int = 8, seed: int = DEFA
         if n_cells == 0:
             raise ValueError("cannot fit zones: no trips with cells")
         big = [k for k in ks if k < n_cells]
-        best, coarse = search_centres(cells, big, restarts, seed, n_cells=n_cells) if big else ({}, False)
+        best = search_centres(cells, big, restarts, seed) if big else {}
         prev = None
         for k in sorted(ks):
             if k >= n_cells:
                 n_zones, sse = n_cells, 0.0
-            elif coarse:
-                stats = zone_table(cells, polish(cells, _renumber(best[k][1]))).collect()
-                n_zones, sse = len(stats), float(sum(r["sse"] for r in stats))
             else:
                 n_zones, sse = len(best[k][1]), float(best[k][0])
             # A solution with fewer centres is also one with at most k centres.
