@@ -164,7 +164,7 @@ def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, rng: np.ran
         best = int((weights @ left).argmin())
         centres, nearest = np.vstack([centres, points[drawn[best]]]), left[:, best]
     far = _squared_distances(points, centres)
-    for _ in range(20 * k if 1 < len(centres) and nearest.any() else 0):
+    for _ in range(8 * k if 1 < len(centres) and nearest.any() else 0):
         zone, (first, second) = far.argmin(axis=1), np.partition(far, 1, axis=1)[:, :2].T
         pull = weights * first
         cell = points[np.searchsorted(np.cumsum(pull), rng.random() * pull.sum())]
