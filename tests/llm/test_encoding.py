@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripzones.llm.byte_model import score_documents
+from tripzones.llm.byte_model import ByteModel, _grams, score_documents
 from tripzones.llm.chat import ChatTemplate, format_conversations, read_conversations
 from tripzones.llm.fingerprints import likeness, with_fingerprints
 from tripzones.llm.language_id import identify_languages, train_trigrams
@@ -88,6 +88,16 @@ def test_held_out_texts_like_the_training_texts_score_higher(docs):
     assert math.isclose(got[100].base_score, math.log10(len([i for i, _ in rows if i % 5]) + 1) - 5 * math.log10(total + distinct + 1))
 
 
+def test_scores_use_the_counts_of_all_ngrams(docs):
+    rows = [(i, f"the cat sat on the mat {i * i}") for i in range(40)] + [(100, "Žluťoučký kůň and the cat"), (101, ""), (102, None)]
+    grams = lambda text: _grams(np.frombuffer((text or "").encode(), np.uint8), np.array([0, len((text or "").encode())]))[0]
+    learned = np.concatenate([grams(text) for i, text in rows if i % 5])
+    model = ByteModel.from_counts(*np.unique(learned, return_counts=True))
+    for common in (0, 50, 10_000):
+        got = {r.doc_id: r.score for r in score_documents(docs(rows), F.col("doc_id") % 5 == 0, common).collect()}
+        assert all(math.isclose(got[i], model.log10(grams(text)).sum(), rel_tol=1e-9) for i, text in rows)
+
+
 def test_fingerprints_tell_edited_texts_from_others(docs):
     rng = np.random.default_rng(3)
     texts = [" ".join(map(str, rng.integers(0, 10**6, 400))) for _ in range(3)]

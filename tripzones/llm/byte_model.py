@@ -5,7 +5,10 @@ looked up in the longest context first. If it was never seen there, an escape is
 shorter context tried, without the bytes that the longer one has already ruled out. Each kind of byte
 seen in a context gives half a count to the escape.
 
-Texts are scored many at a time: equal n-grams of a batch have equal costs, so each is looked up once.
+What a byte costs depends on it and the bytes of context alone, so each distinct n-gram of the corpus is
+priced once. That takes only the counts of contexts with the same ending: tasks share the n-grams out by
+the last bytes of context, and all hold the counts of the shorter contexts. Texts then add up the prices of
+their n-grams. Every task holds the most frequent ones; the prices of the others are joined.
 """
 
 from collections.abc import Iterator
@@ -14,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +28,12 @@ from tripzones.llm.textbytes import LOWER, NOT_BLANK, running_hash, span_hash, t
 _SYMBOL_BITS, _SYMBOLS = np.uint64(9), 257
 #: Bytes of context.
 ORDER = 5
-#: N-grams that the trie holds at most (64 MB); beyond, the rarest are left to the shorter contexts.
-MODEL_GRAMS = 4_000_000
+#: Symbols of the n-grams that every task holds all counts of. UTF-8 has at most some 6 million of three bytes.
+_SHORT = 3
+#: N-grams whose prices every task holds (32 MB). The prices of rarer ones are joined.
+COMMON_GRAMS = 2_000_000
+#: N-grams that a task prices at a time, on average.
+_TASK_GRAMS = 500_000
 #: Words whose counts every task holds (3 MB). The counts of rarer words are joined.
 COMMON_WORDS = 200_000
 _END_WORD = np.int64(0)
@@ -44,10 +52,10 @@ class ByteModel:
     rest_kinds: list[np.ndarray]
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "ByteModel":
-        """Build the trie from counts of the longest n-grams. Shorter ones are their sums."""
-        model = cls([], [], [], [], [], [], [])
-        for n in range(1, ORDER + 2):
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, longest: int = ORDER + 1, shorter: "ByteModel | None" = None) -> "ByteModel":
+        """Build the trie from counts of n-grams of `longest` symbols. Shorter ones are their sums, or taken from `shorter`."""
+        model = cls(*(list(values) for values in vars(shorter).values())) if shorter else cls([], [], [], [], [], [], [])
+        for n in range(len(model.grams) + 1, longest + 1):
             keys, which = np.unique(grams & np.uint64((1 << 9 * n) - 1), return_inverse=True)
             own = np.bincount(which, counts, len(keys)) if len(keys) else np.zeros(0)
             contexts, first = np.unique(keys >> _SYMBOL_BITS, return_index=True)
@@ -118,14 +126,17 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words and n-grams of the training texts. N-grams of held-out texts are listed with a count of 0."""
     for batch in batches:
         found = {"gram": [], "word": []}
-        for _, _, data, offsets in text_chunks(batch, size=1 << 20):
-            ends = np.full(len(offsets) - 1, _END_WORD)
-            words = np.concatenate([_word_hashes(data, offsets)[0], ends])
-            for kind, keys in (("gram", _grams(data, offsets)[0].view(np.int64)), ("word", words)):
-                codes, keys = pd.factorize(keys)
-                found[kind].append((keys, np.bincount(codes, minlength=len(keys))))
+        learned = batch.filter(pc.invert(batch.column("held_out")))
+        for rows, weight in ((learned, 1), (batch.filter(batch.column("held_out")), 0)):
+            for _, _, data, offsets in text_chunks(rows, size=1 << 20):
+                codes, keys = pd.factorize(_grams(data, offsets)[0].view(np.int64))
+                found["gram"].append((keys, np.bincount(codes, minlength=len(keys)) * weight))
+                if weight:
+                    codes, keys = pd.factorize(np.concatenate([_word_hashes(data, offsets)[0], np.full(len(offsets) - 1, _END_WORD)]))
+                    found["word"].append((keys, np.bincount(codes, minlength=len(keys))))
         for kind, parts in found.items():
             if parts:
                 codes, keys = pd.factorize(np.concatenate([keys for keys, _ in parts]))
@@ -133,7 +144,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"kind": pa.array([kind] * len(keys)), "key": keys, "n": n})
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def gram_prices(counts: DataFrame) -> DataFrame:
+    """Add price, the log10 probability of the last symbol after the others, to distinct n-grams (key) with their counts (n)."""
+    short = counts.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 9 * _SHORT) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    grams, n = (short[c].to_numpy() for c in ("key", "n"))
+    shorter = counts.sparkSession.sparkContext.broadcast(ByteModel.from_counts(grams.view(np.uint64), n, _SHORT))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        keys, n = (table[c].to_numpy() for c in ("key", "n"))
+        grams = keys.view(np.uint64)
+        model = ByteModel.from_counts(grams[n > 0], n[n > 0], shorter=shorter.value)
+        for i in range(0, len(keys), 1 << 18):
+            own = slice(i, i + (1 << 18))
+            yield pa.record_batch({"key": keys[own], "n": n[own], "price": model.log10(grams[own])})
+
+    # All n-grams that share the last _SHORT symbols of context meet in one task.
+    parts = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), counts.count() // _TASK_GRAMS + 1)
+    ending = F.shiftrightunsigned("key", 9).bitwiseAND((1 << 9 * _SHORT) - 1)
+    return counts.select("key", "n").repartition(parts, ending).mapInArrow(price, "key long, n long, price double")
+
+
+def score_documents(docs: DataFrame, held_out: Column, common: int = COMMON_GRAMS) -> DataFrame:
     """Learn from the rows where `held_out` is false, and score all rows.
 
     `docs` needs doc_id and text; other columns are ignored. Returns doc_id, held_out, n_tokens (words and one
@@ -141,30 +176,35 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     of the text by single words (with one added to each count) and by the byte model.
 
     Null and empty texts consist of their end alone. A null `held_out` counts as true. If nothing is
-    left to learn from, the byte model gives every symbol the same probability.
+    left to learn from, the byte model gives every symbol the same probability. `common` is how many n-grams
+    tasks hold the prices of; scores don't depend on it.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
     counts = stored(
-        texts.where("not held_out").select("text").mapInArrow(_count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")),
+        texts.select("held_out", "text").mapInArrow(_count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")),
         "training-counts",
     )
     words = counts.where("kind = 'word'").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     context = docs.sparkSession.sparkContext
-    grams = _most_frequent(counts.where("kind = 'gram'"), MODEL_GRAMS)
-    model = context.broadcast(ByteModel.from_counts(grams[0].view(np.uint64), grams[1]))
-    common = context.broadcast(_most_frequent(words, COMMON_WORDS))
+    prices = stored(gram_prices(counts.where("kind = 'gram'").select("key", "n")), "gram-prices")
+    common_grams = context.broadcast(_most_frequent(prices, common, "price"))
+    common_words = context.broadcast(_most_frequent(words, COMMON_WORDS, "n"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, n = common.value
+        keys, n = common_words.value
         logs = np.log10(n + 1)
+        priced, price = common_grams.value
         for batch in batches:
             columns = {c: [] for c in ("n_tokens", "n_known", "words", "score")}
-            rare = []
+            rare, rare_grams = [], []
             for _, _, data, offsets in text_chunks(batch, size=1 << 20):
                 grams, heads = _grams(data, offsets)
                 codes, grams = pd.factorize(grams)
-                columns["score"].append(np.add.reduceat(model.value.log10(grams)[codes], heads))
+                at, known = _find(priced, grams.view(np.int64))
+                costs = np.where(known, price[at], 0) if len(price) else np.zeros(len(grams))
+                columns["score"].append(np.add.reduceat(costs[codes], heads))
+                rare_grams += _cut(grams.view(np.int64)[codes], ~known[codes], np.append(heads, len(codes)))
                 hashes, begins = _word_hashes(data, offsets)
                 begins = begins + np.arange(len(begins))
                 hashes = np.insert(hashes, begins[1:] - np.arange(1, len(begins)), _END_WORD)
@@ -172,32 +212,41 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 columns["n_tokens"].append(np.diff(begins))
                 columns["n_known"].append(np.add.reduceat(known.astype(np.int64), begins[:-1]))
                 columns["words"].append(np.add.reduceat(np.where(known, logs[at] if len(logs) else 0, 0), begins[:-1]))
-                rest = np.flatnonzero(~known)
-                cuts = np.searchsorted(rest, begins)
-                rare += [hashes[rest[a:b]] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                rare += _cut(hashes, ~known, begins)
             yield pa.record_batch(
                 {"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out")}
                 | {c: np.concatenate(x) if x else pa.array([], pa.int64() if c[0] == "n" else pa.float64()) for c, x in columns.items()}
-                | {"rare": pa.array(rare, pa.list_(pa.int64()))}
+                | {"rare": pa.array(rare, pa.list_(pa.int64())), "rare_grams": pa.array(rare_grams, pa.list_(pa.int64()))}
             )
 
-    scored = texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, words double, score double, rare array<long>")
+    scored = texts.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, words double, score double, rare array<long>, rare_grams array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
     rare = (
         scored.select("row", F.explode("rare").alias("key")).join(words, "key")
         .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_words"))
     )
-    return scored.join(rare, "row", "left").select(
+    rest = (
+        scored.select("row", F.explode("rare_grams").alias("key")).join(prices.select("key", "price"), "key")
+        .groupBy("row").agg(F.sum("price").alias("rare_score"))
+    )
+    return scored.join(rare, "row", "left").join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("words") + F.coalesce("rare_words", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, sorted, and counts of the `most` most frequent keys."""
-    table = counts.select("key", "n").orderBy(F.desc("n"), "key").limit(most).toArrow()
-    keys, n = (table[c].to_numpy() for c in ("key", "n"))
+def _cut(keys: np.ndarray, wanted: np.ndarray, begins: np.ndarray) -> list[np.ndarray]:
+    """The wanted keys of each document."""
+    places = np.flatnonzero(wanted)
+    cuts = np.searchsorted(places, begins)
+    return [keys[places[a:b]] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def _most_frequent(counts: DataFrame, most: int, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, sorted, and values of the `most` most frequent keys."""
+    table = counts.orderBy(F.desc("n"), "key").limit(most).select("key", value).toArrow()
+    keys, values = (table[c].to_numpy() for c in ("key", value))
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], values[order]
