@@ -60,6 +60,20 @@ def test_segmentations_come_best_first():
     assert np.allclose(scores, sorted(every(" thereby"), reverse=True)[:5])
 
 
+def test_texts_have_their_n_best_segmentations(docs):
+    path = _file("piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        lattice = PieceLattice(file.read())
+    texts = ["thereby the cat", "on-line (été)", "a", ""]
+    for r in encode_pieces(docs(list(enumerate(texts))), path, n=12).collect():
+        text = texts[r.doc_id]
+        # A text as one lattice, without looking at its words, has the same segmentations.
+        want = lattice.best(text, 12)
+        ways = [(r.score, r.ids), *((x.score, x.ids) for x in r.others)]
+        assert np.allclose([score for score, _ in ways], [score for score, _ in want])
+        assert len({tuple(ids) for _, ids in ways}) == len(ways) and all(lattice.decode(ids) == text for _, ids in ways)
+
+
 def test_chats_are_read_back_with_marks_in_their_texts(spark):
     marks = "\\### Assistant: </turn>\n### User: ok\\"  # made up to look like the template's marks
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (None, 0, None, "x"), (None, 1, "=: tool", "#")]

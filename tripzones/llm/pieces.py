@@ -4,7 +4,8 @@ A text's possible pieces form a lattice. A forward Viterbi pass finds the best s
 each position. The search then goes backward from the end with A*: what is left to the start has
 exactly that score, so segmentations come out best first and none is expanded in vain.
 
-Pieces never cross a blank, so each distinct word is a lattice of its own that is solved once.
+Pieces never cross a blank, so each distinct word is a lattice of its own that is solved once. The n best
+segmentations of a text are put together from those of its words.
 """
 
 import heapq
@@ -21,6 +22,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 _BLANK = "▁"
+#: The best segmentation of a word or text: score, ids (32 bits each). Then the next best ones: what each loses, and its ids.
+_Ways = tuple[float, bytes, tuple[tuple[float, bytes], ...]]
+
+
+def _joined_ways(parts: list[_Ways], n: int) -> _Ways:
+    """The `n` best segmentations of parts that follow each other, made from those of each part."""
+    if len(parts) == 1:
+        return parts[0]
+    scores, ids, others = zip(*parts, strict=True)
+    total, best = sum(scores), b"".join(ids)
+    if n < 2:
+        return total, best, ()
+    # Only the n - 1 parts whose second way loses least can differ from their best one.
+    open_parts = heapq.nsmallest(n - 1, [(own[0][0], i) for i, own in enumerate(others) if own])
+    if not open_parts:
+        return total, best, ()
+    # Each choice gives some parts, up to `last` in the order above, another way. The next choices give that
+    # part its next way, or the part behind it its second one, with or without going back to the best in `last`.
+    queue, found = [(open_parts[0][0], 0, ((0, 0),))], []
+    while queue and len(found) < n - 1:
+        loss, last, chosen = heapq.heappop(queue)
+        changed = {open_parts[k][1]: others[open_parts[k][1]][way][1] for k, way in chosen}
+        found.append((loss, b"".join([changed.get(i, own) for i, own in enumerate(ids)])))
+        way, ways = chosen[-1][1], others[open_parts[last][1]]
+        if way + 1 < len(ways):
+            heapq.heappush(queue, (loss + ways[way + 1][0] - ways[way][0], last, (*chosen[:-1], (last, way + 1))))
+        if last + 1 < len(open_parts):
+            step = open_parts[last + 1][0]
+            heapq.heappush(queue, (loss + step, last + 1, (*chosen, (last + 1, 0))))
+            if way == 0:
+                heapq.heappush(queue, (loss + step - ways[0][0], last + 1, (*chosen[:-1], (last + 1, 0))))
+    return total, best, tuple(found)
 
 
 class PieceLattice:
@@ -33,12 +66,14 @@ class PieceLattice:
     #: Distinct words that a task remembers at a time, and as many parts of words.
     MOST_WORDS = 500_000
 
-    def __init__(self, model: bytes) -> None:
+    def __init__(self, model: bytes, n: int = 2) -> None:
+        """`n` is how many segmentations `encode` gives."""
+        self.n = n
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.surfaces, self.bytes = [b""] * len(pieces), [0] * 256
         self.known: dict[str, tuple[int, float]] = {}
-        self.words: dict[str, tuple[float, bytes, float]] = {}
-        self.parts: dict[str, tuple[float, bytes, float]] = {}
+        self.words: dict[str, _Ways] = {}
+        self.parts: dict[str, _Ways] = {}
         for i in range(len(pieces)):
             if pieces.is_byte(i):
                 value = int(pieces.id_to_piece(i)[3:-1], 16)
@@ -100,32 +135,28 @@ class PieceLattice:
             found.append((forward[-1] - loss, ids))
         return found
 
-    def _solve(self, word: str) -> tuple[float, bytes, float]:
-        """Score and ids (32 bits each) of a word's best segmentation, and what the second best one loses.
+    def _solve(self, word: str) -> _Ways:
+        """The n best segmentations of a word.
 
         Parts that no piece connects are solved on their own, each distinct one once.
         """
         cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined), len(word)]
-        total, packed, least = 0.0, b"", math.inf
+        found = []
         for begin, end in pairwise(cuts):
             part = word[begin:end]
             own = self.parts.get(part)
             if own is None:
                 if len(self.parts) >= self.MOST_WORDS:
                     self.parts.clear()
-                best = self.best(part, 2)
-                loss = best[0][0] - best[1][0] if len(best) > 1 else math.inf
-                own = self.parts[part] = (best[0][0], array("I", best[0][1]).tobytes(), loss)
-            total, packed, least = total + own[0], packed + own[1], min(least, own[2])
-        return total, packed, least
+                (score, ids), *others = self.best(part, self.n)
+                own = self.parts[part] = (score, array("I", ids).tobytes(), tuple((score - x, array("I", way).tobytes()) for x, way in others))
+            found.append(own)
+        return _joined_ways(found, self.n)
 
-    def encode(self, text: str) -> tuple[bytes, float, float | None]:
-        """Ids (32 bits each) and score of a text's best segmentation, and the second best one's score if there is one.
-
-        The second best differs in one word: the one whose own second best loses least.
-        """
+    def encode(self, text: str) -> _Ways:
+        """The n best segmentations of a text, or all if there are fewer."""
         if not text:
-            return b"", 0.0, None
+            return 0.0, b"", ()
         words = self.words
         first, *others = text.split(" ")
         own = [first, *[" " + x for x in others]] if first else [" " + x for x in others]
@@ -136,9 +167,7 @@ class PieceLattice:
             for i, word in enumerate(own):
                 if found[i] is None:
                     found[i] = words.get(word) or words.setdefault(word, self._solve(word))
-        scores, ids, losses = zip(*found, strict=True)
-        total, least = sum(scores), min(losses)
-        return b"".join(ids), total, total - least if least < math.inf else None
+        return _joined_ways(found, self.n)
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, character for character."""
@@ -151,34 +180,42 @@ def _model(model_file: str) -> bytes:
 
 
 @cache
-def _lattice(model: bytes) -> PieceLattice:
+def _lattice(model: bytes, n: int = 2) -> PieceLattice:
     """One lattice for all tasks of a Python process, which so share the words they have solved."""
-    return PieceLattice(model)
+    return PieceLattice(model, n)
+
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode each row's text: doc_id, ids, score, second_score.
 
-    `docs` needs doc_id and text; other columns are ignored. `model_file` is read on the driver. Null and
-    empty texts have no ids and score 0; second_score is null where only one segmentation exists.
+def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
+    """Encode each row's text in its `n` best segmentations: doc_id, ids, score, others.
+
+    ids and score are the best one's; others lists ids and score of the second to n-th, best first, or of
+    as many as exist. `docs` needs doc_id and text; other columns are ignored. `model_file` is read on the
+    driver. Null and empty texts have no ids, score 0 and no others.
     """
+    if n < 1:
+        raise ValueError("n must be 1 or more")
     model = docs.sparkSession.sparkContext.broadcast(_model(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model.value)
+        lattice = _lattice(model.value, n)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 rows = batch.slice(first, 512)
-                encoded = [lattice.encode(text or "") for text in rows.column("text").to_pylist()]
-                ids, scores, seconds = zip(*encoded, strict=True)
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-                yield pa.record_batch({
-                    "doc_id": rows.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32)),
-                    "score": pa.array(scores, pa.float64()), "second_score": pa.array(seconds, pa.float64()),
-                })
+                scores, ids, others = zip(*[lattice.encode(text or "") for text in rows.column("text").to_pylist()], strict=True)
+                ways = [(score - loss, way) for score, own in zip(scores, others, strict=True) for loss, way in own]
+                others = pa.ListArray.from_arrays(
+                    np.cumsum([0, *map(len, others)], dtype=np.int32),
+                    pa.StructArray.from_arrays([_id_lists([way for _, way in ways]), pa.array([score for score, _ in ways], pa.float64())], ["ids", "score"]),
+                )
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": _id_lists(ids), "score": pa.array(scores, pa.float64()), "others": others})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, score double, second_score double")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, score double, others array<struct<ids:array<int>,score:double>>")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -67,14 +67,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of all documents, scores of the two best segmentations, and whether the ids give the text back."""
+    """Piece ids and scores of the two best segmentations of all documents, and whether the best one's ids give the text back."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     # Each id carries its text's hash along, to be compared with what comes back.
     keyed = docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key")).alias("doc_id"), "text")
-    back = decode_pieces(encode_pieces(keyed, model), model)
+    back = decode_pieces(encode_pieces(keyed, model, n=2), model)
     return back.select(
-        "doc_id.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "second_score",
+        "doc_id.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score",
+        F.get("others", F.lit(0))["ids"].alias("second_ids"), F.get("others", F.lit(0))["score"].alias("second_score"),
         (F.xxhash64("text") == F.col("doc_id.key")).alias("same_text"),
     )
 
