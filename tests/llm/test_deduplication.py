@@ -1,10 +1,14 @@
 """Similar documents, repeated passages and benchmark items against brute force, odd rows included."""
 
 import random
+from collections import Counter
+
+import pyarrow as pa
+import pytest
 
 from tripzones.llm.decontamination import find_benchmark_items
 from tripzones.llm.jaccard_join import jaccard_groups
-from tripzones.llm.repeated_passages import remove_repeated_passages
+from tripzones.llm.repeated_passages import _anchors, _occurring_again, _sorted_runs, remove_repeated_passages
 
 
 def _texts(seed=1):
@@ -44,7 +48,8 @@ def test_groups_are_those_of_all_pairs(docs):
     assert sorted(map(tuple, got), key=str) == want
 
 
-def test_passages_are_removed_where_they_occur_again(docs):
+@pytest.mark.parametrize("most_together", [10_000, 5])
+def test_passages_are_removed_where_they_occur_again(docs, most_together):
     rows = _texts(2)
     seen, want = set(), {}
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0)):
@@ -55,12 +60,29 @@ def test_passages_are_removed_where_they_occur_again(docs):
                 gone[p : p + 100] = b"\1" * 100
             seen.add(data[p : p + 100])
         want[i] = bytes(x for x, y in zip(data, gone, strict=True) if not y)
-    got = remove_repeated_passages(docs(rows)).select("row.doc_id", "kept", "n_bytes", "n_removed", "row.spans").collect()
+    got = remove_repeated_passages(docs(rows), most_together=most_together).select("row.doc_id", "kept", "n_bytes", "n_removed", "row.spans").collect()
     assert len(got) == len(rows)
     for r in got:
         assert r.kept == want[r.doc_id] and r.n_removed == r.n_bytes - len(r.kept) and r.spans == "y"
 
 
+def test_many_tasks_share_the_pieces_of_a_frequent_passage():
+    pick = random.Random(4)
+    word = lambda n: "".join(pick.choices("abcdefghij", k=n))
+    passage = word(60)
+    texts = pa.record_batch({"doc_id": pa.array(range(400)), "text": [word(80) + passage + word(80) for _ in range(400)]})
+    anchors = pa.Table.from_batches(_anchors(iter([texts]), 100)).sort_by("gram")
+    again = pa.Table.from_batches(_occurring_again(iter(anchors.to_batches(max_chunksize=50)), most=100))
+    cells = again.group_by("doc_id").aggregate([("cell", "list")]).sort_by("doc_id")
+    own = texts.take(cells["doc_id"].combine_chunks())
+    rows = pa.record_batch({"doc_id": own["doc_id"], "text_key": own["doc_id"], "text": own["text"], "cells": cells["cell_list"].combine_chunks()})
+    sizes = Counter()
+    for run in _sorted_runs(iter([rows]), 100, 16, again["often"].drop_null().unique().to_numpy()):
+        for row in run.to_pylist():
+            sizes[row["part"]] += len(row["before"] or ())
+    assert len(sizes) == 16 and max(sizes.values()) < 2 * sum(sizes.values()) / 16
+
+
 def test_benchmark_items_are_found_word_for_word(spark, docs):
     item = " ".join(f"item{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (4, ""), (5, item.upper())], "item_id long, text string")

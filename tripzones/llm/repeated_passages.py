@@ -10,6 +10,9 @@ have equal anchors in equal places, so only suffixes that begin at an anchor tak
    from the anchor into front-coded runs and exchange the runs.
 3. Each receiving task merges its runs with a loser tree. Pieces that share an anchor come out side by
    side, and their windows are compared byte for byte.
+
+Around an anchor that occurs very often, the text may differ each time. Its pieces are taken apart into
+single windows, which are dealt out by all of their bytes, so that many tasks share them.
 """
 
 from collections.abc import Iterator
@@ -29,6 +32,8 @@ from tripzones.llm.textbytes import mix, running_hash, span_hash, text_chunks
 _PLACES = 69
 #: Marks a packed cell whose gram is known to occur again.
 _KNOWN = np.int64(1 << 62)
+#: Where a packed cell holds how often its gram occurs in a run of documents, and the most that fits.
+_COUNT_AT, _MOST_COUNT = 47, (1 << 15) - 1
 #: Pieces in one sorted run.
 _RUN_PIECES = 200_000
 _RUN = (
@@ -37,12 +42,13 @@ _RUN = (
 )
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, most_together: int = 10_000) -> DataFrame:
     """Remove what occurs earlier, and return one row per row of `docs`.
 
     `docs` needs doc_id (long) and text. Returns row (a struct of all columns of `docs`, unchanged),
     kept (binary: the bytes left over, joined), n_bytes, n_removed and n_spans (runs removed).
-    `length` must be 72 or more.
+    `length` must be 72 or more. Pieces of text around one anchor meet in one task if there are fewer than
+    `most_together`, else many tasks share their windows; the result is the same.
 
     Null and empty texts have no bytes and keep none. Null doc_ids come last in the order, and texts
     of equal doc_id follow each other by hash. Fully repeated rows count as one document: none of
@@ -51,18 +57,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < _PLACES + 3:
         raise ValueError(f"length must be {_PLACES + 3} or more")
     texts = docs.select("doc_id", "text")
-    places = stored(_repeated_anchors(texts, length), "repeated-anchors")
+    places = stored(_repeated_anchors(texts, length, most_together), "repeated-anchors")
     wanted = places.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")).withColumnRenamed("doc_id", "doc")
 
     def merge(table: pa.Table) -> pa.Table:
         return _merged_spans(table, length)
 
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + places.count() // _RUN_PIECES
+    often = places.where("often is not null").groupBy("often").agg(F.max("total").alias("total")).toArrow()
+    windows = _PLACES * int(often["total"].to_numpy().sum())
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + (places.count() + windows) // _RUN_PIECES
+    held = docs.sparkSession.sparkContext.broadcast(often["often"].to_numpy())
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sorted_runs(batches, length, parts, held.value)
+
     spans = (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
         .where("cells is not null")
         .select("doc_id", F.xxhash64("text").alias("text_key"), "text", "cells")
-        .mapInArrow(partial(_sorted_runs, length=length, parts=parts), _RUN)
+        .mapInArrow(sort, _RUN)
         .groupBy("part")
         .applyInArrow(merge, "doc long, text_key long, begin long, end long")
         .groupBy("doc")
@@ -77,13 +90,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     )
 
 
-def _repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """doc_id and cell (packed place of an anchor and the windows that name it) where an anchor occurs again."""
+def _repeated_anchors(texts: DataFrame, length: int, most: int) -> DataFrame:
+    """doc_id and cell (packed place of an anchor and the windows that name it) where an anchor occurs again.
+
+    Of grams that occur `most` times or more, some rows have the gram (often) and how many were counted (total).
+    """
     return (
         texts.mapInArrow(partial(_anchors, length=length), "gram long, doc_id long, cell long")
         .repartition("gram")
         .sortWithinPartitions("gram")
-        .mapInArrow(_occurring_again, "doc_id long, cell long")
+        .mapInArrow(partial(_occurring_again, most=most), "doc_id long, cell long, often long, total long")
     )
 
 
@@ -113,6 +129,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             grams = hashes[anchor]
             _, firsts, which, count = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
             cell |= np.where(count[which] > 1, _KNOWN, 0)
+            cell[firsts] |= np.where(count > 1, np.minimum(count, _MOST_COUNT), 0) << _COUNT_AT
             rest = np.ones(len(grams), bool)
             rest[firsts] = False
             grams[rest] = mix(grams[rest] + cell[rest].astype(np.uint64))
@@ -121,66 +138,111 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             })
 
 
-def _occurring_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurring_again(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Rows whose gram another row has too, from rows sorted by gram. One row is carried between batches."""
-    carried, carried_again = None, False
+    carried, carried_again, carried_total = None, False, 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([*([carried] if carried else []), batch]).combine_chunks()
+        own = pa.table({c: batch.column(c) for c in ("gram", "doc_id", "cell")})
+        table = pa.concat_tables([*([carried] if carried else []), own]).combine_chunks()
         gram, cell = table["gram"].to_numpy(), table["cell"].to_numpy()
         same = gram[1:] == gram[:-1]
         again = np.concatenate([[carried_again], same]) | np.concatenate([same, [False]]) | (cell & _KNOWN > 0)
-        table = table.set_column(table.column_names.index("cell"), "cell", pa.array(cell & ~_KNOWN))
-        carried, carried_again = table.slice(table.num_rows - 1).to_batches()[0], bool(again[-1])
-        yield from table.slice(0, table.num_rows - 1).filter(pa.array(again[:-1])).select(["doc_id", "cell"]).to_batches()
+        # How often each row's gram has occurred up to there.
+        n = np.maximum(cell >> _COUNT_AT & _MOST_COUNT, 1)
+        if carried:
+            n[0] = carried_total
+        sums, first = np.cumsum(n), np.flatnonzero(np.concatenate([[True], ~same]))
+        total = sums - np.repeat(sums[first] - n[first], np.diff(first, append=len(n)))
+        table = table.set_column(2, "cell", pa.array(cell & ((1 << _COUNT_AT) - 1)))
+        carried, carried_again, carried_total = table.slice(table.num_rows - 1), bool(again[-1]), int(total[-1])
+        yield from _marked(table.slice(0, table.num_rows - 1), total[:-1], most).filter(pa.array(again[:-1])).to_batches()
     if carried and carried_again:
-        yield carried.select(["doc_id", "cell"])
+        yield from _marked(carried, np.array([carried_total]), most).to_batches()
+
+
+def _marked(rows: pa.Table, total: np.ndarray, most: int) -> pa.Table:
+    few = total < most
+    often = pa.array(rows["gram"].to_numpy(), mask=few)
+    return pa.table({"doc_id": rows["doc_id"], "cell": rows["cell"], "often": often, "total": pa.array(total, mask=few)})
 
 
 def _order(doc: int | None, text_key: int, start: int) -> tuple:
     return doc is None, doc or 0, text_key, start
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _are_often(text: bytes, cells: list[int], gram: int, often: np.ndarray) -> list[bool]:
+    """Whether the gram at each cell's anchor is one of `often`."""
+    if not len(often) or len(text) < gram:
+        return [False] * len(cells)
+    at = np.minimum(np.array(cells, np.int64) >> 16, len(text) - gram)
+    return np.isin(span_hash(running_hash(np.frombuffer(text, np.uint8)), at, at + gram).view(np.int64), often).tolist()
+
+
+def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, often: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut out the text around each anchor and sort it into a run for each receiving part.
 
-    Of equal pieces in a run only the earliest is sent on; the others are known to be repeats.
+    Of equal pieces in a run only the earliest is sent on; the others are known to be repeats. Pieces around
+    grams that occur `often` are sent as single windows.
     """
     gram = length - _PLACES + 1
     pieces: dict[tuple[bytes, bytes], tuple] = {}
+    windows: dict[bytes, tuple] = {}
+    apart: dict[tuple[bytes, bytes], tuple] = {}  # pieces whose windows are in `windows`
     spans: list[dict] = []
+
+    def repeated(doc: int | None, key: int, begin: int, size: int) -> None:
+        last = spans[-1] if spans else None
+        if last and last["doc"] == doc and last["text_key"] == key and last["begin"] <= begin <= last["end"]:
+            last["end"] = max(last["end"], begin + size)
+        else:
+            spans.append({"doc": doc, "text_key": key, "begin": begin, "end": begin + size})
+
+    def add(known: dict, piece: tuple[bytes, bytes] | bytes, own: tuple, size: int) -> bool:
+        """Keep the earliest of equal pieces. False if an earlier one than `own` was there."""
+        other = known.setdefault(piece, own)
+        if other == own:
+            return True
+        first = _order(*own) < _order(*other)
+        if first:
+            known[piece], own = own, other
+        repeated(*own, size)
+        return first
+
     for batch in batches:
         ids, keys, texts, cells = (batch.column(c) for c in ("doc_id", "text_key", "text", "cells"))
         for i in range(batch.num_rows):
             doc, key, text = ids[i].as_py(), keys[i].as_py(), texts[i].as_py()
             text = text.encode() if text else b""
-            for cell in sorted(cells[i].as_py()):
+            places = sorted(cells[i].as_py())
+            for cell, single in zip(places, _are_often(text, places, gram, often), strict=True):
                 anchor = cell >> 16
                 start, last = anchor - (cell >> 8 & 255), anchor - (cell >> 8 & 255) + (cell & 255)
                 if last + length > len(text):
                     continue  # of another text with this doc_id
                 piece, own = (text[anchor : last + length], text[start:anchor]), (doc, key, start)
-                other = pieces.setdefault(piece, own)
-                if other != own:
-                    if _order(*own) < _order(*other):
-                        pieces[piece], own = own, other
-                    spans.append({"doc": own[0], "text_key": own[1], "begin": own[2], "end": own[2] + len(piece[0]) + len(piece[1])})
-            if len(pieces) >= _RUN_PIECES or len(spans) >= _RUN_PIECES:
-                yield from _runs(pieces, spans, gram, parts)
-                pieces, spans = {}, []
-    yield from _runs(pieces, spans, gram, parts)
-
-
-def _runs(pieces: dict, spans: list, gram: int, parts: int) -> Iterator[pa.RecordBatch]:
-    dealt: dict[int, list] = {}
+                if add(apart if single else pieces, piece, own, last + length - start) and single:
+                    for begin in range(start, last + 1):
+                        add(windows, text[begin : begin + length], (doc, key, begin), length)
+            if max(len(pieces) + len(windows), len(apart), len(spans)) >= _RUN_PIECES:
+                yield from _runs(pieces, windows, spans, gram, parts)
+                for held in (pieces, windows, apart, spans):
+                    held.clear()
+    yield from _runs(pieces, windows, spans, gram, parts)
+
+
+def _runs(pieces: dict, windows: dict, spans: list, gram: int, parts: int) -> Iterator[pa.RecordBatch]:
+    dealt: dict[tuple[int, bool], list] = {}
     for piece in sorted(pieces):
-        dealt.setdefault(crc32(piece[0][:gram]) % parts, []).append(piece)
+        dealt.setdefault((crc32(piece[0][:gram]) % parts, False), []).append((piece, pieces[piece]))
+    for window in sorted(windows):
+        dealt.setdefault((crc32(window) % parts, True), []).append(((window, b""), windows[window]))
     rows = []
-    for part, own in dealt.items():
-        shared, rest = front_coded([suffix for suffix, _ in own])
-        doc, key, start = zip(*(pieces[x] for x in own), strict=True)
-        rows.append({"part": part, "shared": shared, "rest": rest, "before": [x for _, x in own], "doc": doc, "text_key": key, "start": start})
+    for (part, _), own in dealt.items():
+        shared, rest = front_coded([suffix for (suffix, _), _ in own])
+        doc, key, start = zip(*(place for _, place in own), strict=True)
+        rows.append({"part": part, "shared": shared, "rest": rest, "before": [before for (_, before), _ in own], "doc": doc, "text_key": key, "start": start})
     for i in range(0, len(spans), 4096):
         rows.append({"part": spans[i]["begin"] % parts, "spans": spans[i : i + 4096]})
     schema = pa.schema([
