@@ -23,10 +23,16 @@ def _matching(docs: DataFrame, keys: DataFrame, column: str = "row_key") -> Data
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in some language. Their source is the host; `lang` is what they declare."""
+    """Keep documents whose text is in some language. Their source is the host; `lang` is what they declare.
+
+    If no document declares a language, there is nothing to judge texts by, and all are kept.
+    """
+    model = train_trigrams(docs)
+    if not model.languages:
+        return docs
     key = F.xxhash64("doc_id", "text")
     found = identify_languages(
-        docs, key, F.col("text"), F.col("lang"), F.regexp_extract("source", r"[^0-9]*", 0), F.col("source"), train_trigrams(docs)
+        docs, key, F.col("text"), F.col("lang"), F.regexp_extract("source", r"[^0-9]*", 0), F.col("source"), model
     )
     return _matching(docs, found.where("language <> 'und'").select("key").distinct(), "key")
 

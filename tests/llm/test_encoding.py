@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from tripzones.llm.byte_model import ByteModel, _grams, score_documents
 from tripzones.llm.chat import ChatTemplate, format_conversations, read_conversations
 from tripzones.llm.fingerprints import likeness, with_fingerprints
@@ -128,3 +129,21 @@ def test_languages_of_held_out_texts(spark):
     found = identify_languages(table, F.col("id"), F.col("text"), F.col("lang"), F.lit("org"), F.lit(None), train_trigrams(table.where("id < 30")))
     got = {r.key: r.language for r in found.collect()}
     assert all(got[i] == lang for i, lang, _ in rows) and got[100] == got[101] == "und"
+
+
+def test_rare_languages_have_a_model_too(spark):
+    rows = [(i, "en", f"the house of that woman was there {i}") for i in range(3000)] + [(5000, "ru", "дом этой женщины был там")]
+    table = spark.createDataFrame(rows, "id long, lang string, text string")
+    model = train_trigrams(table, most_rows=20)
+    assert model.languages == ["en", "ru"]
+    found = identify_languages(table.where("id > 2990"), F.col("id"), F.col("text"), F.col("lang"), F.lit("org"), F.lit(None), model)
+    assert {r.key: r.language for r in found.collect()} == {i: lang for i, lang, _ in rows if i > 2990}
+
+
+def test_without_labels_no_language_is_known(spark):
+    table = spark.createDataFrame([(1, None, "the house"), (2, None, None)], "id long, lang string, text string")
+    model = train_trigrams(table)
+    found = identify_languages(table, F.col("id"), F.col("text"), F.col("lang"), F.lit("org"), F.lit(None), model)
+    assert model.languages == [] and sorted(map(tuple, found.collect())) == [(1, "und", 1.0, ""), (2, "und", 1.0, "")]
+    docs = table.selectExpr("id doc_id", "lang", "text", "'web' source")
+    assert known_language(spark, docs, "").count() == 2

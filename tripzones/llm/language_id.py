@@ -45,10 +45,16 @@ def _trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_trigrams(labelled: DataFrame, most_rows: int = 20_000) -> TrigramModel:
-    """Fit the text model on a random sample of about `most_rows` rows, or all if fewer, of `labelled` (text, lang)."""
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    every = -(-labelled.count() // most_rows) or 1
-    sample = labelled.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(every)) == 0)
+    """Fit the text model on `labelled` (text, lang): of each language, all rows or, if it has more than `most_rows`, about as many at random.
+
+    Every language with a text that holds a trigram has a model, however rare it is. Without any such text the
+    model knows no languages.
+    """
+    # Texts without a letter or of less than three bytes have nothing to learn from.
+    labelled = labelled.where("lang is not null and octet_length(text) > 2").where(F.col("text").rlike(r"[A-Za-z]|[^\x00-\x7F]")).select("lang", "text")
+    every = labelled.groupBy("lang").agg(F.ceil(F.count("*") / most_rows).alias("every")).where("every > 1").collect()
+    share = F.coalesce(*(F.when(F.col("lang") == r["lang"], r["every"]) for r in every), F.lit(1))
+    sample = labelled.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), share) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -65,6 +71,8 @@ def train_trigrams(labelled: DataFrame, most_rows: int = 20_000) -> TrigramModel
 
     counts = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return TrigramModel([], np.zeros((0, _BUCKETS), np.float32))
     table = np.full((len(languages), _BUCKETS), 0.1)
     table[counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), counts["bucket"].to_numpy(int)] += counts["n"]
     return TrigramModel(languages, np.maximum(np.log(table / table.sum(1, keepdims=True)), _RAREST).astype(np.float32))
@@ -100,9 +108,14 @@ def identify_languages(
     `declared`, `suffix` and `host` may be null or say anything: values are only ever compared with each
     other, and each is trusted as far as it agrees with texts elsewhere. A text without letters, an empty
     or a null one, has no language ("und", probability 1), whatever the rest says. So has a text that
-    fits none better than chance. An empty table gives an empty table.
+    fits none better than chance. An empty table gives an empty table. If the model knows no languages, all
+    rows are "und" with probability 1.
     """
     languages = model.languages
+    if not languages:
+        return pages.select(
+            key.alias("key"), F.lit("und").alias("language"), F.lit(1.0).alias("probability"), F.coalesce(declared.cast("string"), F.lit("")).alias("declared")
+        )
     rows = stored(
         _text_evidence(
             pages.select(key.alias("key"), text.alias("text"), *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for c, n in ((declared, "declared"), (suffix, "suffix"), (host, "host")))), model
@@ -114,7 +127,7 @@ def identify_languages(
         rows.where(F.array_max("evidence") > 0).groupBy("declared", "suffix", "host", best.alias("best")).agg(F.count("*").alias("n"))
     )
     sums = [F.sum(F.when(F.col("best") == i + 1, F.col("n")).otherwise(0)).cast("double") for i in range(len(languages))]
-    overall = counts.agg(F.array(*sums).alias("n")).first()["n"] if languages else []
+    overall = counts.agg(F.array(*sums).alias("n")).first()["n"]
     total = sum(x or 0 for x in overall)
     prior = F.array(*(F.lit(((x or 0) + 1) / (total + len(languages))) for x in overall))
 
