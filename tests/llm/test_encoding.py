@@ -41,6 +41,13 @@ def test_any_stretch_of_a_shard_is_decoded_alone():
         assert (read_ids(symbols, rules, 10, begin, end) == ids[begin:end]).all()
 
 
+def test_no_frequent_pair_is_left_in_a_shard():
+    ids = np.full(20_000, 5, np.uint32)
+    rules, symbols = compress(ids, 10, 1)
+    assert np.unique(symbols[:-1] * 1000 + symbols[1:], return_counts=True)[1].max() < 24
+    assert (expand(symbols, rules, 10) == ids).all()
+
+
 def test_pieces_give_every_text_back(docs):
     model = _file("piece_bpe_32k.model")
     back = decode_pieces(encode_pieces(docs(TEXTS), model), model).collect()
