@@ -18,6 +18,7 @@ from tripzones.llm.repeated_passages import remove_repeated_passages
 from tripzones.llm.sharding import write_shards
 from tripzones.llm.storage import new_folder, stored
 from tripzones.llm.token_files import decode_documents, encode_documents
+from tripzones.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,11 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         train_trigrams(_table(spark, data_dir, "documents")),
     )
     return found.withColumnRenamed("key", "page_id")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = train_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
