@@ -13,6 +13,7 @@ from tripzones.llm.byte_model import score_documents
 from tripzones.llm.decontamination import find_benchmark_items
 from tripzones.llm.jaccard_join import jaccard_groups
 from tripzones.llm.language_id import identify_languages, train_trigrams
+from tripzones.llm.phrases import mine_phrases
 from tripzones.llm.pieces import decode_pieces, encode_pieces
 from tripzones.llm.repeated_passages import remove_repeated_passages
 from tripzones.llm.sharding import write_shards
@@ -99,3 +100,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = train_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language in the documents."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
