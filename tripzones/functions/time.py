@@ -56,3 +56,14 @@ def duration_minutes(start, end) -> Column:
 def net_cost(total="total_amount", tip="tip_amount") -> Column:
     """Fare paid without the tip; null if either amount is null."""
     return (col(total) - col(tip)).cast("float")
+
+
+def hour_start(ts) -> Column:
+    """A timestamp cut to its full hour."""
+    t = col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def duration_seconds(start, end) -> Column:
+    """End minus start, each cut to whole seconds; negative durations are kept."""
+    return F.unix_timestamp(col(end)) - F.unix_timestamp(col(start))

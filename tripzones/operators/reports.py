@@ -345,3 +345,24 @@ def route_fare_per_mile(trips: DataFrame) -> DataFrame:
         )
         .orderBy(*_asc("pickup_area", "dropoff_area"))
     )
+
+
+def route_year_comparison(new_trips: DataFrame, earlier_trips: DataFrame) -> DataFrame:
+    """Trips, mean duration and mean fare per route and month of `new_trips`, beside those of the same month a year earlier.
+
+    Both are enriched with the same zones and names. Only months with a new trip are compared. A route that
+    was travelled in one of the years only has 0 trips and null means for the other; null areas match each other.
+    """
+    month = month_label("pickup_datetime")
+    months = new_trips.select(month.alias("pickup_month")).where(F.col("pickup_month").isNotNull()).distinct()
+    a_year_on = month_label(F.add_months(F.to_date("pickup_datetime"), 12))
+    columns = ["pickup_area", "dropoff_area", F.col("duration_min").cast("double").alias("duration"), F.col("fare_amount").cast("double").alias("fare")]
+    both = new_trips.where(different_areas()).select(month.alias("pickup_month"), F.lit(True).alias("new"), *columns).union(
+        earlier_trips.where(different_areas()).select(a_year_on.alias("pickup_month"), F.lit(False).alias("new"), *columns)
+    )
+    new, before = F.col("new"), ~F.col("new")
+    return both.join(months, "pickup_month", "left_semi").groupBy("pickup_month", "pickup_area", "dropoff_area").agg(
+        F.count_if(new).alias("n_trips"), F.count_if(before).alias("n_before"),
+        F.avg(F.when(new, F.col("duration"))).alias("avg_duration_min"), F.avg(F.when(before, F.col("duration"))).alias("avg_duration_before"),
+        F.avg(F.when(new, F.col("fare"))).alias("avg_fare"), F.avg(F.when(before, F.col("fare"))).alias("avg_fare_before"),
+    )

@@ -16,7 +16,7 @@ from tripzones.operators import approx, cleaning, geocode, profiling, quality, q
 from tripzones.operators.enrich import enrich_trips as enrich, zone_names
 from tripzones.plans import steps
 from tripzones.plans.workspace import artifact_path, input_files, is_saved, saved_table
-from tripzones.schema import COORDINATE_COLUMNS, NUMERIC_COLUMNS, RECORD_COLUMNS, SIDES, SOURCE_FILE
+from tripzones.schema import COORDINATE_COLUMNS, NUMERIC_COLUMNS, SIDES, SOURCE_FILE
 from tripzones.sources import csv_lines, tables
 from tripzones.sources.sinks import write_report
 
@@ -475,15 +475,24 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_table(spark, "rejects", (tuple(input_files(lines)),), lambda: csv_lines.reject_lines(lines))
 
 
-def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly ingested trips placed in the saved zones and areas, per route and month."""
-    new = cleaning.clean_trips(ingest_trip_csv(spark, data_dir).select(*RECORD_COLUMNS[:-1]))
+def clean_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly ingested trips inside both coordinate boxes."""
+    return cleaning.clean_trips(ingest_trip_csv(spark, data_dir))
+
+
+def enrich_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly ingested trips placed in the saved zones and areas, with the columns of enriched trips."""
     centres = {s: steps.saved_centres(spark, _records(spark, data_dir), s) for s in SIDES}
     names = zone_names(steps.saved_name_rows(spark, _records(spark, data_dir), _places(spark, data_dir)))
+    return enrich(clean_new_trips(spark, data_dir), centres, names)
+
+
+def new_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly ingested trips placed in the saved zones and areas, per route and month."""
 
     def build():
         return (
-            reports.route_trips(enrich(new, centres, names))
+            reports.route_trips(enrich_new_trips(spark, data_dir))
             .withColumn("pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
             .groupBy("pickup_month", "pickup_area", "dropoff_area")
             .agg(F.count(F.lit(1)).alias("n_trips"))
