@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 from collections import Counter
+from importlib import resources
 
 import duckdb
 
@@ -39,6 +40,16 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()], df.columns
 
 
+def expected(folder, name: str, **views):
+    """Rows that the library's reference SQL `name` gives over DataFrames, handed over as Parquet files in `folder`."""
+    con = duckdb.connect()
+    for view, df in views.items():
+        df.write.parquet(f"{folder}/{view}")
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM '{folder}/{view}/*.parquet'")
+    sql = resources.files("tripzones.operators").joinpath(f"sql/{name}.sql").read_text()
+    return rows_of_duck(con, sql)[0]
+
+
 def diff(a, b, limit: int = 5):
     ca, cb = Counter(a), Counter(b)
     return list((ca - cb).items())[:limit], list((cb - ca).items())[:limit]
