@@ -2,10 +2,14 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from compare import diff, rows_of_spark
+from tripzones.operators import reports
 from tripzones.plans import jobs
-from tripzones.plans.report_run import OUTPUTS, run_trip_report
-from tripzones.sources import tables
+from tripzones.plans.report_run import OUTPUTS, REPORTS, run_trip_report, update_trip_reports
+from tripzones.schema import TRIP_COLUMNS
+from tripzones.sources import csv_lines, tables
 
 SAME_AS = {
     "quality_raw": "profile_raw_trips",
@@ -75,3 +79,40 @@ def test_run_from_monthly_csv_files_matches_table_run(spark, tiny, tmp_path):
             a = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in a]
             b = [r[:4] + r[5:] if r[0] == "store_and_fwd_flag" else r for r in b]
         assert sorted(a, key=repr) == sorted(b, key=repr), name
+
+
+def test_csv_files_are_parsed_like_delivered_lines(spark, data_root, tmp_path):
+    lines = tables.trip_csv_lines(spark, os.path.join(data_root, "odd"))
+    for name, own in lines.orderBy("file_name", "line_no").toPandas().groupby("file_name"):
+        (tmp_path / name).write_text("".join(line + "\n" for line in own.drop_duplicates("line_no").line))
+    want, _ = rows_of_spark(csv_lines.parse_trip_lines(lines.dropDuplicates(["file_name", "line_no"])).select(*TRIP_COLUMNS))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for part in (size, "10000"):  # whole files, and files read in many stretches
+            spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+            got, _ = rows_of_spark(csv_lines.read_trip_files(spark, str(tmp_path)))
+            assert diff(got, want) == ([], [])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_updates_end_the_same_in_any_order_and_when_repeated(spark, tiny, tmp_path):
+    trips, places, lines = tables.trip_records(spark, tiny), tables.gazetteer(spark, tiny), tables.trip_csv_lines(spark, tiny)
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    assert len(files) > 1
+    update = lambda name, new: update_trip_reports(spark, trips, places, new, str(tmp_path / name / "state"), str(tmp_path / name / "reports"))
+    at_once = {r.output: r.n_rows for r in update("once", lines).collect()}
+    for name in [files[-1], *files]:
+        singly = update("singly", lines.where(F.col("file_name") == name))
+    assert {r.output: r.n_rows for r in singly.collect()} == at_once
+
+    all_trips = jobs.enrich_trips(spark, tiny).union(jobs.enrich_new_trips(spark, tiny))
+    assert sorted(at_once) == sorted(REPORTS)
+    for name in REPORTS:
+        want = getattr(reports, name)(all_trips)
+        for way in ("once", "singly"):
+            written = spark.read.option("header", True).schema(want.schema).option("dateFormat", "MM/dd/yyyy").option(
+                "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / way / "reports" / name))
+            assert diff(rows_of_spark(written)[0], rows_of_spark(want)[0]) == ([], []), name
+    rejected = spark.read.parquet(str(tmp_path / "singly" / "state" / "rejects")).select("file_name", "line_no", "reason", "line")
+    assert diff(rows_of_spark(rejected)[0], rows_of_spark(jobs.ingest_rejects(spark, tiny))[0]) == ([], [])

@@ -26,7 +26,7 @@ def test_report_is_written_as_csv_with_header(spark, tiny, name):
 
 
 def test_saved_tables_follow_a_file_replaced_in_place(spark, tiny, tmp_path):
-    shutil.copy(os.path.join(tiny, "trip_records.parquet"), tmp_path / "trip_records.parquet")
+    shutil.copyfile(os.path.join(tiny, "trip_records.parquet"), tmp_path / "trip_records.parquet")
     before = jobs.count_clean_trips(spark, str(tmp_path)).first()[0]
     few = spark.read.parquet(os.path.join(tiny, "trip_records.parquet")).limit(300).toPandas()
     few.to_parquet(tmp_path / "trip_records.parquet", coerce_timestamps="us")

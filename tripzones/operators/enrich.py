@@ -40,8 +40,8 @@ def _side_names(names: DataFrame, side: str) -> DataFrame:
 
 
 def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, float]]],
-                 names: DataFrame, digits: int = 3) -> DataFrame:
-    """Cleaned trips with cells, zones, names, weekday, duration and cost.
+                 names: DataFrame, digits: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned trips with cells, zones, names, weekday, duration and cost, and the columns in ``keep``.
 
     ``centres`` maps side to the (zone, lon, lat) list of its fitted zones;
     ``names`` is the (side, zone, area, postcode) table after the airport
@@ -49,7 +49,7 @@ def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, flo
     broadcast of those k rows: the join also keeps the optimizer from
     inlining the zone expression into every use of the area.
     """
-    t = clean.select(*ANALYSIS_COLUMNS)
+    t = clean.select(*ANALYSIS_COLUMNS, *keep)
     cols = {}
     for side in SIDES:
         cols[f"{side}_cell_lon"] = snap_to_grid(f"{side}_longitude", digits)
@@ -68,7 +68,7 @@ def enrich_trips(clean: DataFrame, centres: dict[str, list[tuple[int, float, flo
             "cost": net_cost("total_amount", "tip_amount"),
         }
     )
-    return t.select(*ENRICHED_COLUMNS)
+    return t.select(*ENRICHED_COLUMNS, *keep)
 
 
 def attach_by_key(trips: DataFrame, derived: DataFrame, key: str | list[str]) -> DataFrame:

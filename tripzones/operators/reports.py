@@ -61,8 +61,8 @@ def trip_time_features(trips: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cube
 
 
-def demand_cube(trips: DataFrame) -> DataFrame:
-    """Pre-aggregate enriched trips by route, pickup date and hour.
+def demand_cube(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pre-aggregate enriched trips by route, pickup date and hour, and by the columns in ``by``.
 
     Keeps what every report needs: trip and pickup-latitude counts and, per
     measure, the sum and count of non-null values.
@@ -72,7 +72,7 @@ def demand_cube(trips: DataFrame) -> DataFrame:
     for m in MEASURES.values():
         x = F.col(m).cast("double")
         aggs += [F.sum(x).alias(f"_sum_{m}"), F.count(x).alias(f"_cnt_{m}")]
-    keys = [k for k in CUBE_KEYS if k in t.columns]
+    keys = [*by, *(k for k in CUBE_KEYS if k in t.columns)]
     return t.groupBy(*keys).agg(*aggs).withColumns(
         {"dow": (F.weekday("pickup_date") + 1).cast("int"), "day_name": weekday_name("pickup_date")}
     )

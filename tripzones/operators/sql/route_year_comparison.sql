@@ -10,8 +10,8 @@ WITH new AS (
            avg(duration_min::DOUBLE) AS minutes, avg(fare_amount::DOUBLE) AS fare
     FROM enriched_trips
     WHERE (pickup_area = dropoff_area) IS NOT TRUE
+      AND strftime(pickup_datetime + INTERVAL 1 YEAR, '%Y-%m') IN (SELECT strftime(pickup_datetime, '%Y-%m') FROM new_trips)
     GROUP BY ALL
-    HAVING pickup_month IN (SELECT strftime(pickup_datetime, '%Y-%m') FROM new_trips)
 )
 SELECT coalesce(new.pickup_month, before.pickup_month) AS pickup_month,
        CASE WHEN new.n IS NULL THEN before.pickup_area ELSE new.pickup_area END AS pickup_area,

@@ -17,7 +17,7 @@ from tripzones.plans import jobs
 from tripzones.plans.workspace import artifact_path, input_files, path_exists
 from tripzones.schema import RECORD_SCHEMA, SOURCE_FILE, TRIP_COLUMNS
 from tripzones.sources import tables
-from tripzones.sources.sinks import write_table
+from tripzones.sources.sinks import replace_parts, write_table
 
 MONTH = "pickup_month"
 ARCHIVE_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField(MONTH, StringType(), True)])
@@ -57,8 +57,7 @@ def merge_trips(spark: SparkSession, archive: str, trips: DataFrame) -> None:
     staging = artifact_path(spark, "archive-merges", archive, uuid.uuid4().hex)
     # Files of a useful size: small months in one, a large one in several.
     write_table(distinct_trips(trips).hint("rebalance", MONTH), staging, [MONTH])
-    merged = read_archive(spark, staging)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(archive)
+    replace_parts(read_archive(spark, staging), archive, MONTH)
 
 
 def build_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -517,3 +517,12 @@ def trip_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = artifact_path(spark, "report-run", _records_key(spark, data_dir), data_dir)
     return run_trip_report(spark, records, _places(spark, data_dir), out).orderBy("output")
 
+
+
+def monthly_report_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the newly delivered monthly files and bring the eight reports up to date, with the saved zones and names."""
+    from tripzones.plans.report_run import update_trip_reports
+
+    records, places = _records(spark, data_dir), _places(spark, data_dir)
+    out = artifact_path(spark, "report-updates", _report_key(spark, data_dir, named=True))
+    return update_trip_reports(spark, records, places, _lines(spark, data_dir), f"{out}/state", f"{out}/reports").orderBy("output")

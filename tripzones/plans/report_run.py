@@ -17,21 +17,19 @@ overwrite, so the rerun leaves the same files as an uninterrupted run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripzones.operators import cleaning, geocode, profiling, reports, zones
+from tripzones.operators import cleaning, geocode, profiling, reports
 from tripzones.plans import steps
 from tripzones.operators.enrich import enrich_trips, zone_names
 from tripzones.plans.workspace import input_files, saved_table
 from tripzones.schema import SIDES
-from tripzones.sources import tables
-from tripzones.sources.sinks import write_report
+from tripzones.sources import csv_lines
+from tripzones.sources.sinks import replace_parts, write_reports
 
-OUTPUTS = [
-    "quality_raw",
-    "quality_clean",
-    "zone_catalog",
+REPORTS = [
     "popular_routes",
     "rides_by_weekday",
     "route_stats_by_weekday",
@@ -41,61 +39,64 @@ OUTPUTS = [
     "duration_by_hour",
     "duration_by_weekday",
 ]
+OUTPUTS = ["quality_raw", "quality_clean", "zone_catalog", *REPORTS]
+
+
+def _saved_cube(spark: SparkSession, trips: DataFrame, places: DataFrame, k: int, restarts: int, seed: int) -> DataFrame:
+    """The demand cube of the trips, with the zones and names fitted on them."""
+
+    def build() -> DataFrame:
+        centres = {side: steps.saved_centres(spark, trips, side, k, restarts, seed) for side in SIDES}
+        names = zone_names(steps.saved_name_rows(spark, trips, places, k, restarts, seed))
+        return reports.demand_cube(enrich_trips(steps.saved_clean(spark, trips), centres, names))
+
+    key = (tuple(input_files(trips)), tuple(input_files(places)), cleaning.PICKUP_BOX, cleaning.DROPOFF_BOX, k, restarts, seed)
+    return saved_table(spark, "run-cube", key, build)
+
+
+def _cube_reports(cube: DataFrame) -> dict[str, DataFrame]:
+    return {name: getattr(reports, name)(cube) for name in REPORTS}
+
+
+def _written(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(counts.items()), "output string, n_rows bigint")
 
 
 def run_trip_report(spark: SparkSession, trips: DataFrame, places: DataFrame, out_dir: str,
                     k: int = steps.K, restarts: int = steps.RESTARTS, seed: int = steps.SEED) -> DataFrame:
     """Write the eleven outputs under ``out_dir``; return (output, n_rows) per output."""
     out_dir = out_dir.rstrip("/")
-    key = (tuple(input_files(trips)), tuple(input_files(places)), cleaning.PICKUP_BOX, cleaning.DROPOFF_BOX)
-
-    def save(name, df):
-        write_report(df, f"{out_dir}/{name}")
-
     raw_profile, clean_profile = profiling.profile_before_and_after(
         trips, cleaning.within_bounds(), cleaning.FLAG_DEFAULTS)
-    save("quality_raw", raw_profile)
-    save("quality_clean", clean_profile)
-    clean = steps.saved_clean(spark, trips)
-
-    zone_tables = {side: steps.saved_zones(spark, trips, side, k, restarts, seed) for side in SIDES}
-    named = steps.saved_names(spark, trips, places, k, restarts, seed)
-    save("zone_catalog", geocode.zone_catalog(named))
-
-    centres = {side: zones.centres_of(zone_tables[side]) for side in SIDES}
-    cube = saved_table(spark, "run-cube", key + (k, restarts, seed),
-                       lambda: reports.demand_cube(enrich_trips(clean, centres, zone_names(named))))
-
-    save("popular_routes", reports.popular_routes(cube))
-    save("rides_by_weekday", reports.rides_by_weekday(cube))
-    save("route_stats_by_weekday", reports.route_stats_by_weekday(cube))
-    save("route_stats_by_hour", reports.route_stats_by_hour(cube))
-    save("rides_by_date", reports.rides_by_date(cube))
-    save("rides_by_hour", reports.rides_by_hour(cube))
-    save("duration_by_hour", reports.duration_by_hour(cube))
-    save("duration_by_weekday", reports.duration_by_weekday(cube))
-
-    return written_rows(spark, out_dir)
-
-
-def written_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(output, n_rows): data rows of every output folder, counted in one job."""
-    # Parsed as CSV (quoted values may span lines), header skipped, all
-    # outputs counted by one job over their union.
-    parts = [
-        spark.read.option("header", True).option("multiLine", True).csv(f"{out_dir}/{name}")
-        .select(F.lit(name).alias("o"))
-        for name in OUTPUTS
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    counted = {r["o"]: r["n"] for r in union.groupBy("o").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(name, int(counted.get(name, 0))) for name in OUTPUTS]
-    return spark.createDataFrame(rows, "output string, n_rows bigint")
-
-
-def run_trip_report_from_csv(spark: SparkSession, trip_files, gazetteer_path: str, out_dir: str, **kw) -> DataFrame:
-    """The same run over monthly trip CSV files read with the fixed 18-column schema."""
-    trips = tables.read_trip_csv(spark, trip_files)
-    return run_trip_report(spark, trips, spark.read.parquet(gazetteer_path), out_dir, **kw)
+    with ThreadPoolExecutor(1) as pool:
+        # The fits leave executors idle between their short jobs; the profiles fill the gaps.
+        profiles = pool.submit(write_reports, {"quality_raw": raw_profile, "quality_clean": clean_profile}, out_dir, 1)
+        named = steps.saved_names(spark, trips, places, k, restarts, seed)
+        cube = _saved_cube(spark, trips, places, k, restarts, seed)
+        counts = write_reports({"zone_catalog": geocode.zone_catalog(named)} | _cube_reports(cube), out_dir)
+        return _written(spark, profiles.result() | counts)
+
+
+def run_trip_report_from_csv(spark: SparkSession, trip_files: str | list[str], gazetteer_path: str, out_dir: str, **kw) -> DataFrame:
+    """The same run over monthly trip CSV files, parsed once and saved for all its steps."""
+    trips = csv_lines.read_trip_files(spark, trip_files)
+    return run_trip_report(spark, saved_table(spark, "csv-trips", tuple(input_files(trips)), lambda: trips),
+                           spark.read.parquet(gazetteer_path), out_dir, **kw)
+
+
+def update_trip_reports(spark: SparkSession, trips: DataFrame, places: DataFrame, delivered: DataFrame, state_dir: str, out_dir: str,
+                        k: int = steps.K, restarts: int = steps.RESTARTS, seed: int = steps.SEED) -> DataFrame:
+    """Take in files of ``delivered`` lines (file_name, line_no, line) and write the eight reports over all trips so far.
+
+    Zones and names stay those fitted on ``trips``. ``state_dir`` keeps a demand cube and the rejected lines of
+    every file delivered so far, so an update reads the new files only. A file that comes again takes the place
+    of what was kept of it. Returns (output, n_rows) per report.
+    """
+    centres = {side: steps.saved_centres(spark, trips, side, k, restarts, seed) for side in SIDES}
+    names = zone_names(steps.saved_name_rows(spark, trips, places, k, restarts, seed))
+    new = enrich_trips(cleaning.clean_trips(csv_lines.parse_trip_lines(delivered)), centres, names, keep=("file_name",))
+    replace_parts(csv_lines.reject_lines(delivered), f"{state_dir}/rejects", "file_name")
+    replace_parts(reports.demand_cube(new, by=("file_name",)), f"{state_dir}/cubes", "file_name")
+    cube = _saved_cube(spark, trips, places, k, restarts, seed)
+    kept = spark.read.schema(cube.schema).parquet(f"{state_dir}/cubes").drop("file_name")
+    return _written(spark, write_reports(_cube_reports(cube.unionByName(kept)), out_dir.rstrip("/")))

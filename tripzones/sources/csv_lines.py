@@ -4,14 +4,17 @@ Lines arrive as rows (file_name, line_no, line).  Line 1 of every file is its
 header, whatever its names, and empty lines carry no trip.  Fields are split
 on commas outside double quotes, bound by position to the 18 trip columns,
 trimmed for numbers and times and parsed strictly: a value that does not
-parse becomes null and the row is kept.  Everything is a per-row native
-expression (regex split, ``try_cast``), so parsing is a narrow map with no
-shuffle and no Python.
+parse becomes null and the row is kept.  Parsing is a per-row native
+expression (regex split, ``try_cast``), a narrow map with no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, TimestampNTZType
 
@@ -61,14 +64,41 @@ def _bad(field: Column, dtype) -> Column:
     return (F.trim(field) != F.lit("")) & _typed(field, dtype).isNull()
 
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
-    """Typed trips (file_name, line_no, 18 trip columns), one per data line."""
-    f = data_lines(lines).select(*KEYS, split_fields(F.col("line")).alias("_f"))
+def _typed_trips(lines: DataFrame, keys: list[str]) -> DataFrame:
+    f = lines.select(*keys, split_fields(F.col("line")).alias("_f"))
     cols = [
         _typed(field(F.col("_f"), i), dtype).cast(dtype).alias(name)
         for i, (name, dtype) in enumerate(TRIP_FIELDS)
     ]
-    return f.select(*KEYS, *cols)
+    return f.select(*keys, *cols)
+
+
+def parse_trip_lines(lines: DataFrame) -> DataFrame:
+    """Typed trips (file_name, line_no, 18 trip columns), one per data line."""
+    return _typed_trips(data_lines(lines), KEYS)
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out the first line of each file. A task reads whole lines of one stretch of a file after another."""
+    last = np.full((2, 1), -1)
+    for batch in batches:
+        if batch.num_rows:
+            stretch = np.stack([batch.column("file").to_numpy(), batch.column("place").to_numpy()])
+            begins = (np.diff(stretch, axis=1, prepend=last) != 0).any(axis=0)
+            last = stretch[:, -1:]
+            yield batch.select(["line"]).filter(pa.array(~(begins & (stretch[1] == 0))))
+
+
+def read_trip_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed trips (the 18 trip columns) of CSV files, parsed like the lines of :func:`parse_trip_lines`.
+
+    Fields bind by position, and each file's first line is skipped whatever it says. Large files are read by
+    several tasks. Lines may end in a line feed, with or without a carriage return before it.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    placed = lines.select(
+        F.regexp_replace("value", "\r$", "").alias("line"), F.xxhash64(F.input_file_name()).alias("file"), F.input_file_block_start().alias("place"))
+    return _typed_trips(placed.mapInArrow(_without_headers, "line string").where("line <> ''"), [])
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ is stopped and rerun leaves the same files as an uninterrupted run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
@@ -29,6 +32,24 @@ def write_report(df: DataFrame, path: str, single_file: bool = True) -> None:
     )
 
 
+def write_reports(reports: dict[str, DataFrame], out_dir: str, at_once: int = 4) -> dict[str, int]:
+    """Write each report to its folder in ``out_dir``, several at a time, and return how many rows each has."""
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        seen = Observation()
+        write_report(df.coalesce(1).observe(seen, F.count(F.lit(1)).alias("n")), f"{out_dir}/{name}")
+        return name, seen.get["n"]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(pool.map(write, reports.items()))
+
+
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write ``df`` into a Parquet table divided by ``part``, in place of the parts that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Parquet table, replacing earlier output."""
     w = df.write.mode("overwrite")
