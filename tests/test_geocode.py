@@ -38,6 +38,38 @@ def test_nearest_anywhere_reaches_far_places(spark):
     assert got == {0: 1, 1: 2, 2: 1 if _hav(-30, 150, 50, 10) < _hav(-30, 150, 40.7, -74) else 2}
 
 
+def test_nearest_anywhere_matches_brute_force_around_the_globe(spark):
+    rnd = random.Random(5)
+    spot = lambda: (rnd.choice([rnd.uniform(-180, 180), rnd.choice([-180, 180]) * rnd.uniform(0.99, 1)]), rnd.choice([rnd.uniform(-90, 90), rnd.choice([-90, 90]) * rnd.uniform(0.97, 1)]))
+    for n in (1, 3, 40, 400):
+        places = [(i, *spot()) for i in range(n)]
+        points = [(k, *spot()) for k in range(600)] + [(600, 180.0, 0.0), (601, -180.0, 90.0), (602, None, 1.0)]
+        found = geocode.nearest_place_anywhere(
+            spark.createDataFrame(points, "k int, lon double, lat double"), spark.createDataFrame(places, "place_id bigint, lon double, lat double"), ["k"], "lat", "lon")
+        got = {r.k: r.distance_miles for r in found.collect()}
+        assert len(got) == len(points) - 1
+        for k, lon, lat in points[:-1]:
+            assert abs(got[k] - min(_hav(lat, lon, y, x) for _, x, y in places)) < 1e-6
+
+
+def test_nearest_places_across_longitude_180(spark):
+    places = spark.createDataFrame([(1, 179.99, 10.0), (2, -179.95, 10.0)], "place_id bigint, lon double, lat double")
+    points = spark.createDataFrame([(1, -179.995, 10.0), (2, 179.0, 10.0)], "k int, lon double, lat double")
+    found = geocode.nearest_places(points, places, ["k"], "lat", "lon", 2.0).collect()
+    assert [(r.k, r.place_id) for r in found] == [(1, 1)]
+
+
+def test_zone_names_by_trips(spark):
+    answer = lambda area: '{"address":{"road":"%s"}}' % area if area else '{"error":"none"}'
+    places = spark.createDataFrame([(1, 0.0, 0.0, answer("A")), (2, 1.0, 0.0, answer("B")), (3, 2.0, 0.0, answer(None))], "place_id bigint, lon double, lat double, payload string")
+    cells = spark.createDataFrame(
+        [("pickup", 0, 0.1, 0.0, 5), ("pickup", 0, 0.9, 0.0, 5), ("pickup", 0, 2.1, 0.0, 9), ("pickup", 1, 2.2, 0.0, 4), ("dropoff", 0, 1.1, 0.0, 7)],
+        "side string, zone int, cell_lon float, cell_lat float, n_trips bigint")
+    named = spark.createDataFrame([("pickup", 0, "B"), ("pickup", 1, None), ("dropoff", 0, "A")], "side string, zone int, area string")
+    got = geocode.zone_names_by_trips(cells, places, named).collect()
+    assert sorted(map(tuple, got)) == [("dropoff", 0, "A", 7, 0, "B", 7), ("pickup", 0, "B", 19, 5, "A", 5), ("pickup", 1, None, 4, 0, None, 0)]
+
+
 def test_parse_gazetteer_table(spark, sf001):
     from tripzones.sources import tables
 

@@ -10,17 +10,17 @@ its r-neighbourhood touches, each point looks only in its own bucket, and the
 exact haversine distance filters and ranks the candidates.  The bucket reach
 is conservative -- latitude differences are bounded by r directly and
 longitude differences through the haversine formula at the highest latitude
-in reach -- so no place within r is missed.  Searches without a radius double
-r until every point has a place.
+in reach -- so no place within r is missed.  Searches without a radius
+use several grids at once (:func:`nearest_place_anywhere`).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tripzones.functions.address import area_label, parse_address, postcode
 from tripzones.functions.geo import EARTH_RADIUS_KM, MILES_PER_KM, great_circle_miles
@@ -47,23 +47,35 @@ def parse_gazetteer(places: DataFrame) -> DataFrame:
     )
 
 
+def _grid(radius_miles: float) -> tuple[float, float, int]:
+    """Height and width of the buckets for a search radius, in degrees, and how many of them go around the earth."""
+    step = radius_miles / MILES_PER_DEGREE
+    around = max(1, math.floor(360.0 / step))
+    return step, 360.0 / around, around
+
+
+def _bucket(lat: Column, lon: Column, radius_miles: float) -> list[Column]:
+    """The grid bucket of a point; longitudes 180 and -180 are the same place."""
+    height, width, around = _grid(radius_miles)
+    return [F.floor(lat / height).alias("by"), F.pmod(F.floor((lon + 180.0) / width), F.lit(around)).alias("bx")]
+
+
 def _place_buckets(places: DataFrame, radius_miles: float) -> DataFrame:
-    """Each place once per grid bucket within ``radius_miles`` of it."""
-    step = radius_miles / MILES_PER_DEGREE  # bucket side in degrees of arc
-    theta = math.radians(step)
-    hav = math.sin(theta / 2) ** 2
+    """Each place once per grid bucket within ``radius_miles`` of it, also across longitude 180."""
+    height, width, around = _grid(radius_miles)
+    hav = math.sin(math.radians(min(height, 180.0)) / 2) ** 2
     lat = F.col("lat").cast("double")
     lon = F.col("lon").cast("double")
-    far_lat = F.least(F.abs(lat) + F.lit(step), F.lit(90.0))
+    far_lat = F.least(F.abs(lat) + F.lit(height), F.lit(90.0))
     denom = F.cos(F.radians(lat)) * F.cos(F.radians(far_lat))
     ratio = F.when(denom > F.lit(0.0), F.lit(hav) / denom).otherwise(F.lit(2.0))
     dlon = F.when(ratio >= F.lit(1.0), F.lit(180.0)).otherwise(F.degrees(F.lit(2.0) * F.asin(F.sqrt(ratio))))
+    west = F.floor((F.col("p_lon") + 180.0 - F.col("_dlon")) / width)
+    east = F.least(F.floor((F.col("p_lon") + 180.0 + F.col("_dlon")) / width), west + F.lit(around - 1))
     return (
         places.select("place_id", lat.alias("p_lat"), lon.alias("p_lon"), dlon.alias("_dlon"))
-        .withColumn("by", F.explode(F.sequence(F.floor((F.col("p_lat") - F.lit(step)) / F.lit(step)),
-                                               F.floor((F.col("p_lat") + F.lit(step)) / F.lit(step)))))
-        .withColumn("bx", F.explode(F.sequence(F.floor((F.greatest(F.col("p_lon") - F.col("_dlon"), F.lit(-180.0))) / F.lit(step)),
-                                               F.floor((F.least(F.col("p_lon") + F.col("_dlon"), F.lit(180.0))) / F.lit(step)))))
+        .withColumn("by", F.explode(F.sequence(F.floor((F.col("p_lat") - height) / height), F.floor((F.col("p_lat") + height) / height))))
+        .withColumn("bx", F.explode(F.transform(F.sequence(west, east), lambda x: F.pmod(x, F.lit(around)))))
         .drop("_dlon")
     )
 
@@ -79,60 +91,46 @@ def nearest_places(points: DataFrame, places: DataFrame, keys: list[str], lat: s
 
     Points without such a place are left out (callers left-join back).
     """
-    step = max_miles / MILES_PER_DEGREE
     pts = points.select(
         *keys,
         F.col(lat).cast("double").alias("q_lat"),
         F.col(lon).cast("double").alias("q_lon"),
-    ).where(F.col("q_lat").isNotNull() & F.col("q_lon").isNotNull()).withColumns(
-        {"by": F.floor(F.col("q_lat") / F.lit(step)), "bx": F.floor(F.col("q_lon") / F.lit(step))}
-    )
+    ).where(F.col("q_lat").isNotNull() & F.col("q_lon").isNotNull())
+    pts = pts.select("*", *_bucket(F.col("q_lat"), F.col("q_lon"), max_miles))
     buckets = _sized(_place_buckets(places, max_miles), BROADCAST_MAX_ROWS)
     cands = pts.join(buckets, ["by", "bx"]).withColumn(
         "distance_miles", great_circle_miles("q_lat", "q_lon", "p_lat", "p_lon")
     ).where(F.col("distance_miles") <= F.lit(max_miles))
-    best = cands.groupBy(*keys).agg(F.min(F.struct("distance_miles", "place_id")).alias("_b"))
-    return best.select(*keys, F.col("_b.place_id").alias("place_id"), F.col("_b.distance_miles").alias("distance_miles"))
+    return _nearest(cands, keys)
 
 
-MAX_ANYWHERE_POINTS = 100_000
+def _nearest(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    best = candidates.groupBy(*keys).agg(F.min(F.struct("distance_miles", "place_id")).alias("_b"))
+    return best.select(*keys, F.col("_b.place_id").alias("place_id"), F.col("_b.distance_miles").alias("distance_miles"))
 
 
 def nearest_place_anywhere(points: DataFrame, places: DataFrame, keys: list[str], lat: str, lon: str,
                            start_miles: float = 1.0) -> DataFrame:
-    """Nearest place of every point, at any distance.
+    """Nearest place of every point, at any distance: keys, place_id, distance_miles.
 
-    Runs :func:`nearest_places` with a radius that grows fourfold for the
-    points still unmatched; a place found within r is the global nearest.
-    Meant for few points (zone centres, at most ``MAX_ANYWHERE_POINTS``):
-    each round's matches come back to the driver, so nothing is cached.
+    Grids for radii that grow fourfold, up to half way around the earth, are searched in two joins. The first
+    finds each point's finest grid with a place in reach of its bucket. That place is less than four radii away,
+    so the next grid holds the nearest one. Points without coordinates are left out, and so are all points if
+    there is no place.
     """
-    spark = points.sparkSession
-    if places.limit(1).count() == 0:
-        raise ValueError("gazetteer is empty")
-    pts = points.select(*keys, lat, lon).collect()
-    if len(pts) > MAX_ANYWHERE_POINTS:
-        raise ValueError(f"nearest_place_anywhere serves at most {MAX_ANYWHERE_POINTS} points; "
-                         "use nearest_places with a radius")
-    schema = points.select(*keys, lat, lon).schema
-    found: dict[tuple, tuple] = {}
-    r = start_miles
-    while True:
-        pending = [p for p in pts if tuple(p[k] for k in keys) not in found and p[lat] is not None
-                   and p[lon] is not None]
-        if not pending:
-            break
-        r_eff = min(r, HALF_CIRCUMFERENCE_MILES * 1.0001)
-        todo = spark.createDataFrame(pending, schema)
-        for h in nearest_places(todo, places, keys, lat, lon, r_eff).collect():
-            found[tuple(h[k] for k in keys)] = (h["place_id"], h["distance_miles"])
-        if r_eff >= HALF_CIRCUMFERENCE_MILES:
-            break
-        r *= 4.0
-    key_fields = [f for f in schema.fields if f.name in keys]
-    out_schema = StructType(key_fields + [StructField("place_id", LongType()), StructField("distance_miles", DoubleType())])
-    rows = [tuple(k) + v for k, v in found.items()]
-    return spark.createDataFrame(rows, out_schema)
+    radii = [start_miles]
+    while radii[-1] < HALF_CIRCUMFERENCE_MILES:
+        radii.append(min(4.0 * radii[-1], HALF_CIRCUMFERENCE_MILES * 1.0001))
+    levels = [_place_buckets(places, r).withColumn("level", F.lit(i)) for i, r in enumerate(radii)]
+    buckets = _sized(reduce(DataFrame.unionByName, levels), BROADCAST_MAX_ROWS)
+    y, x = F.col(lat).cast("double"), F.col(lon).cast("double")
+    grids = F.array(*[F.struct(F.lit(i).alias("level"), *_bucket(F.col("q_lat"), F.col("q_lon"), r)) for i, r in enumerate(radii)])
+    pts = points.select(*keys, y.alias("q_lat"), x.alias("q_lon")).where(F.col("q_lat").isNotNull() & F.col("q_lon").isNotNull()).withColumn("grids", grids)
+    in_reach = pts.select(*keys, "q_lat", "q_lon", "grids", F.inline("grids")).join(buckets.select("level", "by", "bx").distinct(), ["level", "by", "bx"], "left_semi")
+    finest = in_reach.groupBy(*keys, "q_lat", "q_lon").agg(F.min(F.struct("level", "grids")).alias("first"))
+    chosen = F.get("first.grids", F.least(F.col("first.level") + 1, F.lit(len(radii) - 1)))
+    cands = finest.select(*keys, "q_lat", "q_lon", F.inline(F.array(chosen))).join(buckets, ["level", "by", "bx"])
+    return _nearest(cands.withColumn("distance_miles", great_circle_miles("q_lat", "q_lon", "p_lat", "p_lon")), keys)
 
 
 def geocode_points(points: DataFrame, places: DataFrame, keys: list[str], lat: str, lon: str,
@@ -207,3 +205,26 @@ def union_zones(pickup: DataFrame, dropoff: DataFrame) -> DataFrame:
         pickup.withColumns({"side": F.lit("pickup"), "side_rank": F.lit(0)})
         .unionByName(dropoff.withColumns({"side": F.lit("dropoff"), "side_rank": F.lit(1)}))
     )
+
+
+def zone_names_by_trips(cells: DataFrame, places: DataFrame, named: DataFrame) -> DataFrame:
+    """The area where most trips of each zone start or end, beside the zone's name.
+
+    ``cells`` is (side, zone, cell_lon, cell_lat, n_trips), ``named`` (side, zone, area). A cell belongs to the
+    area of its nearest place, however far. Areas compare exactly, ties go to the smaller text, and a null area
+    equals nothing: (side, zone, zone_area, n_trips, n_same, main_area, n_main).
+    """
+    near = nearest_place_anywhere(cells.select("cell_lon", "cell_lat").distinct(), places, ["cell_lon", "cell_lat"], "cell_lat", "cell_lon")
+    areas = near.join(parse_gazetteer(places).select("place_id", "area"), "place_id").select("cell_lon", "cell_lat", "area")
+    per_area = cells.join(areas, ["cell_lon", "cell_lat"], "left").groupBy("side", "zone", "area").agg(F.sum("n_trips").alias("n"))
+    known = F.col("area").isNotNull()
+    return (
+        per_area.join(F.broadcast(named.select("side", "zone", F.col("area").alias("zone_area"))), ["side", "zone"], "left")
+        .groupBy("side", "zone", "zone_area")
+        .agg(
+            F.sum("n").alias("n_trips"),
+            F.coalesce(F.sum(F.when(F.col("area") == F.col("zone_area"), F.col("n"))), F.lit(0)).alias("n_same"),
+            F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "area"))).alias("main"),
+        )
+        .select("side", "zone", "zone_area", "n_trips", "n_same", F.col("main.area").alias("main_area"), F.coalesce(-F.col("main.n"), F.lit(0)).alias("n_main"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzones.functions.time import duration_minutes
-from tripzones.operators import demand, durations, reports
+from tripzones.operators import demand, durations, geocode, reports
 from tripzones.operators.enrich import zone_names
 from tripzones.plans import jobs, steps
 from tripzones.plans.workspace import saved_table
@@ -51,3 +51,9 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_year_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trips, travel time and fare in the newly ingested months against the same months a year earlier."""
     return reports.route_year_comparison(jobs.enrich_new_trips(spark, data_dir), jobs.enrich_trips(spark, data_dir))
+
+
+def zone_names_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area where most trips of each zone really start or end, to check the name taken at its centre."""
+    places = tables.gazetteer(spark, data_dir)
+    return geocode.zone_names_by_trips(jobs.cell_zone_map(spark, data_dir), places, jobs.name_zone_centres(spark, data_dir))
