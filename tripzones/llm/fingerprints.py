@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -93,6 +94,17 @@ def _digests(texts: pa.Array) -> list[str]:
     return found
 
 
+def _slices(batches: Iterator[pa.RecordBatch], columns: list[str], size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows that hold about `size` bytes of text in `columns`; a longer row makes a run of its own."""
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+        ends, first = np.cumsum(sizes), 0
+        while first < batch.num_rows:
+            end = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + size, "right")))
+            yield batch.slice(first, end - first)
+            first = end
+
+
 def with_fingerprints(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Add a fingerprint column for each text column: `names` maps the text's name to the fingerprint's.
 
@@ -103,7 +115,7 @@ def with_fingerprints(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     others = [f for f in df.schema if f.name not in names and f.name not in names.values()]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, list(names)):
             # Texts that several rows or columns share are looked at once.
             texts = pa.chunked_array([batch.column(text).cast(pa.large_string()).fill_null("") for text in names]).dictionary_encode().combine_chunks()
             prints = pa.array(_digests(texts.dictionary), pa.string()).take(texts.indices)
