@@ -63,8 +63,8 @@ class PieceLattice:
     rank their pieces but give no probabilities. Characters without a piece become their UTF-8 bytes.
     """
 
-    #: Distinct words that a task remembers at a time, and as many parts of words.
-    MOST_WORDS = 500_000
+    #: Distinct words that a task remembers at a time, and as many parts of words: some 100 MB together.
+    MOST_WORDS = 150_000
 
     def __init__(self, model: bytes, n: int = 2) -> None:
         """`n` is how many segmentations `encode` gives."""
@@ -169,6 +169,11 @@ class PieceLattice:
                     found[i] = words.get(word) or words.setdefault(word, self._solve(word))
         return _joined_ways(found, self.n)
 
+    def forget(self) -> None:
+        """Let go of the words solved so far; later tasks of the process may be others' and need the memory."""
+        self.words.clear()
+        self.parts.clear()
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded, character for character."""
         return b"".join(map(self.surfaces.__getitem__, ids)).decode()
@@ -181,7 +186,7 @@ def _model(model_file: str) -> bytes:
 
 @cache
 def _lattice(model: bytes, n: int = 2) -> PieceLattice:
-    """One lattice for all tasks of a Python process, which so share the words they have solved."""
+    """One lattice for all tasks of a Python process, so that the model's tables are built once."""
     return PieceLattice(model, n)
 
 
@@ -203,16 +208,19 @@ def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model.value, n)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                rows = batch.slice(first, 512)
-                scores, ids, others = zip(*[lattice.encode(text or "") for text in rows.column("text").to_pylist()], strict=True)
-                ways = [(score - loss, way) for score, own in zip(scores, others, strict=True) for loss, way in own]
-                others = pa.ListArray.from_arrays(
-                    np.cumsum([0, *map(len, others)], dtype=np.int32),
-                    pa.StructArray.from_arrays([_id_lists([way for _, way in ways]), pa.array([score for score, _ in ways], pa.float64())], ["ids", "score"]),
-                )
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": _id_lists(ids), "score": pa.array(scores, pa.float64()), "others": others})
+        try:
+            for batch in batches:
+                for first in range(0, batch.num_rows, 512):
+                    rows = batch.slice(first, 512)
+                    scores, ids, others = zip(*[lattice.encode(text or "") for text in rows.column("text").to_pylist()], strict=True)
+                    ways = [(score - loss, way) for score, own in zip(scores, others, strict=True) for loss, way in own]
+                    others = pa.ListArray.from_arrays(
+                        np.cumsum([0, *map(len, others)], dtype=np.int32),
+                        pa.StructArray.from_arrays([_id_lists([way for _, way in ways]), pa.array([score for score, _ in ways], pa.float64())], ["ids", "score"]),
+                    )
+                    yield pa.record_batch({"doc_id": rows.column("doc_id"), "ids": _id_lists(ids), "score": pa.array(scores, pa.float64()), "others": others})
+        finally:
+            lattice.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, score double, others array<struct<ids:array<int>,score:double>>")
