@@ -6,7 +6,7 @@ shared folder, so that a later stage starts from files and not from a long linea
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzones.llm.decontamination import find_benchmark_items
@@ -46,13 +46,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+def _without_broken_characters(text: Column) -> Column:
+    """Drop what is left of characters that a cut fell into. They turn into U+FFFD, so the text's own ones step aside meanwhile."""
+    aside = F.replace(F.replace(text, F.lit("\ue000"), F.lit("\ue000\ue001")), F.lit("\ufffd"), F.lit("\ue000\ue002"))
+    whole = F.replace(F.make_valid_utf8(aside), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\ue000\ue002"), F.lit("\ufffd")), F.lit("\ue000\ue001"), F.lit("\ue000"))
+
+
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur earlier, and drop documents of which nothing is left."""
     cut = remove_repeated_passages(docs).where("n_removed < n_bytes or n_bytes = 0")
-    # A cut may fall inside a character; what is left of it is dropped.
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    )
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(_without_broken_characters(F.col("kept").cast("string")))
     columns = [text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars" else F.col(f"row.{c}") for c in docs.columns]
     return cut.select(*columns)
 
