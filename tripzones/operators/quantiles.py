@@ -4,12 +4,8 @@ Approximate quantiles use ``percentile_approx``, a mergeable sketch that Spark
 aggregates partially on every task.
 
 Exact quantiles avoid ``percentile_disc``, which gathers a whole group into
-one task's buffer.  Instead they narrow each target by repeated histograms:
-every pass buckets the values still in the candidate interval into at most
-``buckets`` equal-width bins (one distributed aggregation whose result is at
-most targets x buckets rows), keeps the bin that holds the wanted rank and
-shrinks the interval to that bin's observed min and max.  Values are floats
-or doubles, so a handful of passes isolate a single distinct value.
+one task's buffer.  A sketch brackets each quantile first; the second and last
+pass counts the values inside the brackets.
 """
 
 from __future__ import annotations
@@ -17,7 +13,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 QUANTILE_SCHEMA = "column_name string, probability double, n bigint, value double"
@@ -65,90 +61,37 @@ def _target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75),
-                    buckets: int = 1024, max_passes: int = 64) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
     """Smallest value v with at least ``p * n`` values <= v, per column and p.
 
-    Nulls and NaN are ignored; a column with no usable value gives n 0 and a
-    null value.  Runs one aggregation for the counts and then a few histogram
-    passes; each pass brings at most ``len(cols) * len(probs) * buckets``
-    rows to the driver.
+    Nulls and NaN are ignored; a column with no usable value gives n 0 and a null value. Two passes over the
+    data: a sketch brackets each quantile, then the values inside the brackets are counted, and those below
+    them. A bracket holds about 4 / ``accuracy`` of the values, and each distinct one makes a row.
     """
     spark: SparkSession = df.sparkSession
     probs = [float(p) for p in probs]
-    finite = {c: F.when(~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c).cast("double")) != F.lit(math.inf)),
-                        F.col(c).cast("double")) for c in cols}
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(F.when(~F.isnan(x), x)).alias(f"{c}__n"),
-            F.count(F.when(x == F.lit(-math.inf), x)).alias(f"{c}__ninf"),
-            F.count(F.when(x == F.lit(math.inf), x)).alias(f"{c}__pinf"),
-            F.min(finite[c]).alias(f"{c}__lo"),
-            F.max(finite[c]).alias(f"{c}__hi"),
-        ]
-    head = df.agg(*aggs).first()
-
-    # target state: column, p, n, rank, lo, hi, below, value
+    reach = 2 / accuracy  # the sketch is off by half of that at most
+    ends = [F.lit(min(max(p + way * reach, 0.0), 1.0)) for p in probs for way in (-1, 1)]
+    sketch = [F.struct(F.count(_usable(c)).alias("n"), F.percentile_approx(_usable(c), F.array(*ends), accuracy).alias("ends")).alias(c) for c in cols]
+    head = df.agg(*sketch).first()
     targets = []
     for c in cols:
-        n, ninf, pinf = head[f"{c}__n"], head[f"{c}__ninf"], head[f"{c}__pinf"]
-        for p in probs:
-            t = {"c": c, "p": p, "n": n, "value": None, "done": n == 0}
-            if n:
-                r = _target_rank(p, n)
-                if r <= ninf:
-                    t.update(value=-math.inf, done=True)
-                elif r > n - pinf:
-                    t.update(value=math.inf, done=True)
-                else:
-                    t.update(r=r, lo=head[f"{c}__lo"], hi=head[f"{c}__hi"], below=ninf)
-                    if t["lo"] == t["hi"]:
-                        t.update(value=t["lo"], done=True)
-            targets.append(t)
-
-    # Long form (column_name, v) of the finite values, one row per value.
-    values = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), finite[c].alias("v")) for c in cols]))
-    ).where(F.col("v").isNotNull())
-    for _ in range(max_passes):
-        open_ = [(i, t) for i, t in enumerate(targets) if not t["done"]]
-        if not open_:
-            break
-        # The open targets are a table of at most len(cols) x len(probs) rows,
-        # joined by broadcast: their bounds are data, so every pass reuses the
-        # same compiled code.
-        bounds = spark.createDataFrame(
-            [(t["c"], i, float(t["lo"]), float(t["hi"])) for i, t in open_],
-            "column_name string, t int, lo double, hi double",
-        )
-        width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
-        hist = (
-            values.join(F.broadcast(bounds), "column_name")
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .withColumn("b", F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int"))
-            .groupBy("t", "b")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-        by_target: dict[int, list] = {}
-        for row in hist:
-            by_target.setdefault(row["t"], []).append(row)
-        for i, t in open_:
-            need = t["r"] - t["below"]
-            acc = 0
-            for row in sorted(by_target.get(i, []), key=lambda r: r["b"]):
-                if acc + row["cnt"] >= need:
-                    t.update(lo=row["lo"], hi=row["hi"], below=t["below"] + acc)
-                    if row["lo"] == row["hi"]:
-                        t.update(value=row["lo"], done=True)
-                    break
-                acc += row["cnt"]
-            else:
-                raise RuntimeError(f"rank {t['r']} not found for {t['c']}")
-    else:
-        raise RuntimeError("exact quantile search did not converge")
-
-    rows = [(t["c"], t["p"], int(t["n"]), None if t["value"] is None else float(t["value"])) for t in targets]
+        for i, p in enumerate(probs):
+            if head[c]["n"]:
+                low = head[c]["ends"][2 * i] if p > reach else -math.inf
+                high = head[c]["ends"][2 * i + 1] if p < 1 - reach else math.inf
+                targets.append((c, p, _target_rank(p, head[c]["n"]), low, high))
+    # At most a row for each column and probability.
+    bounds = F.broadcast(spark.createDataFrame(targets, "column_name string, probability double, r bigint, low double, high double"))
+
+    # A row per value; those below a bracket all count as null, which sorts first.
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _usable(c).alias("v")) for c in cols]))).where(F.col("v").isNotNull())
+    counts = (
+        values.join(bounds, "column_name").where(F.col("v") <= F.col("high"))
+        .groupBy("column_name", "probability", "r", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    up_to = F.sum("n").over(Window.partitionBy("column_name", "probability").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = counts.withColumn("up_to", up_to).where(F.col("up_to") >= F.col("r")).groupBy("column_name", "probability").agg(F.min("v").alias("v"))
+    value = {(r["column_name"], r["probability"]): r["v"] for r in found.collect()}
+    rows = [(c, p, int(head[c]["n"]), value.get((c, p))) for c in cols for p in probs]
     return spark.createDataFrame(rows, QUANTILE_SCHEMA)
