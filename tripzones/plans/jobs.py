@@ -437,23 +437,17 @@ def route_fare_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (side, zone): name, trips, mean fare, duration and cost."""
-    t = enrich_trips(spark, data_dir)
-    parts = []
-    for side in SIDES:
-        parts.append(
-            t.groupBy(F.col(f"{side}_zone").alias("zone"))
-            .agg(
-                F.first(f"{side}_area", ignorenulls=True).alias("area"),
-                F.first(f"{side}_postcode", ignorenulls=True).alias("postcode"),
-                F.count(F.lit(1)).alias("n_trips"),
-                F.avg(F.col("fare_amount").cast("double")).alias("avg_fare"),
-                F.avg(F.col("duration_min").cast("double")).alias("avg_duration_min"),
-                F.avg(F.col("cost").cast("double")).alias("avg_cost"),
-            )
-            .select(F.lit(side).alias("side"), "zone", "area", "postcode", "n_trips", "avg_fare",
-                    "avg_duration_min", "avg_cost")
-        )
-    return parts[0].unionByName(parts[1]).orderBy(F.col("side").desc(), "zone")
+    measures = {"avg_fare": "fare_amount", "avg_duration_min": "duration_min", "avg_cost": "cost"}
+    ends = F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_zone").alias("zone"), F.col(f"{side}_area").alias("area"),
+                 F.col(f"{side}_postcode").alias("postcode"), *[F.col(c).cast("double").alias(c) for c in measures.values()])
+        for side in SIDES
+    ])
+    return (
+        enrich_trips(spark, data_dir).select(F.inline(ends)).groupBy("side", "zone", "area", "postcode")
+        .agg(F.count(F.lit(1)).alias("n_trips"), *[F.avg(c).alias(name) for name, c in measures.items()])
+        .orderBy(F.col("side").desc(), "zone")
+    )
 
 
 # ---------------------------------------------------------------- raw CSV ingest
