@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzones.functions.time import duration_minutes
-from tripzones.operators import demand, durations, geocode, reports
+from tripzones.operators import demand, durations, geocode, hot_spots, reports, sharing
 from tripzones.operators.enrich import zone_names
 from tripzones.plans import jobs, steps
 from tripzones.plans.workspace import saved_table
@@ -57,3 +57,13 @@ def zone_names_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area where most trips of each zone really start or end, to check the name taken at its centre."""
     places = tables.gazetteer(spark, data_dir)
     return geocode.zone_names_by_trips(jobs.cell_zone_map(spark, data_dir), places, jobs.name_zone_centres(spark, data_dir))
+
+
+def pickup_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas of neighbouring busy pickup cells, to see where taxi stands would serve most trips."""
+    return hot_spots.hot_spots(steps.cells_of(spark, tables.trip_records(spark, data_dir), "pickup"))
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips could have shared a taxi with another trip, by pickup hour."""
+    return sharing.shareable_trips(jobs.clean_trips(spark, data_dir))
