@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tripzones.llm.decontamination import find_benchmark_items
+from tripzones.llm.hash_filter import hash_filter
 from tripzones.llm.jaccard_join import jaccard_groups
 from tripzones.llm.repeated_passages import _anchors, _occurring_again, _sorted_runs, remove_repeated_passages
 
@@ -66,18 +67,29 @@ def test_passages_are_removed_where_they_occur_again(docs, most_together):
         assert r.kept == want[r.doc_id] and r.n_removed == r.n_bytes - len(r.kept) and r.spans == "y"
 
 
-def test_many_tasks_share_the_pieces_of_a_frequent_passage():
+@pytest.mark.parametrize("repeated", [False, True])
+def test_one_doc_id_in_many_rows(docs, repeated):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(7, "alike" + passage if repeated else f"{i * i}:{passage}:{i}") for i in range(1500)]
+    removed = sorted(r.n_removed for r in remove_repeated_passages(docs(rows)).collect())
+    # Repeated rows take nothing from each other; of different texts, one keeps the passage.
+    assert len(removed) == 1500 and removed[0] == 0
+    assert removed[-1] == 0 if repeated else removed[1] >= len(passage)
+
+
+def test_many_tasks_share_the_pieces_of_a_frequent_passage(spark):
     pick = random.Random(4)
     word = lambda n: "".join(pick.choices("abcdefghij", k=n))
     passage = word(60)
-    texts = pa.record_batch({"doc_id": pa.array(range(400)), "text": [word(80) + passage + word(80) for _ in range(400)]})
+    texts = pa.record_batch({"row_key": pa.array(range(400)), "text": [word(80) + passage + word(80) for _ in range(400)]})
     anchors = pa.Table.from_batches(_anchors(iter([texts]), 100)).sort_by("gram")
     again = pa.Table.from_batches(_occurring_again(iter(anchors.to_batches(max_chunksize=50)), most=100))
-    cells = again.group_by("doc_id").aggregate([("cell", "list")]).sort_by("doc_id")
-    own = texts.take(cells["doc_id"].combine_chunks())
-    rows = pa.record_batch({"doc_id": own["doc_id"], "text_key": own["doc_id"], "text": own["text"], "cells": cells["cell_list"].combine_chunks()})
+    cells = again.group_by("row_key").aggregate([("cell", "list")]).sort_by("row_key")
+    own = texts.take(cells["row_key"].combine_chunks())
+    rows = pa.record_batch({"doc_id": own["row_key"], "text_key": own["row_key"], "text": own["text"], "cells": cells["cell_list"].combine_chunks()})
     sizes = Counter()
-    for run in _sorted_runs(iter([rows]), 100, 16, again["often"].drop_null().unique().to_numpy()):
+    often = hash_filter(spark.createDataFrame([(x,) for x in again["often"].drop_null().unique().to_pylist()], "often long"), "often")
+    for run in _sorted_runs(iter([rows]), 100, 16, often):
         for row in run.to_pylist():
             sizes[row["part"]] += len(row["before"] or ())
     assert len(sizes) == 16 and max(sizes.values()) < 2 * sum(sizes.values()) / 16

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripzones.llm.hash_filter import hash_filter, may_contain
 from tripzones.llm.storage import stored
 from tripzones.llm.suffix_merge import front_coded, merge_runs
 from tripzones.llm.textbytes import mix, running_hash, span_hash, text_chunks
@@ -56,50 +57,49 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, most_together:
     """
     if length < _PLACES + 3:
         raise ValueError(f"length must be {_PLACES + 3} or more")
-    texts = docs.select("doc_id", "text")
-    places = stored(_repeated_anchors(texts, length, most_together), "repeated-anchors")
-    wanted = places.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")).withColumnRenamed("doc_id", "doc")
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    places = stored(_repeated_anchors(texts.select("row_key", "text"), length, most_together), "repeated-anchors")
+    # Repeated rows have the same cells, so a set holds no more than one row's.
+    wanted = places.groupBy("row_key").agg(F.collect_set("cell").alias("cells"))
 
     def merge(table: pa.Table) -> pa.Table:
         return _merged_spans(table, length)
 
-    often = places.where("often is not null").groupBy("often").agg(F.max("total").alias("total")).toArrow()
-    windows = _PLACES * int(often["total"].to_numpy().sum())
+    often = places.where("often is not null").groupBy("often").agg(F.max("total").alias("total"))
+    windows = _PLACES * (often.agg(F.sum("total")).first()[0] or 0)
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + (places.count() + windows) // _RUN_PIECES
-    held = docs.sparkSession.sparkContext.broadcast(often["often"].to_numpy())
+    held = docs.sparkSession.sparkContext.broadcast(hash_filter(often, "often") if windows else None)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sorted_runs(batches, length, parts, held.value)
 
     spans = (
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
-        .where("cells is not null")
+        texts.join(wanted, "row_key")
         .select("doc_id", F.xxhash64("text").alias("text_key"), "text", "cells")
         .mapInArrow(sort, _RUN)
         .groupBy("part")
         .applyInArrow(merge, "doc long, text_key long, begin long, end long")
-        .groupBy("doc")
-        .agg(F.collect_list(F.struct("text_key", "begin", "end")).alias("spans"))
+        .groupBy("doc", "text_key")
+        .agg(F.collect_set(F.struct("begin", "end")).alias("found"))
     )
     return (
-        docs.join(spans, F.col("doc_id").eqNullSafe(F.col("doc")), "left")
-        .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs["text"]).alias("text_key"), spans["spans"])
-        .select("row", F.col("row.text").alias("text"), F.expr("filter(spans, s -> s.text_key = text_key)").alias("spans"))
-        .select("row", "text", F.col("spans.begin").alias("begin"), F.col("spans.end").alias("end"))
+        docs.join(spans, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.xxhash64(docs["text"]) == spans["text_key"]), "left")
+        .select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), spans["found"])
+        .select("row", F.col("row.text").alias("text"), F.col("found.begin").alias("begin"), F.col("found.end").alias("end"))
         .mapInArrow(_cut, f"row {docs.schema.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long")
     )
 
 
 def _repeated_anchors(texts: DataFrame, length: int, most: int) -> DataFrame:
-    """doc_id and cell (packed place of an anchor and the windows that name it) where an anchor occurs again.
+    """row_key and cell (packed place of an anchor and the windows that name it) where an anchor occurs again.
 
-    Of grams that occur `most` times or more, some rows have the gram (often) and how many were counted (total).
+    Of grams that occur `most` times or more, some rows have the gram's hash (often) and how many were counted (total).
     """
     return (
-        texts.mapInArrow(partial(_anchors, length=length), "gram long, doc_id long, cell long")
+        texts.mapInArrow(partial(_anchors, length=length), "gram long, row_key long, cell long")
         .repartition("gram")
         .sortWithinPartitions("gram")
-        .mapInArrow(partial(_occurring_again, most=most), "doc_id long, cell long, often long, total long")
+        .mapInArrow(partial(_occurring_again, most=most), "row_key long, cell long, often long, total long")
     )
 
 
@@ -134,7 +134,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             rest[firsts] = False
             grams[rest] = mix(grams[rest] + cell[rest].astype(np.uint64))
             yield pa.record_batch({
-                "gram": grams.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(first + doc)), "cell": cell,
+                "gram": grams.view(np.int64), "row_key": batch.column("row_key").take(pa.array(first + doc)), "cell": cell,
             })
 
 
@@ -144,7 +144,7 @@ def _occurring_again(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[p
     for batch in batches:
         if not batch.num_rows:
             continue
-        own = pa.table({c: batch.column(c) for c in ("gram", "doc_id", "cell")})
+        own = pa.table({c: batch.column(c) for c in ("gram", "row_key", "cell")})
         table = pa.concat_tables([*([carried] if carried else []), own]).combine_chunks()
         gram, cell = table["gram"].to_numpy(), table["cell"].to_numpy()
         same = gram[1:] == gram[:-1]
@@ -164,23 +164,23 @@ def _occurring_again(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[p
 
 def _marked(rows: pa.Table, total: np.ndarray, most: int) -> pa.Table:
     few = total < most
-    often = pa.array(rows["gram"].to_numpy(), mask=few)
-    return pa.table({"doc_id": rows["doc_id"], "cell": rows["cell"], "often": often, "total": pa.array(total, mask=few)})
+    often = pa.array(mix(rows["gram"].to_numpy().view(np.uint64)).view(np.int64), mask=few)
+    return pa.table({"row_key": rows["row_key"], "cell": rows["cell"], "often": often, "total": pa.array(total, mask=few)})
 
 
 def _order(doc: int | None, text_key: int, start: int) -> tuple:
     return doc is None, doc or 0, text_key, start
 
 
-def _are_often(text: bytes, cells: list[int], gram: int, often: np.ndarray) -> list[bool]:
-    """Whether the gram at each cell's anchor is one of `often`."""
-    if not len(often) or len(text) < gram:
+def _are_often(text: bytes, cells: list[int], gram: int, often: np.ndarray | None) -> list[bool]:
+    """Whether the gram at each cell's anchor is in the filter `often`. The few others that pass it do no harm."""
+    if often is None or len(text) < gram:
         return [False] * len(cells)
     at = np.minimum(np.array(cells, np.int64) >> 16, len(text) - gram)
-    return np.isin(span_hash(running_hash(np.frombuffer(text, np.uint8)), at, at + gram).view(np.int64), often).tolist()
+    return may_contain(often, mix(span_hash(running_hash(np.frombuffer(text, np.uint8)), at, at + gram))).tolist()
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, often: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, often: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Cut out the text around each anchor and sort it into a run for each receiving part.
 
     Of equal pieces in a run only the earliest is sent on; the others are known to be repeats. Pieces around
@@ -220,7 +220,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, parts: int, oft
                 anchor = cell >> 16
                 start, last = anchor - (cell >> 8 & 255), anchor - (cell >> 8 & 255) + (cell & 255)
                 if last + length > len(text):
-                    continue  # of another text with this doc_id
+                    continue  # of another row with the same hash
                 piece, own = (text[anchor : last + length], text[start:anchor]), (doc, key, start)
                 if add(apart if single else pieces, piece, own, last + length - start) and single:
                     for begin in range(start, last + 1):
