@@ -61,7 +61,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     postings = (
         indexed.select("node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
         .repartition("shingle")
-        .sortWithinPartitions("shingle", "node")
+        .sortWithinPartitions("shingle", "place", "node")
         .mapInArrow(_with_pivot, "shingle long, node long, size long, place long, pivot long, pivot_size long, pivot_place long")
     )
     postings = stored(postings, "shared-shingles")
@@ -74,7 +74,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links = compared.where(_links(percent)).select("a", "b")
     groups = connected_components(links)
     others = _apart(near_pivot.select(F.col("pivot").alias("a"), F.col("node").alias("b")), groups).join(compared, ["a", "b"], "left_anti")
-    rest = others.union(_pairs_between_groups(postings, groups, compared, percent))
+    rest = others.union(_pairs_between_groups(postings, nodes, groups, compared, percent))
     rest = _compare(rest, nodes, docs, words, percent).where(_links(percent)).select("a", "b")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
@@ -174,7 +174,7 @@ def _profile(shingles: np.ndarray) -> np.ndarray | None:
 
 
 def _with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by shingle and node, each list's sets beyond its first, beside that first one.
+    """From rows sorted by shingle, place and node, each list's sets beyond its first, beside that first one.
 
     Lists are read as a stream; only the last one's first set is carried from batch to batch.
     """
@@ -250,8 +250,17 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.join(one, "a", "left").join(two, "b", "left").where(apart).select("a", "b")
 
 
-def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a list's sets, neither its pivot, that may link and are in different groups so far."""
+def _parities(profile: str) -> list:
+    """Four numbers whose 256 bits tell whether each count of a profile is odd."""
+    return [F.expr(f"aggregate(slice({profile}, {64 * i + 1}, 64), 0L, (s, x) -> shiftleft(s, 1) | (x & 1))").alias(f"odd{i}") for i in range(4)]
+
+
+def _pairs_between_groups(postings: DataFrame, nodes: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a list's sets, neither its pivot, that may link and are in different groups so far.
+
+    A shingle that only one of two sets has changes one parity of their profiles. So the sets differ in at
+    least as many shingles as parities, which rules out many pairs of sets that are alike but don't link.
+    """
     distance = (1 - F.try_divide("shared", F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("distance")
     known = compared.select(F.col("a").alias("pivot"), F.col("b").alias("node"), distance)
     rows = (
@@ -262,13 +271,15 @@ def _pairs_between_groups(postings: DataFrame, groups: DataFrame, compared: Data
     open_lists = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rows = rows.join(open_lists.select("shingle"), "shingle").join(known, ["pivot", "node"], "left").select(
         "shingle", "node", "size", "place", "component", "block", "distance"
-    )
+    ).join(nodes.select("node", *_parities("profile")), "node")
+    unlike = " + ".join(f"bit_count(s.odd{i} ^ l.odd{i})" for i in range(4))
     smaller = rows.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
     return (
         smaller.alias("s").join(rows.alias("l"), ["shingle", "block"])
         .where("s.component <> l.component and (s.size < l.size or s.size = l.size and s.node < l.node)")
         .where(_can_link("s.size", "s.place", "l.size", "l.place", percent))
         .where(f"coalesce(abs(s.distance - l.distance), 0) <= {1 - percent / 100} + 1e-9")
+        .where(f"coalesce({unlike}, 0) * {100 + percent}L <= {100 - percent}L * (s.size + l.size)")
         .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b"))
     )
 
