@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -48,6 +49,29 @@ def test_no_frequent_pair_is_left_in_a_shard():
     assert (expand(symbols, rules, 10) == ids).all()
 
 
+def test_each_rule_replaces_the_most_frequent_pair_of_its_time():
+    ids = np.random.default_rng(2).zipf(1.5, 6000).clip(2, 30).astype(np.uint32)
+    ids[::97] = 1
+    rules, symbols = compress(ids, 31, 1)
+
+    def places(row, pair):
+        found, i = [], 0
+        while i < len(row) - 1:
+            if (row[i], row[i + 1]) == pair:
+                found.append(i)
+                i += 1
+            i += 1
+        return found
+
+    row = ids.tolist()
+    for new, rule in enumerate(map(tuple, rules.tolist()), 31):
+        counts = Counter(pair for pair in itertools.pairwise(row) if 1 not in pair)
+        assert counts[rule] == max(counts.values()) >= 24
+        for i in reversed(places(row, rule)):
+            row[i : i + 2] = [new]
+    assert row == symbols.tolist() and len(rules) > 20
+
+
 def test_pieces_give_every_text_back(docs):
     model = _file("piece_bpe_32k.model")
     back = decode_pieces(encode_pieces(docs(TEXTS), model), model).collect()

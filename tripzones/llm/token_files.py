@@ -1,7 +1,7 @@
 """Token ids of documents in compressed files, by grammar (Re-Pair).
 
 Documents are encoded in ascending doc_id order and cut into shards of a few million ids. In each
-shard, frequent pairs of neighbouring ids are replaced by new symbols, again and again. A shard keeps
+shard, the most frequent pair of neighbours is replaced by a new symbol, again and again. A shard keeps
 its rules and how many ids each symbol stands for, so any stretch can be decoded without the rest.
 """
 
@@ -9,6 +9,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,52 +19,84 @@ from tokenizers import Tokenizer
 
 #: Ids in a shard before compression.
 SHARD_IDS = 4_000_000
-#: New symbols in each pass over a shard, and how often a pair must occur to get one.
-_NEW_SYMBOLS, _LEAST_COUNT = 2500, 24
+#: How often a pair must occur to get a symbol.
+_LEAST_COUNT = 24
 _SHARD = "part int, place long, docs array<long>, ends array<long>, rules binary, symbols binary, vocabulary int"
 
 
+def _frequent(keys: np.ndarray) -> Iterator[slice]:
+    """Where each key stands that is frequent among these sorted ones."""
+    often = np.flatnonzero(keys[_LEAST_COUNT - 1 :] == keys[: max(0, len(keys) - _LEAST_COUNT + 1)])
+    if len(often):
+        cuts = np.flatnonzero(np.diff(keys[often])) + 1
+        firsts, lasts = often[np.append(0, cuts)], often[np.append(cuts - 1, -1)] + _LEAST_COUNT
+        yield from map(slice, firsts.tolist(), lasts.tolist())
+
+
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (a row of two symbols for each new one, from `vocabulary` up) and the ids rewritten with them.
 
-    Each pass replaces the most frequent pairs, from left to right, until none is frequent. No pair
+    The most frequent pair gets a symbol and is replaced, from left to right; then the next one is chosen by
+    the counts after that, until none is frequent. Of equally frequent pairs the smallest goes first. No pair
     holds `end_id`, so documents keep their borders.
+
+    A pair arises only where its newer symbol does, so its places are listed once, and its count can only fall.
+    The count is taken again when the pair's turn comes, and the pair waits if another one is ahead by then.
     """
-    rules = np.zeros((0, 2), np.uint32)
-    while True:
-        # Small symbols are packed tighter, as sorting pairs takes most of the time.
-        kind, bits = (np.uint32, 16) if vocabulary + len(rules) <= 1 << 16 else (np.uint64, 32)
-        pairs = ids[:-1].astype(kind) << kind(bits) | ids[1:]
-        ordered = np.sort(pairs)
-        first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, int)
-        count = np.diff(first, append=len(ordered))
-        often = count >= _LEAST_COUNT
-        distinct, count = ordered[first[often]], count[often]
-        free = (distinct >> kind(bits) != end_id) & (distinct & kind((1 << bits) - 1) != end_id)
-        distinct, count = distinct[free], count[free]
-        top = np.sort(distinct[np.argsort(-count, kind="stable")[:_NEW_SYMBOLS]])
-        if not len(top):
-            break
-        # A table of hashes rules out most places before the search.
-        wanted = np.zeros(1 << 22, bool)
-        shift, factor = kind(2 * bits - 22), kind(0x9E3779B97F4A7C15 >> (64 - 2 * bits) | 1)
-        wanted[top * factor >> shift] = True
-        hits = np.flatnonzero(wanted[pairs * factor >> shift])
-        which = np.minimum(np.searchsorted(top, pairs[hits]), len(top) - 1)
-        real = top[which] == pairs[hits]
-        hits, names = hits[real], (vocabulary + len(rules) + which[real]).astype(np.uint32)
-        # Of pairs that overlap, every other one is taken.
-        starts = np.concatenate([[True], np.diff(hits) > 1])
-        run = np.maximum.accumulate(np.where(starts, np.arange(len(hits)), 0))
-        taken = (np.arange(len(hits)) - run) % 2 == 0
-        hits = hits[taken]
-        ids = ids.copy()
-        ids[hits] = names[taken]
-        keep = np.ones(len(ids), bool)
-        keep[hits + 1] = False
-        ids = ids[keep]
-        rules = np.concatenate([rules, np.stack([top >> kind(bits), top & kind((1 << bits) - 1)], 1).astype(np.uint32)])
-    return rules, ids
+    size, gone = len(ids), np.uint32(0xFFFFFFFF)
+    # One more end symbol behind the last id and (as index -1) before the first.
+    symbols = np.append(ids, end_id).astype(np.uint32)
+    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    places, waiting, rules = {}, [], []
+
+    def add(neighbours: np.ndarray, where: np.ndarray, new: int, behind: bool) -> None:
+        ordered = np.sort(neighbours.astype(np.int64) << 32 | where)
+        near = ordered >> 32
+        for own in _frequent(near):
+            other = int(near[own.start])
+            pair = new << 32 | other if behind else other << 32 | new
+            places[pair] = ordered[own] & 0xFFFFFFFF
+            heappush(waiting, (own.start - own.stop, pair))
+
+    inner = np.flatnonzero((symbols[:-1] != end_id) & (symbols[1:] != end_id))
+    pairs = symbols[inner].astype(np.int64) << 32 | symbols[inner + 1]
+    order = np.argsort(pairs)
+    pairs, inner = pairs[order], inner[order]
+    for own in _frequent(pairs):
+        pair = int(pairs[own.start])
+        places[pair] = np.sort(inner[own])
+        heappush(waiting, (own.start - own.stop, pair))
+    while waiting:
+        _, pair = heappop(waiting)
+        left, right = pair >> 32, pair & 0xFFFFFFFF
+        found = places.pop(pair)
+        found = found[(symbols[found] == left) & (symbols[after[found]] == right)]
+        taken = found
+        if left == right and len(found):
+            # Of pairs that overlap, every other one is taken.
+            starts = np.concatenate([[True], after[found[:-1]] != found[1:]])
+            turn = np.arange(len(found))
+            taken = found[(turn - np.maximum.accumulate(np.where(starts, turn, 0))) % 2 == 0]
+        if len(found) < _LEAST_COUNT:
+            continue
+        if waiting and (-len(found), pair) > waiting[0]:
+            places[pair] = found
+            heappush(waiting, (-len(found), pair))
+            continue
+        new = vocabulary + len(rules)
+        rules.append((left, right))
+        second = after[taken]
+        following = after[second]
+        symbols[taken], symbols[second] = new, gone
+        after[taken], before[following] = following, taken
+        behind = symbols[following]
+        inner = behind != end_id
+        add(behind[inner], taken[inner], new, behind=True)
+        previous = before[taken]
+        ahead = symbols[previous]
+        inner = (ahead != end_id) & (ahead != new)
+        add(ahead[inner], previous[inner], new, behind=False)
+    return np.array(rules, np.uint32).reshape(-1, 2), symbols[:-1][symbols[:-1] != gone]
 
 
 def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
