@@ -56,11 +56,14 @@ def late_trip_rows(records: DataFrame) -> DataFrame:
 def duplicate_trip_rows(records: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Groups of identical rows with more than one member, and their size.
 
-    Grouping treats nulls as equal and NaN as equal to NaN.
+    Grouping treats nulls as equal and NaN as equal to NaN. Most rows have no copy, so hashes are counted first:
+    only rows whose hash occurs again are grouped by all their columns.
     """
     cols = list(cols or [c for c in RECORD_COLUMNS if c in records.columns])
+    hashed = records.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_hash")
     return (
-        records.groupBy(*cols)
+        hashed.join(again.hint("shuffle_hash"), "_hash", "left_semi").groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
