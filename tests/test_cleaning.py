@@ -56,3 +56,16 @@ def test_box_filter_reaches_parquet_scan(spark, tmp_path):
 def test_count_trips(spark):
     assert cleaning.count_trips(trips(spark, {}, {}, {"pickup_latitude": None})).first().n_trips == 3
     assert cleaning.count_trips(cleaning.clean_trips(trips(spark, {}, {"pickup_latitude": None}))).first()[0] == 1
+
+
+def test_copies_are_counted_whatever_their_nulls_and_zeros(spark):
+    from tripzones.operators import quality
+
+    nan = float("nan")
+    rows = trips(
+        spark, {}, {}, {"tip_amount": 0.0}, {"tip_amount": -0.0}, {"tip_amount": nan}, {"tip_amount": nan}, {"tip_amount": nan},
+        {"vendor_id": None, "rate_code": "CMT"}, {"vendor_id": "CMT", "rate_code": None}, {"fare_amount": 7.0})
+    found = quality.duplicate_trip_rows(rows)
+    assert sorted(r.n_copies for r in found.collect()) == [2, 2, 3] and found.columns == [*rows.columns, "n_copies"]
+    assert {r.check_name: r.n_rows for r in quality.trip_quality_flags(rows).collect()}["repeated_row"] == 4
+    assert {r.n_total for r in quality.trip_quality_flags(rows.limit(0)).collect()} == {0}

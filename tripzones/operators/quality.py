@@ -1,7 +1,7 @@
 """Data-quality checks on landed trip records.
 
-Every check is a column predicate evaluated in one scan; repeated rows need a
-second aggregation keyed by the whole row.  Counting with ``groupBy`` uses
+Every check is a column predicate evaluated in one scan; repeated rows are
+found apart, by hash first and then by the whole row.  Counting with ``groupBy`` uses
 map-side partial counts, so a hot key (one row copied many times, or one
 airport cell holding a tenth of all trips) is merged on each task before it
 is shuffled.
@@ -84,14 +84,12 @@ def trip_quality_flags(records: DataFrame, pickup: Box = PICKUP_BOX, dropoff: Bo
         "zero_distance": F.col("trip_distance") == F.lit(0.0),
         "late_row": is_late(),
     }
-    row = F.struct(*[F.col(c) for c in RECORD_COLUMNS if c in records.columns])
+    # Every copy after the first.
+    repeated = duplicate_trip_rows(records).agg(F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0)).alias("repeated_row"))
     counts = records.agg(
         F.count(F.lit(1)).alias("n_total"),
-        # Every copy after the first: rows minus distinct rows (a struct is
-        # never null, and distinct treats null fields and NaN as equal).
-        (F.count(F.lit(1)) - F.count_distinct(row)).alias("repeated_row"),
         *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()],
-    )
+    ).crossJoin(repeated)
     order = ["outside_box", "null_pickup_time", "null_dropoff_time", "negative_duration", "null_flag",
              "blank_flag", "null_tip", "negative_fare", "zero_distance", "repeated_row", "late_row"]
     return counts.select(
