@@ -128,6 +128,16 @@ def test_fit_keeps_no_cell_whose_move_would_pay(spark):
         assert all(n * weight[b] / (weight[b] + n) * far[b] > leave - 2e-9 * best[0] for b in range(6) if b != a)
 
 
+def test_search_needs_few_rounds_where_zones_have_no_clear_border(spark, monkeypatch):
+    rnd = random.Random(5)
+    pts = {(round(rnd.uniform(0, 4), 2), round(rnd.uniform(0, 4), 2)): rnd.randint(1, 9) for _ in range(20_000)}
+    cells = _cells(spark, [(x, y, n) for (x, y), n in pts.items()]).repartition(4).persist(StorageLevel.MEMORY_AND_DISK)
+    rounds, measure = [], zones._measure
+    monkeypatch.setattr(zones, "_measure", lambda *args: rounds.append(1) or measure(*args))
+    zones.search_centres(cells, [7], restarts=4)
+    assert len(rounds) <= 30
+
+
 def test_point_features_and_union_and_attach(spark):
     from tripzones.operators import cleaning, enrich, geocode
     from rows import trips
