@@ -59,6 +59,11 @@ def test_nearest_zone_ties_go_to_lower_zone(spark):
     assert got == [0, 1, None]
 
 
+def test_a_point_is_rounded_once_for_all_centres(spark):
+    zone = zones.nearest_zone(F.round("x", 3), F.round("y", 3), [(i, float(i), 0.0) for i in range(12)])
+    assert str(zone).count("round(") == 2
+
+
 def test_zone_ids_follow_centre_position(spark):
     pts = [(x + dx, y + dy, 1) for x, y in [(5.0, 5.0), (0.0, 0.0), (0.0, 9.0)] for dx in (0, 0.1) for dy in (0, 0.1)]
     fit = zones.fit_zones(
