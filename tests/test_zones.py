@@ -64,6 +64,10 @@ def test_a_point_is_rounded_once_for_all_centres(spark):
     assert str(zone).count("round(") == 2
 
 
+def test_zones_of_columns_are_plain_arithmetic(spark):
+    assert "lambda" not in str(zones.nearest_zone("x", "y", [(0, 0.0, 0.0), (1, 1.0, 0.0)]))
+
+
 def test_zone_ids_follow_centre_position(spark):
     pts = [(x + dx, y + dy, 1) for x, y in [(5.0, 5.0), (0.0, 0.0), (0.0, 9.0)] for dx in (0, 0.1) for dy in (0, 0.1)]
     fit = zones.fit_zones(
