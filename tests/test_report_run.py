@@ -10,6 +10,7 @@ from tripzones.plans import jobs
 from tripzones.plans.report_run import OUTPUTS, REPORTS, run_trip_report, update_trip_reports
 from tripzones.schema import TRIP_COLUMNS
 from tripzones.sources import csv_lines, tables
+from tripzones.sources.sinks import replace_parts
 
 SAME_AS = {
     "quality_raw": "profile_raw_trips",
@@ -116,3 +117,18 @@ def test_updates_end_the_same_in_any_order_and_when_repeated(spark, tiny, tmp_pa
             assert diff(rows_of_spark(written)[0], rows_of_spark(want)[0]) == ([], []), name
     rejected = spark.read.parquet(str(tmp_path / "singly" / "state" / "rejects")).select("file_name", "line_no", "reason", "line")
     assert diff(rows_of_spark(rejected)[0], rows_of_spark(jobs.ingest_rejects(spark, tiny))[0]) == ([], [])
+
+
+def test_each_delivered_file_is_kept_in_one_piece(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 5).alias("file"), "id")
+    replace_parts(rows, str(tmp_path / "kept"), "file")
+    assert len(list((tmp_path / "kept").glob("file=*/*.parquet"))) == 5
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == 400
+
+
+def test_only_lines_with_quotes_are_searched_for_them(spark):
+    line = 'a,"b,c",,"d"'  # made up
+    df = spark.createDataFrame([(line,), (line.replace('"', ""),), ("",), (None,)], "line string")
+    fields = [r[0] for r in df.select(csv_lines.split_fields(F.col("line"))).collect()]
+    assert fields == [["a", '"b,c"', "", '"d"'], ["a", "b", "c", "", "d"], [""], None]
+    assert "WHEN contains(line" in str(csv_lines.split_fields(F.col("line")))

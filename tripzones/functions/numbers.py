@@ -23,12 +23,8 @@ def parse_number(c, dtype: str = "double") -> Column:
     """Text to ``dtype`` (float, double or int); null unless it reads as a number."""
     text = F.trim(col(c))
     integral = dtype in ("int", "integer", "bigint", "long")
-    pattern = INTEGER_PATTERN if integral else DECIMAL_PATTERN
-    allowed = "0123456789+-" if integral else "0123456789+-.eE"
-    # A character scan rules out most non-numbers before the regex, and the
-    # cast (which pays for a failed parse) only sees text the regex accepted.
-    candidate = (F.length(text) > 0) & (F.length(F.translate(text, allowed, "")) == 0)
-    return F.when(candidate & text.rlike(pattern), text.try_cast(dtype))
+    # The cast (which pays for a failed parse) only sees text the regex accepted.
+    return F.when(text.rlike(INTEGER_PATTERN if integral else DECIMAL_PATTERN), text.try_cast(dtype))
 
 
 def parse_timestamp(c) -> Column:

@@ -20,7 +20,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripzones.llm.storage import stored
 from tripzones.operators import cleaning, geocode, profiling, reports
 from tripzones.plans import steps
 from tripzones.operators.enrich import enrich_trips, zone_names
@@ -94,8 +96,10 @@ def update_trip_reports(spark: SparkSession, trips: DataFrame, places: DataFrame
     """
     centres = {side: steps.saved_centres(spark, trips, side, k, restarts, seed) for side in SIDES}
     names = zone_names(steps.saved_name_rows(spark, trips, places, k, restarts, seed))
-    new = enrich_trips(cleaning.clean_trips(csv_lines.parse_trip_lines(delivered)), centres, names, keep=("file_name",))
-    replace_parts(csv_lines.reject_lines(delivered), f"{state_dir}/rejects", "file_name")
+    # Parsed once and written: a filter on parsed trips would parse the lines again for each bound that it checks.
+    parsed = stored(csv_lines.parse_trip_lines(delivered), "delivered-trips")
+    new = enrich_trips(cleaning.clean_trips(parsed), centres, names, keep=("file_name",))
+    replace_parts(csv_lines.reject_lines(delivered), f"{state_dir}/rejects", "file_name", spread=F.floor(F.col("line_no") / 1_000_000))
     replace_parts(reports.demand_cube(new, by=("file_name",)), f"{state_dir}/cubes", "file_name")
     cube = _saved_cube(spark, trips, places, k, restarts, seed)
     kept = spark.read.schema(cube.schema).parquet(f"{state_dir}/cubes").drop("file_name")

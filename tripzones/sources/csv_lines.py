@@ -32,12 +32,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    return F.regexp_replace(field, r'^\s*"(.*)"\s*$', "$1")
+    return F.when(F.contains(field, F.lit('"')), F.regexp_replace(field, r'^\s*"(.*)"\s*$', "$1")).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line (quotes still on); see :func:`field`."""
-    return F.split(line, FIELD_SPLIT, -1)
+    """Raw fields of a line (quotes still on); see :func:`field`.
+
+    Looking for quotes behind each comma takes time by the square of the line's length, so only lines with quotes need it.
+    """
+    return F.when(F.contains(line, F.lit('"')), F.split(line, FIELD_SPLIT, -1)).otherwise(F.split(line, ",", -1))
 
 
 def field(fields: Column, i: int) -> Column:
