@@ -85,6 +85,12 @@ def test_forecast_follows_weekday_and_hour(spark):
     assert len(found) == 48 and found[0, 8] == (0, 1.0) and found[0, 23] == (1, 0.0) and found[1, 8] == (0, 0.0)
 
 
+def test_learning_demand_rounds_each_coordinate_once(spark):
+    learned = demand.learn_demand(trips(spark, {}), [(i, -74.0 + i / 10, 40.7) for i in range(12)])
+    plan = learned._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("round(") == 2
+
+
 def test_forecast_error(spark, sf001):
     found = planning.forecast_zone_demand(spark, sf001).toPandas()
     total = found.n_trips.sum()

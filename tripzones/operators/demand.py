@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripzones.functions.geo import snap_to_grid
 from tripzones.functions.time import hour_of_day, hour_start, iso_weekday
 from tripzones.operators.zones import nearest_zone
+from tripzones.schema import SIDES
 
 Centres = list[tuple[int, float, float]]
 
 
-def _zone_of(side: str, centres: Centres, digits: int = 3) -> Column:
-    return nearest_zone(snap_to_grid(f"{side}_longitude", digits), snap_to_grid(f"{side}_latitude", digits), centres)
+def _placed(trips: DataFrame, centres: Centres, *sides: str, digits: int = 3) -> DataFrame:
+    """Add the zone of each side (pickup_zone, dropoff_zone), -1 where a coordinate is missing.
+
+    Cells are columns of their own before, so that a coordinate isn't rounded again for each centre. Zones are never
+    null: before a join by zone, Spark would look for nulls right at the scan, and work out all of this there for each use.
+    """
+    cells = {f"{side}_{c}": snap_to_grid(f"{side}_{name}", digits) for side in sides for c, name in (("x", "longitude"), ("y", "latitude"))}
+    return trips.withColumns(cells).withColumns({f"{side}_zone": F.coalesce(nearest_zone(f"{side}_x", f"{side}_y", centres), F.lit(-1)) for side in sides})
 
 
 def taxi_balance(trips: DataFrame, centres: Centres, areas: DataFrame) -> DataFrame:
@@ -25,11 +32,11 @@ def taxi_balance(trips: DataFrame, centres: Centres, areas: DataFrame) -> DataFr
     running sum, so its window holds one row per hour however many trips there are.
     """
     ends = F.array(
-        F.struct(_zone_of("pickup", centres).alias("zone"), hour_start("pickup_datetime").alias("hour_start"), F.lit(1).alias("left"), F.lit(0).alias("arrived")),
-        F.struct(_zone_of("dropoff", centres).alias("zone"), hour_start("dropoff_datetime").alias("hour_start"), F.lit(0).alias("left"), F.lit(1).alias("arrived")),
+        F.struct(F.col("pickup_zone").alias("zone"), hour_start("pickup_datetime").alias("hour_start"), F.lit(1).alias("left"), F.lit(0).alias("arrived")),
+        F.struct(F.col("dropoff_zone").alias("zone"), hour_start("dropoff_datetime").alias("hour_start"), F.lit(0).alias("left"), F.lit(1).alias("arrived")),
     )
     hours = (
-        trips.select(F.inline(ends)).where(F.col("hour_start").isNotNull() & F.col("zone").isNotNull())
+        _placed(trips, centres, *SIDES).select(F.inline(ends)).where(F.col("hour_start").isNotNull() & (F.col("zone") >= 0))
         .groupBy("zone", "hour_start").agg(F.sum("left").alias("n_left"), F.sum("arrived").alias("n_arrived"))
     )
     so_far = Window.partitionBy("zone").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,8 +53,8 @@ def learn_demand(trips: DataFrame, centres: Centres) -> DataFrame:
     The mean is over all dates of that weekday between the first and last pickup; quiet hours count as 0.
     """
     counts = (
-        trips.where(F.col("pickup_datetime").isNotNull())
-        .select(_zone_of("pickup", centres).alias("zone"), F.to_date("pickup_datetime").alias("date"), hour_of_day("pickup_datetime").alias("hour"))
+        _placed(trips.where(F.col("pickup_datetime").isNotNull()), centres, "pickup")
+        .select(F.col("pickup_zone").alias("zone"), F.to_date("pickup_datetime").alias("date"), hour_of_day("pickup_datetime").alias("hour"))
         .groupBy("zone", "date", "hour").agg(F.count("*").alias("n"))
     )
     first, last = counts.agg(F.min("date"), F.max("date")).first()
@@ -71,7 +78,7 @@ def forecast_demand(learned: DataFrame, new_trips: DataFrame, centres: Centres)
     `learned` is the table of `learn_demand`. Only the dates come from the new trips, and their counts are set beside the forecast.
     """
     new = new_trips.where(F.col("pickup_datetime").isNotNull())
-    actual = new.groupBy(_zone_of("pickup", centres).alias("zone"), hour_start("pickup_datetime").alias("hour_start")).agg(F.count("*").alias("n_trips"))
+    actual = _placed(new, centres, "pickup").groupBy(F.col("pickup_zone").alias("zone"), hour_start("pickup_datetime").alias("hour_start")).agg(F.count("*").alias("n_trips"))
     dates = new.select(F.to_date("pickup_datetime").alias("date")).distinct()
     hours = dates.withColumn("dow", iso_weekday("date")).join(F.broadcast(learned), "dow")  # at most 7 x 24 rows a zone
     hours = hours.withColumn("hour_start", F.make_timestamp_ntz(F.year("date"), F.month("date"), F.dayofmonth("date"), "hour", F.lit(0), F.lit(0)))
