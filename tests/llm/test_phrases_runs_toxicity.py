@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from corpus_pipeline import _without_broken_characters
 from pyspark.sql import functions as F
 
-from tripzones.llm.phrases import mine_phrases
+from tripzones.llm.phrases import _word_counts, mine_phrases
 from tripzones.llm.repeated_runs import collapse_repeats
 from tripzones.llm.toxicity import score_toxicity, train_toxicity
 
@@ -124,3 +126,16 @@ def test_cut_texts_keep_their_own_replacement_characters(spark):
     cut = "a�é".encode() + "é".encode()[:1] + "b".encode()
     row = spark.createDataFrame([(bytearray(cut),)], "kept binary").select(_without_broken_characters(F.col("kept").cast("string"))).first()
     assert row[0] == "a�éb"
+
+
+def test_counting_words_holds_little_text_at_a_time():
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(pick.choices(words, k=1000)) for _ in range(2000)]  # made up
+    batch = pa.record_batch({"lang": ["en"] * 2000, "lang_key": pa.array([1] * 2000, pa.int64()), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(sum(part["n"].to_pylist()) for part in _word_counts(iter([batch]))) == 2_000_000
+        assert tracemalloc.get_traced_memory()[1] < 220_000_000
+    finally:
+        tracemalloc.stop()

@@ -29,7 +29,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """For runs of documents: text bytes, word starts and ends, first row, row and hash of each word, and whether the next one follows it in its piece."""
     for batch in batches:
         languages = batch.column("lang_key").to_numpy().view(np.uint64)
-        for first, _, data, offsets in text_chunks(batch, size=1 << 22):
+        for first, _, data, offsets in text_chunks(batch, size=1 << 21):
             data = LOWER[data]
             starts, ends, firsts = word_spans(data, offsets, _WORD)
             rows = first + np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
