@@ -9,7 +9,7 @@ import pytest
 from tripzones.llm.decontamination import find_benchmark_items
 from tripzones.llm.hash_filter import hash_filter
 from tripzones.llm.jaccard_join import jaccard_groups
-from tripzones.llm.repeated_passages import _anchors, _occurring_again, _sorted_runs, remove_repeated_passages
+from tripzones.llm.repeated_passages import _anchors, _occurring_again, _packed, _sorted_runs, remove_repeated_passages
 
 
 def _texts(seed=1):
@@ -95,6 +95,13 @@ def test_many_tasks_share_the_pieces_of_a_frequent_passage(spark):
     assert len(sizes) == 16 and max(sizes.values()) < 2 * sum(sizes.values()) / 16
 
 
+def test_runs_travel_compressed():
+    text = " ".join(random.Random(5).choices(["words", "that", "come", "again"], k=2000))
+    rows = pa.record_batch({"doc_id": [1], "text_key": [1], "text": [text], "cells": [[place << 16 for place in range(0, 5000, 100)]]})
+    packed = pa.Table.from_batches(_packed(_sorted_runs(iter([rows]), 100, 1, None)))
+    assert 5000 < sum(packed["size"].to_pylist()) > 2 * sum(map(len, packed["run"].to_pylist()))
+
+
 def test_benchmark_items_are_found_word_for_word(spark, docs):
     item = " ".join(f"item{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (4, ""), (5, item.upper())], "item_id long, text string")

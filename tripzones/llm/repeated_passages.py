@@ -37,10 +37,13 @@ _KNOWN = np.int64(1 << 62)
 _COUNT_AT, _MOST_COUNT = 47, (1 << 15) - 1
 #: Pieces in one sorted run.
 _RUN_PIECES = 200_000
-_RUN = (
-    "part int, shared array<int>, rest array<binary>, before array<binary>, "
-    "doc array<long>, text_key array<long>, start array<long>, spans array<struct<doc:long,text_key:long,begin:long,end:long>>"
-)
+#: A run travels compressed, as text is most of it; `size` is its length before.
+_RUN = "part int, size long, run binary"
+_RUN_SCHEMA = pa.schema([
+    ("part", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())), ("before", pa.list_(pa.binary())),
+    *((c, pa.list_(pa.int64())) for c in ("doc", "text_key", "start")),
+    ("spans", pa.list_(pa.struct([(c, pa.int64()) for c in ("doc", "text_key", "begin", "end")]))),
+])
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 100, most_together: int = 10_000) -> DataFrame:
@@ -71,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, most_together:
     held = docs.sparkSession.sparkContext.broadcast(hash_filter(often, "often") if windows else None)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sorted_runs(batches, length, parts, held.value)
+        return _packed(_sorted_runs(batches, length, parts, held.value))
 
     spans = (
         texts.join(wanted, "row_key")
@@ -245,20 +248,27 @@ def _runs(pieces: dict, windows: dict, spans: list, gram: int, parts: int) -> It
         rows.append({"part": part, "shared": shared, "rest": rest, "before": [before for (_, before), _ in own], "doc": doc, "text_key": key, "start": start})
     for i in range(0, len(spans), 4096):
         rows.append({"part": spans[i]["begin"] % parts, "spans": spans[i : i + 4096]})
-    schema = pa.schema([
-        ("part", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())), ("before", pa.list_(pa.binary())),
-        *((c, pa.list_(pa.int64())) for c in ("doc", "text_key", "start")),
-        ("spans", pa.list_(pa.struct([(c, pa.int64()) for c in ("doc", "text_key", "begin", "end")]))),
-    ])
     for i in range(0, len(rows), 256):
-        yield pa.RecordBatch.from_pylist(rows[i : i + 256], schema)
+        yield pa.RecordBatch.from_pylist(rows[i : i + 256], _RUN_SCHEMA)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each run on its own."""
+    codec = pa.Codec("zstd", 6)
+    for batch in batches:
+        runs = [batch.slice(i, 1).serialize() for i in range(batch.num_rows)]
+        yield pa.record_batch({
+            "part": batch.column("part"), "size": pa.array([run.size for run in runs], pa.int64()),
+            "run": pa.array([codec.compress(run, asbytes=True) for run in runs], pa.binary()),
+        })
 
 
 def _merged_spans(table: pa.Table, length: int) -> pa.Table:
     """Merge one part's runs and list the stretches that occur earlier."""
     gram = length - _PLACES + 1
     runs, found = [], {"doc": [], "text_key": [], "begin": [], "end": []}
-    for row in table.to_pylist():
+    for size, run in zip(table["size"].to_pylist(), table["run"], strict=True):
+        row = pa.ipc.read_record_batch(pa.decompress(run.as_buffer(), size, "zstd"), _RUN_SCHEMA).to_pylist()[0]
         if row["spans"] is not None:
             for span in row["spans"]:
                 for name, values in found.items():

@@ -22,5 +22,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet into a new folder of its own and read it back."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
