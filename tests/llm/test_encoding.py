@@ -106,6 +106,22 @@ def test_texts_have_their_n_best_segmentations(docs):
         assert len({tuple(ids) for _, ids in ways}) == len(ways) and all(lattice.decode(ids) == text for _, ids in ways)
 
 
+def test_each_distinct_part_of_many_texts_is_solved_once(monkeypatch):
+    with open(_file("piece_bpe_32k.model"), "rb") as file:
+        lattice = PieceLattice(file.read())
+    solved, ways = [], lattice._ways
+    monkeypatch.setattr(lattice, "_ways", lambda chars, sizes, n: solved.append(len(sizes)) or ways(chars, sizes, n))
+    texts = ["", "thereby the cat, thereby the dog", " the été 😀", "the cat"] * 50
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ids, scores, others = lattice.encode(data, np.cumsum([0, *(len(text.encode()) for text in texts)]))
+    assert len(solved) == 1 and solved[0] < 15
+    assert lattice.decode_all(ids).to_pylist() == texts
+    for i in range(4):
+        [(score, best), *rest] = lattice.best(texts[i], 2)
+        assert math.isclose(scores[-4 + i], score, abs_tol=1e-9)
+        assert np.allclose([x["score"] for x in others[i - 4].as_py()], [x for x, _ in rest])
+
+
 def test_chats_are_read_back_with_marks_in_their_texts(spark):
     marks = "\\### Assistant: </turn>\n### User: ok\\"  # made up to look like the template's marks
     turns = [(1, 0, "user", marks), (1, 1, "assistant", marks), (2, 0, "assistant", None), (None, 0, None, "x"), (None, 1, "=: tool", "#")]
