@@ -5,11 +5,13 @@ import re
 import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from corpus_pipeline import _without_broken_characters
 from pyspark.sql import functions as F
 
-from tripzones.llm.phrases import _word_counts, mine_phrases
+from tripzones.llm.phrases import _frequent_keys, _pair_blocks, _word_counts, mine_phrases
 from tripzones.llm.repeated_runs import collapse_repeats
 from tripzones.llm.toxicity import score_toxicity, train_toxicity
 
@@ -139,3 +141,16 @@ def test_counting_words_holds_little_text_at_a_time():
         assert tracemalloc.get_traced_memory()[1] < 220_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_pair_counts_are_packed_and_summed_over_tasks():
+    rng = np.random.default_rng(5)
+    tasks = [np.unique(rng.integers(0, 1 << 32, 50_000, np.uint32) >> np.uint32(shift), return_counts=True) for shift in (0, 0, 20)]
+    rows = pa.Table.from_batches([_pair_blocks(keys, n) for keys, n in tasks])
+    assert rows.num_rows <= 3 * 1024 and rows.nbytes < 9 * sum(len(keys) for keys, _ in tasks)
+    total = Counter()
+    for keys, n in tasks:
+        total.update(dict(zip(keys.tolist(), n.tolist(), strict=True)))
+    found = [key for block in range(1024) for key in _frequent_keys(rows.filter(pc.equal(rows["block"], block)), 12).tolist()]
+    assert found == sorted(key for key, n in total.items() if n >= 12) and found
+    assert _pair_blocks(np.zeros(0, np.uint32), np.zeros(0, np.int64)).num_rows == 0

@@ -20,6 +20,10 @@ from tripzones.llm.storage import stored
 from tripzones.llm.textbytes import LOWER, mix, running_hash, span_hash, text_chunks, word_spans
 
 LONGEST = 5
+#: Pairs of words are counted by 32 bits of their hash, in 1,024 blocks.
+_BLOCK_SHIFT = np.uint32(22)
+#: Distinct pairs that a task holds before it passes them on (12 bytes each).
+_MOST_PAIRS = 4_000_000
 #: Marks that end a piece of text: .,;:!? and line breaks. Words are anything else but spaces and tabs.
 _ENDS_PIECE = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), [9, 32])
@@ -53,18 +57,51 @@ def _pair_hash(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(3) + hashes[1:])
 
 
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, and the sum of each one's counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[firsts], np.add.reduceat(n[order], firsts) if len(firsts) else n
+
+
+def _pair_blocks(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys (32 bits) and their counts, packed into a row for each block of keys."""
+    blocks, firsts = np.unique(keys >> _BLOCK_SHIFT, return_index=True)
+    places = pa.py_buffer((np.append(firsts, len(keys)) * 4).astype(np.int32))
+    packed = [pa.Array.from_buffers(pa.binary(), len(blocks), [None, places, pa.py_buffer(x.astype(np.uint32))]) for x in (keys, n)]
+    return pa.record_batch([pa.array(blocks.astype(np.int32)), *packed], names=["block", "keys", "n"])
+
+
+def _frequent_keys(blocks: pa.Table, least: int) -> np.ndarray:
+    """Keys that occur `least` times or more in all rows of a block."""
+    keys, n = (np.frombuffer(b"".join(blocks[c].to_pylist()), np.uint32) for c in ("keys", "n"))
+    keys, n = _summed(keys, n.astype(np.int64))
+    return keys[n >= least]
+
+
 def _edges(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """(w0 .. w4, n): stretches of up to five words, followed from each word as far as all pairs in them are frequent."""
     context = docs.sparkSession.sparkContext
     frequent = context.broadcast(hash_filter(words.where(F.col("n") >= least), "key"))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for *_, hashes, follows in _words(batches):
             known = may_contain(frequent.value, hashes)
-            pairs, n = np.unique(_pair_hash(hashes)[follows[:-1] & known[:-1] & known[1:]], return_counts=True)
-            yield pa.record_batch({"pair": pairs.view(np.int64), "n": n})
-
-    pairs = docs.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            new = (_pair_hash(hashes)[follows[:-1] & known[:-1] & known[1:]] >> np.uint64(32)).astype(np.uint32)
+            new, own = np.unique(new, return_counts=True)
+            keys, n = _summed(np.append(keys, new), np.append(n, own))
+            if len(keys) > _MOST_PAIRS:
+                yield _pair_blocks(keys, n)
+                keys, n = keys[:0], n[:0]
+        yield _pair_blocks(keys, n)
+
+    def add_pairs(blocks: pa.Table) -> pa.Table:
+        return pa.table({"pair": (_frequent_keys(blocks, least).astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    # The filter needs no more than the first bits of a pair's hash. Pairs that share them only let more edges through.
+    pairs = docs.mapInArrow(count_pairs, "block int, keys binary, n binary").groupBy("block").applyInArrow(add_pairs, "pair long")
     together = context.broadcast(hash_filter(pairs, "pair"))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
