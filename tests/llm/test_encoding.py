@@ -16,7 +16,7 @@ from tripzones.llm.fingerprints import likeness, with_fingerprints
 from tripzones.llm.language_id import identify_languages, train_trigrams
 from tripzones.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 from tripzones.llm.sharding import assign_shards
-from tripzones.llm.token_files import compress, decode_documents, encode_documents, expand, read_ids
+from tripzones.llm.token_files import _Encoder, compress, decode_documents, encode_documents, expand, read_ids
 
 TEXTS = [(3, "The first, the FIRST text!!"), (1, "élan ▁ vital\t\n <|endoftext|> it's"), (2, None), (4, ""), (5, "ab " * 3000), (5, "ab " * 3000), (None, "no id")]
 
@@ -34,6 +34,15 @@ def test_token_files_give_back_what_the_tokenizer_says(docs):
     assert [r.start for r in got] == [0, *itertools.accumulate(map(len, want))][:-1]
 
 
+def test_words_of_plain_letters_go_straight_to_the_model():
+    with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = _Encoder(file.read())
+    assert encoder.letters_stay
+    texts = ["The zyzzogetonian, it's QUITE", "élan naïve abc9 <|ABC def|>", ""]
+    want = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_any_stretch_of_a_shard_is_decoded_alone():
     ids = np.random.default_rng(1).integers(2, 9, 20_000).astype(np.uint32)
     rules, symbols = compress(ids, 10, 1)

@@ -10,6 +10,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -141,12 +142,17 @@ class _Encoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that ignore the case of A-Z, drop white space and never join letters or digits with the
-    punctuation behind them.
+    punctuation behind them. If a tokenizer leaves the letters a-z as they are, words of these go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = _tokenizer(definition)
         self.known = _known.setdefault(definition, {})
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = normalizer.normalize_str(ascii_lowercase) if normalizer else ascii_lowercase
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(letters)] if splitter else [letters]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.letters_stay = pieces == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # A special token's name counts only as it is written.
@@ -162,7 +168,15 @@ class _Encoder:
         stems = {word: stem for word in new if (stem := word.rstrip(_PUNCTUATION)) != word and stem[-1:].isalnum()}
         plain = new - stems.keys()
         plain.update(stems.values(), (word[len(stem) :] for word, stem in stems.items()))
-        plain = list(plain - known.keys())
+        plain -= known.keys()
+        if self.letters_stay:
+            # Bytes are letters only if they are a-z or A-Z.
+            letters = {word for word in plain if word.isalpha() and word.islower()}
+            tokenize = self.tokenizer.model.tokenize
+            for word in letters:
+                known[word] = array("I", [token.id for token in tokenize(word.decode())]).tobytes()
+            plain -= letters
+        plain = list(plain)
         for word, encoding in zip(plain, self.tokenizer.encode_batch_fast([x.decode() for x in plain], add_special_tokens=False), strict=True):
             known[word] = array("I", encoding.ids).tobytes()
         for word, stem in stems.items():
