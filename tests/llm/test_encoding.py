@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import known_language
-from tripzones.llm.byte_model import ByteModel, _grams, score_documents
+from tripzones.llm.byte_model import ByteModel, _find, _grams, score_documents
 from tripzones.llm.chat import ChatTemplate, format_conversations, read_conversations
 from tripzones.llm.fingerprints import likeness, with_fingerprints
 from tripzones.llm.language_id import identify_languages, train_trigrams
@@ -159,6 +159,15 @@ def test_held_out_texts_like_the_training_texts_score_higher(docs):
     assert math.isclose(got[100].base_score, math.log10(len([i for i, _ in rows if i % 5]) + 1) - 5 * math.log10(total + distinct + 1))
 
 
+def test_keys_are_looked_up_in_ascending_order(monkeypatch):
+    keys, wanted = np.arange(0, 2000, 2), np.random.default_rng(4).integers(-5, 2010, 500)
+    search, asked = np.searchsorted, []
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *more: asked.append(v) or search(a, v, *more))
+    at, known = _find(keys, wanted)
+    assert (known == np.isin(wanted, keys)).all() and (keys[at[known]] == wanted[known]).all()
+    assert all((np.diff(v) >= 0).all() for v in asked)
+
+
 def test_scores_use_the_counts_of_all_ngrams(docs):
     rows = [(i, f"the cat sat on the mat {i * i}") for i in range(40)] + [(100, "Žluťoučký kůň and the cat"), (101, ""), (102, None)]
     grams = lambda text: _grams(np.frombuffer((text or "").encode(), np.uint8), np.array([0, len((text or "").encode())]))[0]

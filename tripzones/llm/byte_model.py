@@ -37,6 +37,8 @@ _TASK_GRAMS = 500_000
 #: Words whose counts every task holds (3 MB). The counts of rarer words are joined.
 COMMON_WORDS = 200_000
 _END_WORD = np.int64(0)
+#: Bytes of text whose distinct n-grams are looked up together.
+_CHUNK = 1 << 21
 
 
 @dataclass
@@ -97,7 +99,11 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Place of each wanted key, and whether it is there."""
     if not len(keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    # In ascending order, each search begins where the last one ended and finds its keys in the processor's cache.
+    order = np.argsort(wanted)
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(keys, wanted[order])
+    at = np.minimum(at, len(keys) - 1)
     return at, keys[at] == wanted
 
 
@@ -131,7 +137,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {"gram": [], "word": []}
         learned = batch.filter(pc.invert(batch.column("held_out")))
         for rows, weight in ((learned, 1), (batch.filter(batch.column("held_out")), 0)):
-            for _, _, data, offsets in text_chunks(rows, size=1 << 20):
+            for _, _, data, offsets in text_chunks(rows, size=_CHUNK):
                 codes, keys = pd.factorize(_grams(data, offsets)[0].view(np.int64))
                 found["gram"].append((keys, np.bincount(codes, minlength=len(keys)) * weight))
                 if weight:
@@ -198,7 +204,7 @@ def score_documents(docs: DataFrame, held_out: Column, common: int = COMMON_GRAM
         for batch in batches:
             columns = {c: [] for c in ("n_tokens", "n_known", "words", "score")}
             rare, rare_grams = [], []
-            for _, _, data, offsets in text_chunks(batch, size=1 << 20):
+            for _, _, data, offsets in text_chunks(batch, size=_CHUNK):
                 grams, heads = _grams(data, offsets)
                 codes, grams = pd.factorize(grams)
                 at, known = _find(priced, grams.view(np.int64))
