@@ -16,7 +16,7 @@ from tripzones.llm.fingerprints import likeness, with_fingerprints
 from tripzones.llm.language_id import identify_languages, train_trigrams
 from tripzones.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 from tripzones.llm.sharding import assign_shards
-from tripzones.llm.token_files import _Encoder, compress, decode_documents, encode_documents, expand, read_ids
+from tripzones.llm.token_files import _Encoder, _places_of_pairs, _Words, compress, decode_documents, encode_documents, expand, read_ids
 
 TEXTS = [(3, "The first, the FIRST text!!"), (1, "élan ▁ vital\t\n <|endoftext|> it's"), (2, None), (4, ""), (5, "ab " * 3000), (5, "ab " * 3000), (None, "no id")]
 
@@ -43,6 +43,23 @@ def test_words_of_plain_letters_go_straight_to_the_model():
     assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)] == want
 
 
+def test_accented_and_other_letters_go_straight_to_the_model_too():
+    tokenizer = Tokenizer.from_file(_file("word_bpe_49k.json"))
+    words = _Words(tokenizer)
+    assert words[b","] and words[b"!!"] and words[b"?"]
+    # Whatever needs more than the model fails from here on.
+    words.tokenizer = None
+    for word in ("Élan", "NAÏVE,", "übergroß!!", "ŽIVOT", "Жизнь?", "ΛΌΓΟΣ"):
+        assert np.frombuffer(words[word.encode()], np.uint32).tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def test_places_of_pairs_are_the_same_for_symbols_of_any_size():
+    small = np.random.default_rng(5).integers(1, 9, 5000).astype(np.uint32)
+    wide = np.where(small == 1, 1, small + 2**31).astype(np.uint32)
+    found = [(left + 2**31, right + 2**31, where.tolist()) for left, right, where in _places_of_pairs(small, 1)]
+    assert len(found) == 49 and found == [(left, right, where.tolist()) for left, right, where in _places_of_pairs(wide, 1)]
+
+
 def test_any_stretch_of_a_shard_is_decoded_alone():
     ids = np.random.default_rng(1).integers(2, 9, 20_000).astype(np.uint32)
     rules, symbols = compress(ids, 10, 1)

@@ -6,11 +6,12 @@ its rules and how many ids each symbol stands for, so any stretch can be decoded
 """
 
 import os
+import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from heapq import heappop, heappush
-from string import ascii_lowercase
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +23,40 @@ from tokenizers import Tokenizer
 SHARD_IDS = 4_000_000
 #: How often a pair must occur to get a symbol.
 _LEAST_COUNT = 24
+#: Up to how many ids a symbol's ids are listed for reading.
+_SHORT = 64
 _SHARD = "part int, place long, docs array<long>, ends array<long>, rules binary, symbols binary, vocabulary int"
 
 
 def _frequent(keys: np.ndarray) -> Iterator[slice]:
     """Where each key stands that is frequent among these sorted ones."""
-    often = np.flatnonzero(keys[_LEAST_COUNT - 1 :] == keys[: max(0, len(keys) - _LEAST_COUNT + 1)])
+    if len(keys) < _LEAST_COUNT:
+        return
+    often = (keys[_LEAST_COUNT - 1 :] == keys[: 1 - _LEAST_COUNT]).nonzero()[0]
     if len(often):
-        cuts = np.flatnonzero(np.diff(keys[often])) + 1
-        firsts, lasts = often[np.append(0, cuts)], often[np.append(cuts - 1, -1)] + _LEAST_COUNT
+        near = keys[often]
+        cuts = (near[1:] != near[:-1]).nonzero()[0]
+        firsts, lasts = often[[0, *(cuts + 1)]], often[[*cuts, -1]] + _LEAST_COUNT
         yield from map(slice, firsts.tolist(), lasts.tolist())
 
 
+def _places_of_pairs(symbols: np.ndarray, end_id: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Both symbols of each frequent pair, and where it begins, in ascending order."""
+    inner = ((symbols[:-1] != end_id) & (symbols[1:] != end_id)).nonzero()[0]
+    kinds, bits = int(symbols.max()) + 1, len(symbols).bit_length()
+    pairs = symbols[inner].astype(np.uint64) * kinds + symbols[inner + 1]
+    if (kinds * kinds) << bits <= 1 << 64:
+        # Numbers that hold both the pair and its place are sorted many times faster than an index is.
+        pairs = np.sort(pairs << bits | inner.astype(np.uint64))
+        inner = (pairs & ((1 << bits) - 1)).astype(np.int64)
+        pairs >>= bits
+    else:
+        order = np.argsort(pairs, kind="stable")
+        pairs, inner = pairs[order], inner[order]
+    for own in _frequent(pairs):
+        yield *divmod(int(pairs[own.start]), kinds), inner[own]
+
+
 def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Rules (a row of two symbols for each new one, from `vocabulary` up) and the ids rewritten with them.
 
@@ -42,62 +65,78 @@ def compress(ids: np.ndarray, vocabulary: int, end_id: int) -> tuple[np.ndarray,
     holds `end_id`, so documents keep their borders.
 
     A pair arises only where its newer symbol does, so its places are listed once, and its count can only fall.
-    The count is taken again when the pair's turn comes, and the pair waits if another one is ahead by then.
+    Pairs wait at the count they had last. When its turn comes, the pairs of a count are looked at together, and
+    those that have fallen behind go down to their new count. Each one left is looked at again just before it is replaced.
+
+    A symbol stays where its ids were and is written at the first and the last of them. So both neighbours
+    are found from the symbols' lengths, close by in memory.
     """
-    size, gone = len(ids), np.uint32(0xFFFFFFFF)
+    gone = np.uint32(0xFFFFFFFF)
     # One more end symbol behind the last id and (as index -1) before the first.
     symbols = np.append(ids, end_id).astype(np.uint32)
-    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
-    places, waiting, rules = {}, [], []
-
-    def add(neighbours: np.ndarray, where: np.ndarray, new: int, behind: bool) -> None:
-        ordered = np.sort(neighbours.astype(np.int64) << 32 | where)
-        near = ordered >> 32
-        for own in _frequent(near):
-            other = int(near[own.start])
-            pair = new << 32 | other if behind else other << 32 | new
-            places[pair] = ordered[own] & 0xFFFFFFFF
-            heappush(waiting, (own.start - own.stop, pair))
-
-    inner = np.flatnonzero((symbols[:-1] != end_id) & (symbols[1:] != end_id))
-    pairs = symbols[inner].astype(np.int64) << 32 | symbols[inner + 1]
-    order = np.argsort(pairs)
-    pairs, inner = pairs[order], inner[order]
-    for own in _frequent(pairs):
-        pair = int(pairs[own.start])
-        places[pair] = np.sort(inner[own])
-        heappush(waiting, (own.start - own.stop, pair))
-    while waiting:
-        _, pair = heappop(waiting)
-        left, right = pair >> 32, pair & 0xFFFFFFFF
-        found = places.pop(pair)
-        found = found[(symbols[found] == left) & (symbols[after[found]] == right)]
-        taken = found
-        if left == right and len(found):
-            # Of pairs that overlap, every other one is taken.
-            starts = np.concatenate([[True], after[found[:-1]] != found[1:]])
-            turn = np.arange(len(found))
-            taken = found[(turn - np.maximum.accumulate(np.where(starts, turn, 0))) % 2 == 0]
-        if len(found) < _LEAST_COUNT:
-            continue
-        if waiting and (-len(found), pair) > waiting[0]:
-            places[pair] = found
-            heappush(waiting, (-len(found), pair))
+    begins = np.ones(len(ids), bool)
+    # Each rule takes away at least half as many symbols as its pair's count.
+    lengths = np.ones(vocabulary + 2 * len(ids) // _LEAST_COUNT + 1, np.int64)
+    waiting: dict[int, dict[tuple[int, int], np.ndarray]] = defaultdict(dict)
+    rules = []
+    for left, right, found in _places_of_pairs(symbols, end_id):
+        waiting[len(found)][left, right] = found
+    for count in range(max(waiting, default=0), _LEAST_COUNT - 1, -1):
+        if count not in waiting:
             continue
-        new = vocabulary + len(rules)
-        rules.append((left, right))
-        second = after[taken]
-        following = after[second]
-        symbols[taken], symbols[second] = new, gone
-        after[taken], before[following] = following, taken
-        behind = symbols[following]
-        inner = behind != end_id
-        add(behind[inner], taken[inner], new, behind=True)
-        previous = before[taken]
-        ahead = symbols[previous]
-        inner = (ahead != end_id) & (ahead != new)
-        add(ahead[inner], previous[inner], new, behind=False)
-    return np.array(rules, np.uint32).reshape(-1, 2), symbols[:-1][symbols[:-1] != gone]
+        same = waiting.pop(count)
+        if len(same) > 1:
+            pairs, found = np.array(list(same)), np.array(list(same.values()))
+            there = symbols[found] == pairs[:, :1]
+            there &= symbols[found + lengths[pairs[:, :1]]] == pairs[:, 1:]
+            counts = there.sum(axis=1)
+            for i in ((counts < count) & (counts >= _LEAST_COUNT)).nonzero()[0].tolist():
+                left, right = pairs[i].tolist()
+                waiting[int(counts[i])][left, right] = found[i][there[i]]
+            kept = (counts == count).nonzero()[0]
+            same = dict(zip(map(tuple, pairs[kept].tolist()), found[kept], strict=True))
+        turns = list(same)
+        heapify(turns)
+        while turns:
+            left, right = pair = heappop(turns)
+            step, found = int(lengths[left]), same.pop(pair)
+            there = (symbols[found] == left) & (symbols[found + step] == right)
+            if not there.all():
+                found = found[there]
+                if len(found) >= _LEAST_COUNT:
+                    waiting[len(found)][pair] = found
+                continue
+            taken = found
+            if left == right:
+                # Of pairs that overlap, every other one is taken.
+                starts = np.concatenate([[True], found[:-1] + step != found[1:]])
+                turn = np.arange(len(found))
+                taken = found[(turn - np.maximum.accumulate(np.where(starts, turn, 0))) % 2 == 0]
+            new = vocabulary + len(rules)
+            rules.append(pair)
+            size = lengths[new] = step + int(lengths[right])
+            second, following = taken + step, taken + size
+            begins[second] = False
+            symbols[second] = gone
+            symbols[taken] = symbols[following - 1] = new
+            # New pairs: odd numbers are neighbours behind, even ones those ahead. Two new symbols are one pair, not two.
+            ahead = symbols[taken - 1].astype(np.int64)
+            near = np.concatenate([symbols[following].astype(np.int64) << 1 | 1, ahead << 1])
+            where = np.concatenate([taken, taken - lengths[ahead]])
+            inner = (near >> 1 != end_id) & (near != new << 1)
+            ordered = (near << 32 | where)[inner]
+            ordered.sort()
+            near = ordered >> 32
+            for own in _frequent(near):
+                other, behind = divmod(int(near[own.start]), 2)
+                pair = (new, other) if behind else (other, new)
+                found = ordered[own] & 0xFFFFFFFF
+                if len(found) == count:
+                    same[pair] = found
+                    heappush(turns, pair)
+                else:
+                    waiting[len(found)][pair] = found
+    return np.array(rules, np.uint32).reshape(-1, 2), symbols[:-1][begins]
 
 
 def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -110,9 +149,23 @@ def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
     """The ids that the symbols stand for."""
-    while len(found := np.flatnonzero(symbols >= vocabulary)):
+    lengths = expansion_lengths(rules, vocabulary)
+    # Long symbols are parted step by step. The ids of short ones are listed once and copied to all their places.
+    symbols = _part(symbols, rules, vocabulary, lengths > _SHORT)
+    short = np.flatnonzero(lengths <= _SHORT)
+    listed = _part(short, rules, vocabulary, np.arange(len(lengths)) >= vocabulary).astype(np.uint32)
+    begins = np.zeros(len(lengths), np.int64)
+    begins[short] = np.cumsum(lengths[short]) - lengths[short]
+    sizes = lengths[symbols]
+    ends = np.cumsum(sizes)
+    return listed[np.repeat(begins[symbols] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _part(symbols: np.ndarray, rules: np.ndarray, vocabulary: int, parted: np.ndarray) -> np.ndarray:
+    """The symbols, with the `parted` ones replaced by their rules until none is left."""
+    while len(found := np.flatnonzero(own := parted[symbols])):
         pairs = rules[symbols[found] - vocabulary]
-        symbols = np.repeat(symbols, 1 + (symbols >= vocabulary))
+        symbols = np.repeat(symbols, 1 + own)
         found += np.arange(len(found))
         symbols[found], symbols[found + 1] = pairs[:, 0], pairs[:, 1]
     return symbols
@@ -132,56 +185,69 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-#: Encoded words, kept from task to task, and how many at most.
-_known: dict[str, dict[bytes, bytes]] = {}
+#: How many encoded words are kept from task to task, at most.
 _MOST_WORDS = 1_200_000
 _PUNCTUATION = b".,;:!?%#$&*|)"
 
 
+class _Words(dict[bytes, bytes]):
+    """Ids of words. A word is encoded when it is first asked for.
+
+    Most words have only letters that a tokenizer changes one by one and never parts (Latin, Greek and Cyrillic ones
+    are tried). Such words are changed by a table and go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        found = {c: pieces(c) for c in map(chr, range(0x530)) if c.isalpha()}
+        forms = {c: own[0] for c, own in found.items() if len(own) == 1}
+        added = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        #: Whether words of letters can go straight to the model.
+        self.letters_stay = not added and pieces("".join(forms)) == ["".join(forms.values())]
+        self.forms = str.maketrans(forms)
+        self.of_letters = re.compile(f"[{''.join(forms)}]+" if self.letters_stay else "(?!)").fullmatch
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        if stem != word and (stem[-1:].isalnum() or self.of_letters(stem.decode())):
+            ids = self[stem] + self[word[len(stem) :]]
+        elif self.of_letters(text := word.decode()):
+            ids = array("I", [token.id for token in self.model.tokenize(text.translate(self.forms))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+@cache
+def _words(definition: str) -> _Words:
+    return _Words(_tokenizer(definition))
+
+
 class _Encoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that ignore the case of A-Z, drop white space and never join letters or digits with the
-    punctuation behind them. If a tokenizer leaves the letters a-z as they are, words of these go straight to its model.
+    punctuation behind them.
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = _tokenizer(definition)
-        self.known = _known.setdefault(definition, {})
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        letters = normalizer.normalize_str(ascii_lowercase) if normalizer else ascii_lowercase
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str(letters)] if splitter else [letters]
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.letters_stay = pieces == [ascii_lowercase] and not any(token.content.isalpha() for token in added)
+        self.tokenizer, self.known = _tokenizer(definition), _words(definition)
+        self.letters_stay = self.known.letters_stay
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > _MOST_WORDS:
+            self.known.clear()
+        ids = self.known.__getitem__
         # A special token's name counts only as it is written.
-        words = [(text.encode() if "<|" in text else text.encode().lower()).replace(b"\n", b" ").split(b" ") for text in texts]
-        known = self.known
-        if len(known) > _MOST_WORDS:
-            known.clear()
-        known[b""] = b""
-        found = [list(map(known.get, own)) for own in words]
-        new = {word for own, ids in zip(words, found, strict=True) if None in ids for word, x in zip(own, ids, strict=True) if x is None}
-        if not new:
-            return [b"".join(ids) for ids in found]
-        stems = {word: stem for word in new if (stem := word.rstrip(_PUNCTUATION)) != word and stem[-1:].isalnum()}
-        plain = new - stems.keys()
-        plain.update(stems.values(), (word[len(stem) :] for word, stem in stems.items()))
-        plain -= known.keys()
-        if self.letters_stay:
-            # Bytes are letters only if they are a-z or A-Z.
-            letters = {word for word in plain if word.isalpha() and word.islower()}
-            tokenize = self.tokenizer.model.tokenize
-            for word in letters:
-                known[word] = array("I", [token.id for token in tokenize(word.decode())]).tobytes()
-            plain -= letters
-        plain = list(plain)
-        for word, encoding in zip(plain, self.tokenizer.encode_batch_fast([x.decode() for x in plain], add_special_tokens=False), strict=True):
-            known[word] = array("I", encoding.ids).tobytes()
-        for word, stem in stems.items():
-            known[word] = known[stem] + known[word[len(stem) :]]
-        return [b"".join(map(known.__getitem__, own) if None in ids else ids) for own, ids in zip(words, found, strict=True)]
+        lowered = (text.encode() if "<|" in text else text.encode().lower() for text in texts)
+        return [b"".join(map(ids, text.split())) for text in lowered]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
